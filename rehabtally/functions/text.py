@@ -39,7 +39,7 @@ _LIGATURES = {
 
 _LATIN_BLOCKS = (range(0x00C0, 0x02B0), range(0x1E00, 0x1F00))
 _COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+_WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 
 def _base_letter(letter: str) -> str:
@@ -83,9 +83,9 @@ def remove_words(folded: Column, words: Sequence[str]) -> Column:
     if not words:
         return folded
     choices = "|".join(map(re.escape, words))
-    whole_word = f"(?<!{_WORD_CHARACTER})(?:{choices})(?!{_WORD_CHARACTER})"
+    whole_word = f"(^|[^{_WORD_CHARACTERS}])(?:{choices})(?![{_WORD_CHARACTERS}])"
     may_match = reduce(operator.or_, (folded.contains(word) for word in words))
-    shortened = squeeze_spaces(F.regexp_replace(folded, whole_word, ""))
+    shortened = squeeze_spaces(F.regexp_replace(folded, whole_word, "$1"))
     return F.when(may_match, shortened).otherwise(folded)
 
 

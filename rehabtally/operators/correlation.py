@@ -1,22 +1,25 @@
 """Linear and rank correlations. Each pair of columns uses the rows where both are present."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rehabtally.functions.stats import clip_correlation, finite, pearson_r
 from rehabtally.operators.lookup import attach
 from rehabtally.operators.ranking import midrank_lookup
-from rehabtally.operators.reshape import drop_nulls
+from rehabtally.operators.reshape import drop_nulls, literal_array, literal_table
 from rehabtally.operators.tally import Tally
+from rehabtally.session import in_parallel
 
 Pair = tuple[str, str]
 
 
 def linear_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
     """Per group and pair: column_a, column_b, n and Pearson's r, all in one aggregation."""
-    return _per_pair(_numbers(df, pairs, by), by, [F.struct(*_linear(*pair)) for pair in pairs])
+    cells = _by_pair(_numbers(df, pairs, by), by, {(a, b): {"x": a, "y": b} for a, b in pairs})
+    return cells.agg(*_linear()).select(*by, *_pair_names(pairs), "n", "r")
 
 
 def rank_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
@@ -31,12 +34,12 @@ def rank_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] =
         for column, partner in ((a, b), (b, a)):
             rankings.setdefault(column, {})[_rank(column, partner)] = F.col(partner).isNotNull()
     numbers = _numbers(df, pairs, by)
-    ranked = attach(numbers, *(midrank_lookup(numbers, c, rankings[c], by) for c in rankings))
-    results = [
-        F.struct(*_linear(a, b), pearson_r(F.col(_rank(a, b)), F.col(_rank(b, a))).alias("rho"))
-        for a, b in pairs
-    ]
-    return _per_pair(ranked, by, results)
+    steps = (partial(midrank_lookup, numbers, column, rankings[column], by) for column in rankings)
+    ranked = attach(numbers, *in_parallel(df.sparkSession, *steps))
+    roles = {(a, b): {"x": a, "y": b, "i": _rank(a, b), "j": _rank(b, a)} for a, b in pairs}
+    rho = pearson_r(F.col("i"), F.col("j")).alias("rho")
+    found = _by_pair(ranked, by, roles).agg(*_linear(), rho)
+    return found.select(*by, *_pair_names(pairs), "n", "r", "rho")
 
 
 def tallied_correlation(tally: Tally, partner: str) -> DataFrame:
@@ -59,17 +62,26 @@ def _numbers(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFra
     return drop_nulls(df, by).select(*by, *(finite(F.col(c)).alias(c) for c in columns))
 
 
-def _linear(a: str, b: str) -> list[Column]:
-    # A fixed order makes (a, b) and (b, a) the same aggregates, which Spark then computes once.
-    x, y = map(F.col, sorted((a, b)))
-    return [
-        F.lit(a).alias("column_a"),
-        F.lit(b).alias("column_b"),
-        F.regr_count(y, x).alias("n"),
-        pearson_r(x, y).alias("r"),
-    ]
+def _linear() -> list[Column]:
+    return [F.regr_count("y", "x").alias("n"), pearson_r(F.col("x"), F.col("y")).alias("r")]
 
 
-def _per_pair(df: DataFrame, by: Sequence[str], results: Sequence[Column]) -> DataFrame:
-    wide = df.groupBy(*by).agg(F.array(*results).alias("_results"))
-    return wide.select(*by, F.inline("_results"))
+def _by_pair(df: DataFrame, by: Sequence[str], roles: Mapping[Pair, dict[str, str]]) -> GroupedData:
+    """Repeat each row for each pair, with that pair's columns under the names of their roles.
+
+    One narrow aggregation then serves any number of pairs, and stays within code generation.
+    """
+    if not by:
+        # A row of nulls counts for nothing, but gives each pair its result on an empty table.
+        df = df.unionByName(literal_table(df.sparkSession, _blank=[0]), allowMissingColumns=True)
+    structs = (F.struct(*(F.col(c).alias(role) for role, c in r.items())) for r in roles.values())
+    repeated = df.select(*by, F.posexplode(F.array(*structs)).alias("_pair", "_columns"))
+    return repeated.select(*by, "_pair", "_columns.*").groupBy(*by, "_pair")
+
+
+def _pair_names(pairs: Sequence[Pair]) -> list[Column]:
+    firsts, seconds = zip(*dict.fromkeys(pairs))
+    return [
+        F.get(literal_array(firsts, "string"), "_pair").alias("column_a"),
+        F.get(literal_array(seconds, "string"), "_pair").alias("column_b"),
+    ]

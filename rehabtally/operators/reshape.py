@@ -50,7 +50,7 @@ def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def literal_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A table of constants that lives in the plan, so reading it starts no Python worker."""
-    return spark.createDataFrame(pa.table(columns))
+    return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
 def typed_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

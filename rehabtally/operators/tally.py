@@ -13,14 +13,13 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rehabtally.operators.lookup import Lookup, Size, attach, measure
 from rehabtally.operators.reshape import drop_nulls, literal_array, melt
 from rehabtally.session import checkpoint, task_rows
 
 _RANGES_PER_TASK = 16
-_MAX_RANGES = 16_384
+_MAX_RANGE_BITS = 15
 _SAMPLES_PER_RANGE = 10
 
 
@@ -96,7 +95,7 @@ class Tally:
             return self.with_columns(
                 **{name: _sum_before(w, self.keys, "value") for name, w in weights.items()}
             )
-        ranged = self.rows.withColumn("_range", self._value_range())
+        ranged = self._with_range()
         part = [*self.keys, "_range"]
         subtotals = ranged.groupBy(*part).agg(*(F.sum(w).alias(k) for k, w in weights.items()))
         starts = {f"_{name}": _sum_before(F.col(name), self.keys, "_range") for name in weights}
@@ -104,18 +103,24 @@ class Tally:
         sums = {k: F.col(f"_{k}") + _sum_before(w, part, "value") for k, w in weights.items()}
         return replace(self, rows=started.withColumns(sums).drop("_range", *starts))
 
-    def _value_range(self) -> Column:
-        """A number that never falls as the value rises, and cuts the rows into similar parts.
+    def _with_range(self) -> DataFrame:
+        """Add ``_range``, which never falls as the value rises and cuts the rows into like parts.
 
         The cut points come from a sample of bounded size. They are constants of the plan, so a
-        task that is run again sees the same ranges.
+        task that is run again sees the same ranges. Each projection is one step of a binary search.
         """
-        tasks = math.ceil(self.size.rows / task_rows(self.rows.sparkSession))
-        ranges = min(_RANGES_PER_TASK * tasks, _MAX_RANGES)
-        fraction = min(1.0, _SAMPLES_PER_RANGE * ranges / self.size.rows)
-        sample = self.rows.select("value").sample(fraction, seed=0).collect()
-        points = sorted(row.value for row in sample)[::_SAMPLES_PER_RANGE]
-        return _count_smaller(points, self.rows.schema["value"])
+        tasks = self.size.rows / task_rows(self.rows.sparkSession)
+        depth = min(math.ceil(math.log2(_RANGES_PER_TASK * tasks)), _MAX_RANGE_BITS)
+        fraction = min(1.0, _SAMPLES_PER_RANGE * 2**depth / self.size.rows)
+        sampled = self.rows.select("value").sample(fraction, seed=0).toArrow()
+        sample = sorted(sampled["value"].to_pylist())
+        value_type = self.rows.schema["value"].dataType.simpleString()
+        ranged = self.rows.withColumn("_range", F.lit(0))
+        for level in range(depth if sample else 0):
+            middles = [sample[(2 * i + 1) * len(sample) >> level + 1] for i in range(2**level)]
+            above = F.col("value") > F.get(literal_array(middles, value_type), "_range")
+            ranged = ranged.withColumn("_range", 2 * F.col("_range") + F.when(above, 1).otherwise(0))
+        return ranged
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:
@@ -127,15 +132,3 @@ def _sum_before(weight: Column, partition: Sequence[str], order: str) -> Column:
         Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     )
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-
-
-def _count_smaller(points: Sequence, field: T.StructField) -> Column:
-    """How many of the sorted ``points`` lie below the field's value, by binary search."""
-    table = literal_array(points, field.dataType.simpleString())
-    strides = [1 << bit for bit in reversed(range(max(1, len(points).bit_length())))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        passed = F.get(table, count + stride - 1) < F.col(field.name)
-        return F.when(passed, count + stride).otherwise(count)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -1,6 +1,6 @@
 """Correlations and rank tests: which measures and factors go with treatment length."""
 
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,10 @@ FACTORS = (
 
 def corr_matrix(episodes: DataFrame) -> DataFrame:
     """The Pearson matrix of age, minutes, condition count and length, one row per cell."""
-    return linear_correlations(episodes, list(product((*MEASURES, "sessions"), repeat=2)))
+    pairs = list(combinations_with_replacement((*MEASURES, "sessions"), 2))
+    mirrored = F.struct(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"))
+    cells = F.array_distinct(F.array(F.struct("column_a", "column_b"), mirrored))
+    return linear_correlations(episodes, pairs).select(F.inline(cells), "n", "r")
 
 
 def episode_midranks(episodes: DataFrame) -> DataFrame:

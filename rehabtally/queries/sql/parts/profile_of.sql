@@ -1,7 +1,7 @@
 SELECT column_name, unnest(profile)
 FROM (
   SELECT {
-    'data_type': lower(typeof(any_value(COLUMNS(*)))),
+    'data_type': replace(lower(typeof(any_value(COLUMNS(*)))), 'varchar', 'string'),
     'n_rows': count(*),
     'n_filled': count(COLUMNS(*)),
     'n_distinct': count(DISTINCT COLUMNS(*))

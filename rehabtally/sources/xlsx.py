@@ -7,6 +7,7 @@ import the rest of the library.
 
 import io
 import posixpath
+import string
 from collections.abc import Iterator
 from xml.etree import ElementTree
 from zipfile import ZipFile
@@ -27,6 +28,8 @@ ROW_SCHEMA = pa.schema(
 
 _ROWS_PER_BATCH = 5_000
 _MAX_SHEET_ROW = 1_048_576
+_MAX_TREE_BYTES = 4 << 20
+_LETTER_VALUES = {letter: value for value, letter in enumerate(string.ascii_uppercase, start=1)}
 _NO_CELL = (None, False)
 
 Cells = dict[int, tuple[str, bool]]
@@ -106,7 +109,10 @@ def _related(archive: ZipFile, part: str, kind: str) -> dict[str, str]:
 
 
 def _elements(archive: ZipFile, path: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements with one tag, without holding the whole XML tree."""
+    """The elements with one tag. A large part is streamed, which is slower but needs no tree."""
+    if archive.getinfo(path).file_size <= _MAX_TREE_BYTES:
+        yield from ElementTree.fromstring(archive.read(path)).iter(tag)
+        return
     with archive.open(path) as stream:
         for _, element in ElementTree.iterparse(stream):
             if element.tag == tag:
@@ -115,15 +121,17 @@ def _elements(archive: ZipFile, path: str, tag: str) -> Iterator[ElementTree.Ele
 
 
 def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> Cells:
-    cells, column, value_tag = {}, 0, f"{namespace}v"
+    cells, column = {}, 0
     for cell in row:
-        address, kind, text = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+        address, kind = cell.get("r"), cell.get("t", "n")
         column = _column_number(address) if address else column + 1
         if kind == "inlineStr":
-            text = "".join(_joined_runs(item, namespace) for item in cell)
-        elif not text or kind == "e":
+            text = _joined_runs(cell[-1], namespace) if len(cell) else None
+        else:
+            text = cell.findtext(f"{namespace}v")
+        if not text or kind == "e":
             continue
-        elif kind == "s":
+        if kind == "s":
             text = shared[int(text)]
         elif kind == "b":
             text = "FALSE" if text == "0" else "TRUE"
@@ -133,13 +141,14 @@ def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> Cells
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip(string.digits):
+        number = number * 26 + _LETTER_VALUES[letter]
     return number
 
 
 def _joined_runs(item: ElementTree.Element, namespace: str) -> str:
     """The text of a string, plain or in formatted runs, without its phonetic hints."""
-    text_tag = f"{namespace}t"
-    runs = item.findall(f"{namespace}r")
-    return item.findtext(text_tag, "") + "".join([run.findtext(text_tag, "") for run in runs])
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
+    return text

@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rehabtally.queries.sql import definition
+from rehabtally.session import TASK_ROWS_SETTING
+
+# Under these settings a handful of rows takes the paths that are meant for billions.
+SCALED_OUT = {TASK_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def frame(spark: SparkSession, schema: str | T.StructType, rows: Iterable) -> DataFrame:
