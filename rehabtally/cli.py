@@ -1,9 +1,11 @@
 """The command line: ``python -m rehabtally <job> <input> <output>``."""
 
 import argparse
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rehabtally.jobs import features, models, report
 from rehabtally.jobs.ingest import ingest_workbooks
@@ -11,113 +13,160 @@ from rehabtally.jobs.store import RecordStore
 from rehabtally.plans.grains import clean, to_courses
 from rehabtally.plans.modelling import TEXT_INPUTS
 from rehabtally.plans.uploads import audit
+from rehabtally.schema import FEED_SCHEMA, REFERRAL_SCHEMA, WORKBOOK_SCHEMA
 from rehabtally.session import build_session
-from rehabtally.sources.tables import publish_table
-from rehabtally.sources.versions import current_version
+from rehabtally.sources.tables import publish_table, stream_table
+from rehabtally.sources.versions import current_version, has_version
 from rehabtally.sources.workbooks import read_workbook_folder
+from rehabtally.streaming import feed, referrals, uploads
 
 _TRAINERS = {
+    "forecaster": models.train_forecaster,
     "linear": models.train_linear_model,
     "forest": models.train_tree_model,
     "classifier": models.train_standard_classifier,
-    "forecaster": models.train_forecaster,
+    "importance": models.rank_inputs,
 }
-_WORKBOOKS = "folder of <workbook_id>.xlsx files"
-_RECORDS = "Parquet table of records"
-_REFERRALS = "Parquet table of referrals"
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> str:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load spreadsheet files into one record table and quarantine the unusable ones."""
     ingest_workbooks(read_workbook_folder(spark, args.input), args.output)
-    return args.output
 
 
-def _audit(spark: SparkSession, args: argparse.Namespace) -> str:
+def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check every spreadsheet file for damage, absent headers, bad cells and earlier copies."""
     publish_table(audit(read_workbook_folder(spark, args.input)), args.output, "audit")
-    return args.output
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> str:
+def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the report on what drives treatment length."""
-    job = report.report_on_records if args.parquet else report.report_on_workbooks
-    job(_source(spark, args), args.output)
-    return args.output
+    if args.parquet:
+        report.report_on_records(spark.read.parquet(args.input), args.output)
+    else:
+        report.report_on_workbooks(read_workbook_folder(spark, args.input), args.output)
 
 
-def _features(spark: SparkSession, args: argparse.Namespace) -> str:
+def _features(spark: SparkSession, args: Namespace) -> None:
     """Write train and test feature tables and save the fitted preparation."""
-    job = features.features_from_records if args.parquet else features.features_from_workbooks
-    job(_source(spark, args), args.output)
-    return args.output
+    if args.parquet:
+        features.features_from_records(spark.read.parquet(args.input), args.output)
+    else:
+        features.features_from_workbooks(read_workbook_folder(spark, args.input), args.output)
 
 
-def _encode(spark: SparkSession, args: argparse.Namespace) -> str:
+def _encode(spark: SparkSession, args: Namespace) -> None:
     """Encode referrals with a saved preparation."""
     features.publish_referral_features(spark.read.parquet(args.input), args.using, args.output)
-    return args.output
 
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Train and save a model of treatment length."""
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model of treatment length."""
     courses = to_courses(clean(spark.read.parquet(args.input)), TEXT_INPUTS)
     _TRAINERS[args.model](courses, args.output)
-    return args.output
 
 
-def _forecast(spark: SparkSession, args: argparse.Namespace) -> str:
+def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Predict the length of referred courses with a saved forecaster."""
     models.forecast_referrals(spark.read.parquet(args.input), args.using, args.output)
-    return args.output
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Apply feed messages to the stored records and episodes."""
+def _store(spark: SparkSession, args: Namespace) -> None:
+    """Start a store of records and episodes that feed messages can be merged into."""
     store = RecordStore(spark, args.output)
-    if args.start_from:
-        store.load(spark.read.parquet(args.start_from))
+    store.load(spark.read.parquet(args.input))
     store.track_episodes()
-    store.apply(spark.read.parquet(args.input))
-    return store.record_table.folder
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.parquet:
-        return spark.read.parquet(args.input)
-    return read_workbook_folder(spark, args.input)
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Apply feed messages to a store."""
+    RecordStore(spark, args.output).apply(spark.read.parquet(args.input))
+
+
+def _stream_merge(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Apply feed messages to a store as they arrive."""
+    store = RecordStore(spark, args.output)
+    return feed.start_episode_upkeep(_messages(spark, args), store, args.interval)
+
+
+def _stream_clean(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Clean each arriving message once and quarantine those that fit no episode."""
+    return feed.start_cleaning(_messages(spark, args), args.output, args.interval)
+
+
+def _stream_daily(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep message counts and mean lengths per day and department."""
+    return feed.start_daily_figures(_messages(spark, args), args.output, args.interval)
+
+
+def _stream_profile(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep a numeric summary of the feed."""
+    return feed.start_profile(_messages(spark, args), args.output, args.interval)
+
+
+def _stream_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Raise an alert for each message whose length is unusual for its treatment."""
+    return feed.start_alerts(_messages(spark, args), args.using, args.output, args.interval)
+
+
+def _stream_encode(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Encode referrals with a saved preparation as they arrive."""
+    arriving = stream_table(spark, args.input, REFERRAL_SCHEMA)
+    return referrals.start_encoding(arriving, args.using, args.output, args.interval)
+
+
+def _stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Load and clean spreadsheet files as they are uploaded."""
+    arriving = stream_table(spark, args.input, WORKBOOK_SCHEMA)
+    return uploads.start_loading(arriving, args.output, args.interval)
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_table(spark, args.input, FEED_SCHEMA)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rehabtally", description="Run a job on clinic records.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(name: str, run: Callable, reads: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, reads: str, using: str = "") -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
-        job.add_argument("input", help=reads)
-        job.add_argument("output", help="folder that gets a new version on each run")
         job.set_defaults(run=run)
+        job.add_argument("input", help=reads)
+        job.add_argument("output", help="folder of the job's results")
+        if using:
+            job.add_argument("--using", required=True, help=f"output folder of the {using} job")
+        if name.startswith("stream-"):
+            job.add_argument("--interval", help='keep running, with a batch every "5 minutes", say')
         return job
 
-    add("ingest", _ingest, _WORKBOOKS)
-    add("audit", _audit, _WORKBOOKS)
-    for job in (add("report", _report, _WORKBOOKS), add("features", _features, _WORKBOOKS)):
-        job.add_argument("--parquet", action="store_true", help=f"the input is a {_RECORDS}")
-    add("encode", _encode, _REFERRALS).add_argument(
-        "--using", required=True, help="output folder of the features job"
-    )
-    add("train", _train, _RECORDS).add_argument("--model", choices=_TRAINERS, default="forecaster")
-    add("forecast", _forecast, _REFERRALS).add_argument(
-        "--using", required=True, help="output folder of the train job"
-    )
-    add("merge", _merge, "Parquet table of feed messages").add_argument(
-        "--start-from", help=f"{_RECORDS} to start a new store from"
+    files = "folder of <workbook_id>.xlsx files"
+    records, messages, new_courses, upload_table = (
+        f"Parquet table of {rows}" for rows in ("records", "feed messages", "referrals", "uploads")
     )
+    add("ingest", _ingest, files)
+    add("audit", _audit, files)
+    for job in (add("report", _report, files), add("features", _features, files)):
+        job.add_argument("--parquet", action="store_true", help=f"the input is a {records}")
+    add("encode", _encode, new_courses, using="features")
+    add("train", _train, records).add_argument("--model", choices=_TRAINERS, default="forecaster")
+    add("forecast", _forecast, new_courses, using="train")
+    add("store", _store, records)
+    add("merge", _merge, messages)
+    add("stream-merge", _stream_merge, messages)
+    add("stream-clean", _stream_clean, messages)
+    add("stream-daily", _stream_daily, messages)
+    add("stream-profile", _stream_profile, messages)
+    add("stream-alerts", _stream_alerts, messages, using="report")
+    add("stream-encode", _stream_encode, new_courses, using="features")
+    add("stream-ingest", _stream_ingest, upload_table)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job, and print the folder of the version that it published."""
+    """Run a job to its end, and print the folder that holds its results."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    print(current_version(spark, args.run(spark, args)))
+    if stream := args.run(spark, args):
+        stream.awaitTermination()
+    print(current_version(spark, args.output) if has_version(spark, args.output) else args.output)

@@ -90,8 +90,11 @@ def remove_words(folded: Column, words: Sequence[str]) -> Column:
 
 
 def first_number(text: Column) -> Column:
-    """The first run of ASCII digits as a double, or null. Signs and decimals are not read."""
-    return F.regexp_extract(text, "[0-9]+", 0).try_cast("double")
+    """The first run of ASCII digits as a double. Signs and decimals are not read.
+
+    Null if there is none, or if it has more digits than a finite double can.
+    """
+    return F.regexp_extract(text, "^[^0-9]*+0*([0-9]{1,308}+)(?![0-9])", 1).try_cast("double")
 
 
 def strip(text: Column) -> Column:

@@ -11,7 +11,7 @@ from rehabtally.plans.grains import clean, to_courses
 from rehabtally.plans.quality import describe_numeric, schema_profile
 from rehabtally.plans.referrals import encode_referrals
 from rehabtally.schema import COURSE_KEY, REFERRAL_SCHEMA, VISIT_SCHEMA, require_columns
-from rehabtally.session import checkpoint, in_parallel
+from rehabtally.session import in_parallel
 from rehabtally.sources.tables import publish_table, write_table
 from rehabtally.sources.versions import current_version, new_version
 
@@ -66,7 +66,7 @@ def _write_features(records: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_encoded(courses: DataFrame, folder: str) -> DataFrame:
-    labelled = checkpoint(modelling.model_input(courses))
+    labelled = write_table(modelling.model_input(courses), folder, "model_input")
     table = modelling.with_split(labelled).select(
         *COURSE_KEY, "split", *labelled.drop(*COURSE_KEY).columns
     )

@@ -65,6 +65,7 @@ def _write_tables(records: DataFrame, folder: str) -> dict[str, DataFrame]:
         minutes_sessions_pearson=lambda: associations.minutes_sessions_pearson(episodes),
         minutes_sessions_spearman=lambda: associations.minutes_sessions_spearman(episodes),
         outlier_rate=lambda: anomalies.outlier_rate(episodes),
+        treatment_stats=lambda: anomalies.treatment_stats(episodes),
         treatment_anomalies=lambda: anomalies.treatment_anomalies(episodes),
         box_stats=lambda: charts.box_stats(episodes),
         grouped_box_stats=lambda: charts.grouped_box_stats(episodes),

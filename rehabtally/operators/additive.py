@@ -116,7 +116,8 @@ def _solve_iteratively(cells: Tally, levels: Lookup) -> DataFrame:
     ).withColumn("direction", F.lit(0.0))
     target = previous_norm = None
     while True:
-        [(norm, worst)] = state.agg(F.sum(residual * residual / n), F.max(F.abs(residual) / n)).collect()
+        progress = state.agg(F.sum(residual * residual / n), F.max(F.abs(residual) / n))
+        [(norm, worst)] = progress.collect()
         if target is None:
             target = _RESIDUAL_SHARE * max(worst or 0.0, 1.0)
         if not worst or worst <= target:

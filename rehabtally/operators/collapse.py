@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from rehabtally.functions.stats import most_frequent
 from rehabtally.operators.lookup import Lookup, attach
-from rehabtally.operators.reshape import columns_of_type, drop_nulls
+from rehabtally.operators.reshape import columns_of_type, count_rows, drop_nulls
 from rehabtally.session import checkpoint
 
 
@@ -73,7 +73,7 @@ def votes(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     Gives n_rows, the number of distinct values (n_values), the most frequent one (usual_value),
     the rows that hold it (n_usual) and those that hold another non-null value (n_other).
     """
-    return counted_votes(df.groupBy(*keys, column).agg(F.count("*").alias("n")), keys, column)
+    return counted_votes(count_rows(df.select(*keys, column)), keys, column)
 
 
 def counted_votes(counted: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

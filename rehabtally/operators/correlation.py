@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rehabtally.functions.stats import clip_correlation, finite, pearson_r
+from rehabtally.functions.stats import clip_correlation, pearson_r
 from rehabtally.operators.lookup import attach
 from rehabtally.operators.ranking import midrank_lookup
-from rehabtally.operators.reshape import drop_nulls, literal_array, literal_table
+from rehabtally.operators.reshape import as_value, drop_nulls, literal_array, literal_table
 from rehabtally.operators.tally import Tally
 from rehabtally.session import in_parallel
 
@@ -45,8 +45,7 @@ def rank_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] =
 def tallied_correlation(tally: Tally, partner: str) -> DataFrame:
     """Per group, Pearson's r between the value and the column that the tally is split by."""
     x, y, n = F.col("value"), F.col(partner), F.col("n")
-    complete_pairs = tally.reduced_to(tally.rows.filter(y.isNotNull()))
-    sums = complete_pairs.with_totals(_n=F.sum(n), _x=F.sum(n * x), _y=F.sum(n * y))
+    sums = tally.filter(y.isNotNull()).with_totals(_n=F.sum(n), _x=F.sum(n * x), _y=F.sum(n * y))
     dx, dy = x - F.col("_x") / F.col("_n"), y - F.col("_y") / F.col("_n")
     r = F.try_divide(F.sum(n * dx * dy), F.sqrt(F.sum(n * dx * dx) * F.sum(n * dy * dy)))
     defined = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
@@ -59,7 +58,7 @@ def _rank(column: str, partner: str) -> str:
 
 def _numbers(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFrame:
     columns = dict.fromkeys(column for pair in pairs for column in pair)
-    return drop_nulls(df, by).select(*by, *(finite(F.col(c)).alias(c) for c in columns))
+    return drop_nulls(df, by).select(*by, *(as_value(df, column) for column in columns))
 
 
 def _linear() -> list[Column]:

@@ -60,7 +60,7 @@ def _quartiles() -> dict[str, Column]:
 def describe(tally: Tally) -> DataFrame:
     """Per group: n, mean, sample std, min, exact interpolated quartiles and max."""
     return _with_positions(tally).summarize(
-        n=F.sum("n"),
+        n=F.zeroifnull(F.sum("n")),
         mean=F.max("mean"),
         std=tallied_std(),
         min=F.min("value"),
@@ -87,12 +87,13 @@ def box(tally: Tally) -> DataFrame:
     A whisker reaches the furthest value within its fence, and never ends inside the box.
     """
     inlier = F.when(~is_outlier(), F.col("value"))
-    return _with_positions(tally).with_totals(**_quartiles()).summarize(
-        n=F.sum("n"),
+    fenced = _with_positions(tally).with_totals(**_quartiles())
+    return fenced.summarize(
+        n=F.zeroifnull(F.sum("n")),
         **{name: F.max(name) for name in QUARTILES},
         whisker_low=F.min(F.least(inlier, F.col("q1"))),
         whisker_high=F.max(F.greatest(inlier, F.col("q3"))),
-        n_outliers=F.sum(F.when(is_outlier(), F.col("n")).otherwise(0)),
+        n_outliers=F.zeroifnull(F.sum(F.when(is_outlier(), F.col("n")))),
     )
 
 
@@ -101,7 +102,7 @@ def outliers(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> Data
 
     ``df`` is read twice, so it should be stored, not freshly derived.
     """
-    quartiles = describe(Tally.of(df, columns)).select("column_name", "q1", "q3")
+    quartiles = describe(Tally.of_each(df, columns)).select("column_name", "q1", "q3")
     values = attach(melt(df, columns, keep), Lookup.of(quartiles, ["column_name"]), how="inner")
     return values.filter(is_outlier()).withColumns(fences()).drop("q1", "q3")
 
@@ -117,11 +118,12 @@ def histogram(tally: Tally, bins: int) -> DataFrame:
     spanned = tally.with_totals(low=F.min("value"), high=F.max("value")).with_columns(
         low=low - padding, high=high + padding, is_first=F.col("value") == low
     )
-    own_bin = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), high - low)), F.lit(bins - 1))
+    scaled = F.try_divide(bins * (F.col("value") - low), high - low)
+    own_bin = F.least(F.floor(scaled), F.lit(bins - 1)).cast("int")
     # The smallest value of a group is also listed under all other bins, where it counts as 0.
     listed = F.when(F.col("is_first"), F.sequence(F.lit(0), F.lit(bins - 1)))
     counts = (
-        spanned.rows.withColumn("bin", F.explode(listed.otherwise(F.array(own_bin.cast("int")))))
+        spanned.rows.withColumn("bin", F.explode(listed.otherwise(F.array(own_bin))))
         .groupBy(*tally.keys, "bin", low, high)
         .agg(F.sum(F.when(F.col("bin") == own_bin, F.col("n")).otherwise(0)).alias("n"))
     )

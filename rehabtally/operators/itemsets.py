@@ -19,10 +19,9 @@ def multi_hot(df: DataFrame, keys: Sequence[str], items: str) -> DataFrame:
     width of the vocabulary, which stays distributed and may have any size.
     """
     listed = checkpoint(df.select(*keys, items)).select(*keys, F.explode_outer(items).alias("item"))
-    vocabulary = Tally.of(listed, ["item"]).with_sums_below(slot=F.lit(1))
-    slots = vocabulary.rows.select(F.col("value").alias("item"), "slot")
+    vocabulary = Tally.of(listed, "item").with_sums_below(slot=F.lit(1))
     return (
-        attach(listed, Lookup(slots, ["item"], vocabulary.size))
+        attach(listed, vocabulary.lookup("item", slot=F.col("slot")))
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list("item")).alias("item_names"),

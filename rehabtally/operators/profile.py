@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rehabtally.functions.text import is_blank
-from rehabtally.operators.reshape import columns_of_type, literal_table
+from rehabtally.operators.reshape import columns_of_type, count_rows, literal_table
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: data_type, n_rows, n_filled and the exact n_distinct, all from one scan."""
     as_texts = F.array(*(F.col(name).cast("string") for name in df.columns))
-    counts = df.select(F.posexplode(as_texts).alias("index", "value")).groupBy("index", "value")
     totals = (
-        counts.agg(F.count("*").alias("n"))
+        count_rows(df.select(F.posexplode(as_texts).alias("index", "value")))
         .groupBy("index")
         .agg(
             F.sum("n").alias("n_rows"),

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehabtally.functions.stats import chi_square_p, is_significant, normal_p
+from rehabtally.functions.stats import SIGNIFICANCE_LEVEL, chi_square_p, is_significant, normal_p
 from rehabtally.operators.distribution import squared_deviations, with_moments
 from rehabtally.operators.itemsets import frequent_item_pairs
 from rehabtally.operators.lookup import Lookup, attach
-from rehabtally.operators.reshape import drop_nulls, melt
+from rehabtally.operators.reshape import as_value, count_rows, drop_nulls, melt
 from rehabtally.operators.tally import Tally
 from rehabtally.session import checkpoint, shuffle_partitions
 
@@ -28,13 +28,12 @@ def kruskal_wallis(df: DataFrame, column: str, level: str, by: Sequence[str] = (
     epsilon_squared = (h - (k - 1)) / (n - 1), which may be negative. The last three are null
     with fewer than two levels or if all values are equal.
     """
-    keys = [*by, "column_name"]
-    cells = Tally.count(melt(df, [column], keep=[*by, level]), keys, split_by=[level])
+    cells = Tally.of(df, column, by, split_by=[level])
     ranks = _ranked(cells.margin()).lookup("value", rank=F.col("rank"))
     n, rank = F.col("n"), F.col("rank")
     levels = (
         attach(cells.rows, ranks)
-        .groupBy(*keys, level)
+        .groupBy(*by, level)
         .agg(
             F.sum(n).alias("n"),
             (F.pow(F.sum(n * rank), 2) / F.sum(n)).alias("explained"),
@@ -42,8 +41,8 @@ def kruskal_wallis(df: DataFrame, column: str, level: str, by: Sequence[str] = (
         )
     )
     explained_share = F.try_divide(F.sum("explained"), F.sum("rank_squares"))
-    tests = levels.groupBy(*keys).agg(
-        F.sum(n).alias("n"),
+    tests = levels.groupBy(*by).agg(
+        F.zeroifnull(F.sum(n)).alias("n"),
         F.count("*").alias("k"),
         F.when(F.count("*") > 1, (F.sum(n) - 1) * explained_share).alias("h"),
     )
@@ -82,24 +81,18 @@ def item_effects(
     # Every row also lists the null item, so the same pass counts the whole population.
     everyone = F.array(F.lit(None).cast("string"))
     listed = df.withColumn("item", F.explode(F.coalesce(F.concat(items, everyone), everyone)))
-    values = melt(listed, [column], keep=[*by, "item"])
-    cells = Tally.count(values, [*by, "column_name"], split_by=["item"])
-    population = cells.reduced_to(cells.rows.filter(F.col("item").isNull()).drop("item"))
+    cells = Tally.of(listed, column, by, split_by=["item"])
+    population = cells.filter(F.col("item").isNull())
     return _against(population, drop_nulls(cells.rows, ["item"]), ["item"], min_rows)
 
 
 def item_pair_effects(df: DataFrame, column: str, items: str, min_rows: int) -> DataFrame:
     """As :func:`item_effects`, for the rows that list both item_a and item_b."""
-    carried = ["column_name", "value"]
-    baskets = checkpoint(
-        drop_nulls(melt(df, [column], keep=[items]), ["value"])
-        .groupBy(*carried, F.sort_array(items).alias("items"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("basket", F.monotonically_increasing_id())
-    )
-    everyone = baskets.groupBy(*carried).agg(F.sum("n").alias("n"))
-    population = Tally.from_counts(everyone, ["column_name"])
-    cohorts = frequent_item_pairs(baskets, min_rows, split_by=carried)
+    rows = df.select(as_value(df, column).alias("value"), F.sort_array(items).alias("items"))
+    distinct_rows = count_rows(drop_nulls(rows, ["value"]))
+    baskets = checkpoint(distinct_rows.withColumn("basket", F.monotonically_increasing_id()))
+    population = Tally.from_counts(baskets.groupBy("value").agg(F.sum("n").alias("n")))
+    cohorts = frequent_item_pairs(baskets, min_rows, split_by=["value"])
     return _against(population, cohorts, ["item_a", "item_b"], min_rows)
 
 
@@ -110,11 +103,10 @@ def level_pair_effects(df: DataFrame, column: str, level: str, min_rows: int) ->
     paired. The frequency table of each level is sent to the comparisons that it takes part in,
     so the work follows the size of the result, not that of the input.
     """
-    values = drop_nulls(melt(df, [column], keep=[level]), [level])
-    cells = Tally.count(values, ["column_name"], split_by=[level])
-    sizes = cells.margin(F.col(level))
+    cells = Tally.of(drop_nulls(df, [level]), column, split_by=[level])
     levels = (
-        sizes.reduced_to(sizes.rows.filter(F.col("n") >= min_rows))
+        cells.margin(F.col(level))
+        .filter(F.col("n") >= min_rows)
         .with_totals(k=F.count("*"))
         .with_sums_below(own=F.lit(1))
     )
@@ -137,6 +129,23 @@ def level_pair_effects(df: DataFrame, column: str, level: str, min_rows: int) ->
     return attach(effects, names("a"), names("b")).select("level_a", "level_b", *statistics)
 
 
+def with_discoveries(tests: DataFrame, rate: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """Add is_discovery: whether a test's p stays significant among so many tests.
+
+    This is Benjamini and Hochberg's rule. On average at most ``rate`` of the discoveries are false.
+    """
+    stored = checkpoint(tests)
+    p, position = F.col("value"), F.col("below") + F.col("n")
+    ranked = (
+        Tally.of(stored, "p")
+        .with_totals(total=F.sum("n"))
+        .with_sums_below(below=F.col("n"))
+        .with_totals(cutoff=F.max(F.when(p <= rate * position / F.col("total"), p)))
+    )
+    verdicts = attach(stored, ranked.lookup("p", is_discovery=p <= F.col("cutoff")))
+    return verdicts.select(*tests.columns, "is_discovery").fillna(False, "is_discovery")
+
+
 def effect_columns(without: str, with_: str) -> list[Column]:
     """The statistics of a comparison, with the two cohorts called by names of their own."""
     cohorts = {"without": without, "with": with_}
@@ -166,7 +175,7 @@ def _against(
     shared = {name: F.col(name) for name in ("n", "rank", *_POPULATION_TOTALS)}
     ranks = _ranked(population).lookup("value", **shared)
     cells = attach(cohorts.withColumnRenamed("n", "n_with"), ranks)
-    return _effects(cells, [*population.keys, *labels], min_rows).drop("column_name")
+    return _effects(cells, [*population.keys, *labels], min_rows)
 
 
 def _effects(cells: DataFrame, keys: Sequence[str], min_rows: int = 0) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rehabtally.operators.lookup import Lookup, attach
 from rehabtally.operators.reshape import drop_nulls
-from rehabtally.operators.tally import Tally
+from rehabtally.operators.tally import WHOLE_TABLE, Tally
 
 
 def midrank_lookup(
@@ -18,18 +18,14 @@ def midrank_lookup(
     ``rankings`` maps the name of each rank column to the condition on the rows that take part in
     it, so that several rankings of a column share one pass and one sort.
     """
-    keys = [*by, "column_name"]
     counts = (
         drop_nulls(df, [*by, column])
-        .groupBy(*by, F.lit(column).alias("column_name"), F.col(column).alias("value"))
+        .groupBy(*by, F.col(column).alias("value"))
         .agg(*(F.count_if(takes_part).alias(name) for name, takes_part in rankings.items()))
     )
-    tally = Tally.from_counts(counts, keys).with_sums_below(
-        **{f"below_{name}": F.col(name) for name in rankings}
-    )
-    ranks = ((F.col(f"below_{name}") + (F.col(name) + 1) / 2).alias(name) for name in rankings)
-    table = tally.rows.select(*by, F.col("value").alias(column), *ranks)
-    return Lookup(table, [*by, column], tally.size)
+    below = {f"below_{name}": F.col(name) for name in rankings}
+    ranks = {name: F.col(f"below_{name}") + (F.col(name) + 1) / 2 for name in rankings}
+    return Tally.from_counts(counts, by).with_sums_below(**below).lookup(column, **ranks)
 
 
 def with_midranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -45,4 +41,5 @@ def with_competition_rank(tally: Tally, score: Column, name: str) -> DataFrame:
     """The tally's rows, each with 1 plus the number of rows of its group with a smaller score."""
     scores = tally.margin(score, weight=F.lit(1)).with_sums_below(below=F.col("n"))
     ranks = scores.lookup("_score", **{name: F.col("below") + 1})
-    return attach(tally.rows.withColumn("_score", score), ranks).select(*tally.rows.columns, name)
+    rows = tally.rows.drop(WHOLE_TABLE)
+    return attach(rows.withColumn("_score", score), ranks).select(*rows.columns, name)

@@ -32,14 +32,20 @@ def drop_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.filter(reduce(operator.and_, (F.col(c).isNotNull() for c in columns), F.lit(True)))
 
 
+def as_value(df: DataFrame, column: str) -> Column:
+    """A column ready to be counted or compared: any kind of number as a finite double or null."""
+    is_number = isinstance(df.schema[column].dataType, T.NumericType)
+    return finite(F.col(column)).alias(column) if is_number else F.col(column)
+
+
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``keep``, column_name and value for each row and column.
+    """One row of ``keep``, column_name and value (see :func:`as_value`) per row and column."""
+    return df.unpivot(list(keep), [as_value(df, name) for name in columns], "column_name", "value")
+
 
-    Numbers become finite doubles or null, so that columns of different widths can share a table.
-    """
-    numeric = columns_of_type(df, T.NumericType)
-    values = [finite(F.col(c)).alias(c) if c in numeric else F.col(c) for c in columns]
-    return df.unpivot(list(keep), values, "column_name", "value")
+def count_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row, with the number ``n`` of times that it occurs."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias("n"))
 
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -68,8 +74,3 @@ def complete(df: DataFrame, key: str, expected: Sequence, zeros: Sequence[str] =
     """One row per expected key. Where ``df`` has none, ``zeros`` are 0 and the rest is null."""
     keys = literal_table(df.sparkSession, **{key: list(expected)})
     return keys.join(df, key, "left").fillna(0, list(zeros))
-
-
-def only_row(df: DataFrame, zeros: Sequence[str] = ()) -> DataFrame:
-    """The row of a table that has at most one. Without it, ``zeros`` are 0 and the rest is null."""
-    return df.agg(*(F.max(name).alias(name) for name in df.columns)).fillna(0, list(zeros))

@@ -27,10 +27,11 @@ def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def estimate(name: str) -> Column:
         # Hashing first lets the sketch take any type, and the empty text, which it would skip.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        sketch = F.hll_sketch_agg(hashed, _REGISTER_BITS)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n_filled"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS)).alias("approx_distinct"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
         )
 
     return df.agg(F.array(*map(estimate, columns)).alias("_columns")).select(F.inline("_columns"))
@@ -38,11 +39,10 @@ def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_frequent(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Per column, the values estimated to fill at least ``min_share`` of its non-null rows."""
-    most = int(2 / min_share)
+    most, counters = F.lit(int(2 / min_share)), F.lit(int(_COUNTERS_PER_VALUE / min_share))
 
     def leaders(name: str) -> Column:
-        text = F.col(name).cast("string")
-        top = F.call_function("approx_top_k", text, F.lit(most), F.lit(most * _COUNTERS_PER_VALUE // 2))
+        top = F.call_function("approx_top_k", F.col(name).cast("string"), most, counters)
         return F.struct(
             F.lit(name).alias("column_name"), top.alias("top"), F.count(name).alias("n_filled")
         )

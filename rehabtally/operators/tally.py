@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehabtally.operators.lookup import Lookup, Size, attach, measure
-from rehabtally.operators.reshape import drop_nulls, literal_array, melt
+from rehabtally.operators.reshape import as_value, count_rows, drop_nulls, literal_array, melt
 from rehabtally.session import checkpoint, task_rows
 
+# The constant column that a tally without keys is grouped and joined by.
+WHOLE_TABLE = "_whole"
+
 _RANGES_PER_TASK = 16
 _MAX_RANGE_BITS = 15
 _SAMPLES_PER_RANGE = 10
@@ -25,7 +28,7 @@ _SAMPLES_PER_RANGE = 10
 
 @dataclass(frozen=True)
 class Tally:
-    """How often (``n``) each ``value`` occurs in each group of ``keys``.
+    """How often (``n``) each ``value`` occurs in each group of ``keys``, or in the whole table.
 
     ``rows`` is cheap to read again and ``size`` is an upper bound on it.
     """
@@ -35,42 +38,45 @@ class Tally:
     size: Size
 
     @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Self:
-        """Tally several columns in one pass, keyed by ``by`` and column_name."""
-        return cls.count(melt(df, columns, keep=by), [*by, "column_name"])
-
-    @classmethod
-    def count(cls, values: DataFrame, keys: Sequence[str], split_by: Sequence[str] = ()) -> Self:
-        """Tally the column ``value``, leaving out rows with a null value or key.
+    def of(
+        cls, df: DataFrame, column: str, by: Sequence[str] = (), split_by: Sequence[str] = ()
+    ) -> Self:
+        """Tally a column, leaving out rows with a null key or a null, NaN or infinite value.
 
         With ``split_by`` a value has one row per level of those columns, null included.
         """
-        groups = drop_nulls(values, [*keys, "value"]).groupBy(*keys, *split_by, "value")
-        return cls.from_counts(groups.agg(F.count("*").alias("n")), keys)
+        values = df.select(*by, *split_by, as_value(df, column).alias("value"))
+        return cls.from_counts(count_rows(drop_nulls(values, [*by, "value"])), by)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> Self:
+    def of_each(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Self:
+        """Tally several columns in one pass, with column_name as a further key."""
+        return cls.of(melt(df, columns, keep=by), "value", [*by, "column_name"])
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str] = ()) -> Self:
         """Compute and measure a table whose values are counted already."""
-        stored = checkpoint(counts)
+        stored = checkpoint(counts if keys else counts.withColumn(WHOLE_TABLE, F.lit(0)))
         return cls(stored, keys, measure(stored))
 
     @property
     def fits_task(self) -> bool:
         return self.size.rows <= task_rows(self.rows.sparkSession)
 
-    def reduced_to(self, rows: DataFrame) -> Self:
-        """A tally of ``rows``, which must be a selection or an aggregate of this one's."""
-        return replace(self, rows=rows) if self.fits_task else self.from_counts(rows, self.keys)
+    def filter(self, condition: Column) -> Self:
+        return self._reduced_to(self.rows.filter(condition))
 
-    def margin(self, value: Column | None = None, weight: Column | None = None) -> Self:
-        """Sum ``weight`` (the count) per group and ``value``, merging the ``split_by`` levels."""
-        value = F.col("value") if value is None else value
-        weight = F.col("n") if weight is None else weight
-        groups = self.rows.groupBy(*self.keys, value.alias("value"))
-        return self.reduced_to(groups.agg(F.sum(weight).alias("n")))
+    def margin(self, value: Column | None = None, weight: Column | str = "n") -> Self:
+        """Sum ``weight`` per group and value, which merges the ``split_by`` levels.
+
+        Another expression over the rows may stand in as the ``value``.
+        """
+        value = F.col("value") if value is None else value.alias("value")
+        sums = self.rows.groupBy(*self._group, value).agg(F.sum(weight).alias("n"))
+        return self._reduced_to(sums)
 
     def summarize(self, **aggregates: Column) -> DataFrame:
-        """One row per group, with the named aggregates."""
+        """One row per group with the named aggregates; without keys, always exactly one row."""
         return self.rows.groupBy(*self.keys).agg(*_named(aggregates))
 
     def lookup(self, on: str, **columns: Column) -> Lookup:
@@ -84,25 +90,33 @@ class Tally:
     def with_totals(self, **aggregates: Column) -> Self:
         """Repeat aggregates of each group, one aggregate function each, on the group's rows."""
         if self.fits_task:
-            group = Window.partitionBy(*self.keys)
+            group = Window.partitionBy(*self._group)
             return self.with_columns(**{name: a.over(group) for name, a in aggregates.items()})
-        totals = Lookup.of(self.summarize(**aggregates), self.keys)
-        return replace(self, rows=attach(self.rows, totals))
+        totals = self.rows.groupBy(*self._group).agg(*_named(aggregates))
+        return replace(self, rows=attach(self.rows, Lookup.of(totals, self._group)))
 
     def with_sums_below(self, **weights: Column) -> Self:
         """Give each row the sum of each weight over the smaller values of its group."""
         if self.fits_task:
             return self.with_columns(
-                **{name: _sum_before(w, self.keys, "value") for name, w in weights.items()}
+                **{name: _sum_before(w, self._group, "value") for name, w in weights.items()}
             )
         ranged = self._with_range()
-        part = [*self.keys, "_range"]
+        part = [*self._group, "_range"]
         subtotals = ranged.groupBy(*part).agg(*(F.sum(w).alias(k) for k, w in weights.items()))
-        starts = {f"_{name}": _sum_before(F.col(name), self.keys, "_range") for name in weights}
+        starts = {f"_{name}": _sum_before(F.col(name), self._group, "_range") for name in weights}
         started = attach(ranged, Lookup.of(subtotals.select(*part, *_named(starts)), part))
         sums = {k: F.col(f"_{k}") + _sum_before(w, part, "value") for k, w in weights.items()}
         return replace(self, rows=started.withColumns(sums).drop("_range", *starts))
 
+    @property
+    def _group(self) -> Sequence[str]:
+        return self.keys or [WHOLE_TABLE]
+
+    def _reduced_to(self, rows: DataFrame) -> Self:
+        """A tally of fewer rows. If this one is large, they are measured, as they may not be."""
+        return replace(self, rows=rows) if self.fits_task else self.from_counts(rows, self.keys)
+
     def _with_range(self) -> DataFrame:
         """Add ``_range``, which never falls as the value rises and cuts the rows into like parts.
 
@@ -117,9 +131,11 @@ class Tally:
         value_type = self.rows.schema["value"].dataType.simpleString()
         ranged = self.rows.withColumn("_range", F.lit(0))
         for level in range(depth if sample else 0):
-            middles = [sample[(2 * i + 1) * len(sample) >> level + 1] for i in range(2**level)]
-            above = F.col("value") > F.get(literal_array(middles, value_type), "_range")
-            ranged = ranged.withColumn("_range", 2 * F.col("_range") + F.when(above, 1).otherwise(0))
+            halves = 2 ** (level + 1)
+            middles = [sample[odd * len(sample) // halves] for odd in range(1, halves, 2)]
+            middle = F.get(literal_array(middles, value_type), "_range")
+            half = F.when(F.col("value") > middle, 1).otherwise(0)
+            ranged = ranged.withColumn("_range", 2 * F.col("_range") + half)
         return ranged
 
 

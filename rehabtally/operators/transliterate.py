@@ -6,18 +6,16 @@ character is romanized once by ICU, which ships with Spark, and tasks apply the
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehabtally.functions.text import fold, is_ascii, squeeze_spaces
-from rehabtally.operators.reshape import melt
+from rehabtally.operators.reshape import count_rows, literal_array
 
 # The everyday spellings of Cyrillic letters that ICU would write as one letter with an accent.
 _CYRILLIC_DIGRAPHS = {
     "ё": "io",
     "ж": "zh",
-    "й": "i",
     "х": "kh",
     "ц": "ts",
     "ч": "ch",
@@ -31,32 +29,40 @@ _SIGNS = {"°": "deg", "µ": "u", "≤": "<=", "≥": ">=", "€": "eur", "₺":
 
 _ICU_TRANSFORM = "NFKC; Any-Latin; Latin-ASCII; Lower; [:^ASCII:] Remove"
 
+# Characters below this code point fill most texts. They are always spelled, so never searched for.
+_COMMON_LIMIT = 0x180
+
 
 def transliterate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fold text columns and romanize what folding keeps. Symbols without a spelling are dropped."""
-    folded = df.withColumns({name: fold(F.col(name)) for name in columns})
-    spellings = _romanize(df.sparkSession, _foreign_characters(folded, columns))
-    if not spellings:
-        return folded
+    alphabet = _alphabet(df, columns)
+    spellings = literal_array(_romanize(df.sparkSession, alphabet), "string")
 
-    @F.pandas_udf("string")
-    def respell(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: text.translate(spellings), na_action="ignore")
+    def spell(character: Column) -> Column:
+        romanized = F.get(spellings, F.instr(F.lit(alphabet), character) - 1)
+        return F.when(is_ascii(character), character).otherwise(romanized)
 
-    # Only texts that need it travel to Python; all others pass as null.
-    foreign = {name: F.when(~is_ascii(F.col(name)), F.col(name)) for name in columns}
-    return folded.withColumns(
-        {name: F.coalesce(squeeze_spaces(respell(text)), name) for name, text in foreign.items()}
-    )
+    def respell(text: Column) -> Column:
+        spelled = F.array_join(F.transform(F.split(text, ""), spell), "")
+        return F.when(is_ascii(text), text).otherwise(squeeze_spaces(spelled))
+
+    folded = df.withColumns({name: fold(F.col(name)) for name in columns})
+    return folded.withColumns({name: respell(F.col(name)) for name in columns})
 
 
-def _foreign_characters(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    texts = melt(df, columns).filter(~is_ascii(F.col("value")))
-    characters = texts.select(F.explode(F.regexp_extract_all("value", F.lit(r"\P{ASCII}"), 0)))
-    return [character for (character,) in characters.distinct().collect()]
+def _alphabet(df: DataFrame, columns: Sequence[str]) -> str:
+    """All non-ASCII characters that the folded texts can hold, the frequent first for speed."""
+    uncommon = F.lit(f"[^\\x00-\\x{{{_COMMON_LIMIT - 1:x}}}]")
+    found = F.explode(F.regexp_extract_all(F.concat_ws("", *columns), uncommon, 0))
+    counts = count_rows(df.select(found.alias("character")))
+    ranked = sorted(counts.select(-F.col("n"), fold(F.col("character"))).collect())
+    # Lower-casing turns a capital sigma at the end of a word into a letter of its own.
+    characters = [*(folded for _, folded in ranked), "ς", *map(chr, range(0x80, _COMMON_LIMIT))]
+    return "".join(dict.fromkeys("".join(characters)))
 
 
-def _romanize(spark: SparkSession, characters: Sequence[str]) -> dict[int, str]:
+def _romanize(spark: SparkSession, alphabet: str) -> list[str]:
     icu = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_TRANSFORM)
+    by_icu = icu.transliterate("\n".join(alphabet)).split("\n")
     chosen = _CYRILLIC_DIGRAPHS | _SIGNS
-    return {ord(c): chosen.get(c) or icu.transliterate(c) for c in characters}
+    return [chosen.get(letter, spelling) for letter, spelling in zip(alphabet, by_icu, strict=True)]

@@ -23,12 +23,11 @@ def trim_extremes(tally: Tally, deviations: float) -> Tally:
     """
     if tally.fits_task:
         return replace(tally, rows=_trim_within_tasks(tally, deviations))
-    sized = tally.with_totals(_values=F.count("*")).rows
-    fits = F.col("_values") <= task_rows(sized.sparkSession)
-    small = replace(tally, rows=sized.filter(fits).drop("_values"))
-    large = tally.reduced_to(sized.filter(~fits).drop("_values"))
-    kept = _trim_within_tasks(small, deviations).unionByName(_trim_across_tasks(large, deviations))
-    return tally.reduced_to(kept)
+    sized = tally.with_totals(_values=F.count("*"))
+    fits = F.col("_values") <= task_rows(tally.rows.sparkSession)
+    small = _trim_within_tasks(sized.filter(fits), deviations)
+    large = _trim_across_tasks(sized.filter(~fits), deviations)
+    return Tally.from_counts(small.unionByName(large).drop("_values"), tally.keys)
 
 
 def _trim_within_tasks(tally: Tally, deviations: float) -> DataFrame:

@@ -29,7 +29,7 @@ def iqr_outliers(episodes: DataFrame) -> DataFrame:
 
 def outlier_rate(episodes: DataFrame) -> DataFrame:
     """The percentage of ages, lengths and minutes outside their interquartile fences."""
-    boxes = distribution.box(Tally.of(episodes, SCREENED_COLUMNS))
+    boxes = distribution.box(Tally.of_each(episodes, SCREENED_COLUMNS))
     counts = complete(boxes, "column_name", SCREENED_COLUMNS, zeros=["n", "n_outliers"])
     return with_outlier_percent(counts.select("column_name", "n", "q1", "q3", "n_outliers"))
 
@@ -100,8 +100,8 @@ def treatment_anomalies(episodes: DataFrame) -> DataFrame:
 
 def iterative_anomaly_trimming(episodes: DataFrame) -> DataFrame:
     """Baselines that anomalies no longer distort: extremes are removed until none is left."""
-    lengths = Tally.of(episodes, ["sessions"], by=["treatment"]).with_totals(n_episodes=F.sum("n"))
-    frequent = lengths.reduced_to(lengths.rows.filter(F.col("n_episodes") > FEW_EPISODES))
+    lengths = Tally.of(episodes, "sessions", by=["treatment"]).with_totals(n_episodes=F.sum("n"))
+    frequent = lengths.filter(F.col("n_episodes") > FEW_EPISODES)
     kept = distribution.with_moments(trim_extremes(frequent, MAX_ZSCORE))
     return kept.summarize(
         n_episodes=F.max("n_episodes"),
@@ -111,4 +111,4 @@ def iterative_anomaly_trimming(episodes: DataFrame) -> DataFrame:
         std_sessions=distribution.tallied_std(),
         min_sessions=F.min("value"),
         max_sessions=F.max("value"),
-    ).drop("column_name")
+    )

@@ -10,7 +10,7 @@ from rehabtally.functions.text import fold
 from rehabtally.operators.correlation import linear_correlations, rank_correlations
 from rehabtally.operators.rank_tests import effect_columns, kruskal_wallis, level_pair_effects
 from rehabtally.operators.ranking import with_midranks
-from rehabtally.operators.reshape import complete, only_row
+from rehabtally.operators.reshape import complete
 from rehabtally.plans.anomalies import of_frequent_treatments
 from rehabtally.plans.conditions import MIN_COHORT
 from rehabtally.plans.groups import with_age_group
@@ -68,15 +68,14 @@ def treatment_correlations(episodes: DataFrame) -> DataFrame:
 
 def department_kruskal_wallis(episodes: DataFrame) -> DataFrame:
     """Whether length differs between departments, as one row."""
-    test = kruskal_wallis(episodes.fillna(UNKNOWN, "department"), "sessions", "department")
-    return only_row(test.drop("column_name"), zeros=["n", "k"])
+    return kruskal_wallis(episodes.fillna(UNKNOWN, "department"), "sessions", "department")
 
 
 def factor_screening(episodes: DataFrame) -> DataFrame:
     """The department test for every categorical column, to see which a model can do without."""
     levels = with_age_group(episodes).unpivot("sessions", FACTORS, "factor", "level")
     tests = kruskal_wallis(levels.fillna(UNKNOWN, "level"), "sessions", "level", by=["factor"])
-    every_factor = complete(tests.drop("column_name"), "factor", FACTORS, zeros=["n", "k"])
+    every_factor = complete(tests, "factor", FACTORS, zeros=["n", "k"])
     return every_factor.withColumn("significant", is_significant(F.col("p")))
 
 

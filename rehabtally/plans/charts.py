@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehabtally.operators import distribution
-from rehabtally.operators.reshape import drop_nulls, literal_table, melt, only_row
+from rehabtally.operators.reshape import count_rows, drop_nulls, literal_table
 from rehabtally.operators.tally import Tally
 from rehabtally.plans.groups import with_age_group
 from rehabtally.schema import STANDARD_SESSIONS, UNKNOWN
@@ -18,8 +18,7 @@ VIOLIN_OVERHANG_BANDWIDTHS = 2
 
 def box_stats(episodes: DataFrame) -> DataFrame:
     """The box plot of treatment length, as one row."""
-    box = distribution.box(Tally.of(episodes, ["sessions"]))
-    return only_row(box.drop("column_name"), zeros=["n", "n_outliers"])
+    return distribution.box(Tally.of(episodes, "sessions"))
 
 
 def grouped_box_stats(episodes: DataFrame) -> DataFrame:
@@ -29,17 +28,17 @@ def grouped_box_stats(episodes: DataFrame) -> DataFrame:
     """
     levelled = with_age_group(episodes).fillna(UNKNOWN, "department")
     levels = levelled.unpivot("sessions", BOX_FACTORS, "factor", "level")
-    return distribution.box(Tally.of(levels, ["sessions"], ["factor", "level"])).drop("column_name")
+    return distribution.box(Tally.of(levels, "sessions", by=["factor", "level"]))
 
 
 def sessions_histogram(episodes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Episode counts in equal bins of treatment length."""
-    return distribution.histogram(Tally.of(episodes, ["sessions"]), bins).drop("column_name")
+    return distribution.histogram(Tally.of(episodes, "sessions"), bins)
 
 
 def sessions_kde_curve(episodes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The density of treatment length, also ``scaled`` to lie over a histogram of ``bins``."""
-    curve = distribution.density(Tally.of(episodes, ["sessions"]), CURVE_POINTS)
+    curve = distribution.density(Tally.of(episodes, "sessions"), CURVE_POINTS)
     episodes_per_unit = F.col("total") * (F.col("high") - F.col("low")) / bins
     scaled = (F.col("density") * episodes_per_unit).alias("scaled")
     return curve.select("point", "x", "density", scaled)
@@ -50,26 +49,24 @@ def violin_density(episodes: DataFrame) -> DataFrame:
 
     A group with a single length has no curve, and keeps one row with a null density.
     """
-    lengths = Tally.of(episodes, ["sessions"], by=["condition_count"])
+    lengths = Tally.of(episodes, "sessions", by=["condition_count"])
     curves = distribution.density(lengths, VIOLIN_POINTS, VIOLIN_OVERHANG_BANDWIDTHS)
     boxes = distribution.box(lengths).drop("n_outliers")
-    return boxes.join(curves, list(lengths.keys), "left").select(
+    return boxes.join(curves, "condition_count", "left").select(
         "condition_count",
         F.coalesce("point", F.lit(0)).alias("point"),
         F.coalesce("x", "median").alias("x"),
         "density",
-        *boxes.drop(*lengths.keys).columns,
+        *boxes.drop("condition_count").columns,
     )
 
 
 def sessions_value_share(episodes: DataFrame) -> DataFrame:
     """The share of episodes at each length. The standard length always has a row."""
-    counted = melt(episodes, ["sessions"]).withColumn("n", F.lit(1))
-    standard = literal_table(
-        episodes.sparkSession, column_name=["sessions"], value=[float(STANDARD_SESSIONS)], n=[0]
-    )
-    counts = counted.unionByName(standard).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-    lengths = Tally.from_counts(counts, ["column_name"]).with_totals(total=F.sum("n"))
+    counted = episodes.select(F.col("sessions").alias("value"), F.lit(1).alias("n"))
+    standard = literal_table(episodes.sparkSession, value=[STANDARD_SESSIONS], n=[0])
+    counts = counted.unionByName(standard).groupBy("value").agg(F.sum("n").alias("n"))
+    lengths = Tally.from_counts(counts).with_totals(total=F.sum("n"))
     return lengths.rows.select(
         F.col("value").alias("sessions"),
         "n",
@@ -81,4 +78,4 @@ def sessions_value_share(episodes: DataFrame) -> DataFrame:
 def scatter_points(episodes: DataFrame) -> DataFrame:
     """The scatter plots of age and of minutes against length, as distinct weighted points."""
     points = drop_nulls(episodes.unpivot("sessions", ["age", "minutes"], "x_name", "x"), ["x"])
-    return points.groupBy("x_name", "x", "sessions").agg(F.count("*").alias("n"))
+    return count_rows(points.select("x_name", "x", "sessions"))

@@ -96,12 +96,9 @@ def nationality_comparison(cleaned: DataFrame) -> DataFrame:
 def site_summary(episodes: DataFrame) -> DataFrame:
     """The mean length per body site, ranked from the shortest. A repeated site counts each time."""
     listed = episodes.select("sessions", F.explode(pieces(F.col("sites"), UNKNOWN)).alias("piece"))
-    means = listed.groupBy(
-        F.lit("sites").alias("column_name"), strip(F.col("piece")).alias("value")
-    ).agg(F.count("*").alias("n"), F.avg("sessions").alias("mean_sessions"))
-    sites = Tally.from_counts(means, ["column_name"])
-    ranked = with_competition_rank(sites, F.col("mean_sessions"), "mean_rank")
-    return ranked.drop("column_name").withColumnRenamed("value", "site")
+    means = mean_sessions_by(listed.withColumn("site", strip(F.col("piece"))), "site")
+    sites = Tally.from_counts(means.withColumnRenamed("n_episodes", "n"))
+    return with_competition_rank(sites, F.col("mean_sessions"), "mean_rank")
 
 
 def additive_effects_fit(episodes: DataFrame) -> DataFrame:

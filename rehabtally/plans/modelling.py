@@ -17,6 +17,7 @@ from rehabtally.operators.impute import fill_with_group_modes, group_modes, rela
 from rehabtally.operators.reshape import drop_nulls, present
 from rehabtally.operators.split import split_label
 from rehabtally.schema import COURSE_KEY, OTHER, STANDARD_SESSIONS, UNKNOWN
+from rehabtally.session import checkpoint
 
 # The model's inputs, in the order of the feature vector.
 NUMERIC_INPUTS = ("age", "condition_count", "minutes")
@@ -60,21 +61,37 @@ def model_input(courses: DataFrame) -> DataFrame:
     return with_label(filled).select(*COURSE_KEY, "label", *inputs)
 
 
+def classifier_input(courses: DataFrame) -> DataFrame:
+    """As :func:`model_input`, with label 1 for a course of standard length and 0 for any other.
+
+    One-off values keep their names. Only standard courses are relabelled, so that label would
+    give the answer away.
+    """
+    known = fold_text_inputs(with_label(courses)).withColumn("treatment_label", F.col("treatment"))
+    label = (F.col("label") == STANDARD_SESSIONS).cast("double").alias("label")
+    return known.select(*COURSE_KEY, label, *present(known, (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)))
+
+
 def with_label(courses: DataFrame) -> DataFrame:
     """The courses whose planned length is known, that length being the ``label``."""
     return drop_nulls(courses, ["sessions"]).withColumnRenamed("sessions", "label")
 
 
 def with_split(labelled: DataFrame) -> DataFrame:
-    """Add the ``split`` of each course. A patient may be on both sides. Reads its input thrice."""
+    """Add the ``split`` of each course of a stored table. A patient may be on both sides."""
     return labelled.withColumn("split", split_label(labelled, COURSE_KEY))
 
 
-def fit_encoder(train: DataFrame, min_count: int = 1) -> FeatureEncoder:
+def with_patient_split(labelled: DataFrame) -> DataFrame:
+    """Add a ``split`` that holds out a fifth of the patients, each with all their courses."""
+    patients = checkpoint(labelled.select("patient_id").distinct())
+    return labelled.withColumn("split", split_label(patients, ["patient_id"]))
+
+
+def fit_encoder(train: DataFrame) -> FeatureEncoder:
     """Fit the scaling and one-hot layout of whichever model inputs ``train`` has."""
-    return FeatureEncoder.fit(
-        train, present(train, NUMERIC_INPUTS), present(train, CATEGORICAL_INPUTS), min_count
-    )
+    numeric, categorical = present(train, NUMERIC_INPUTS), present(train, CATEGORICAL_INPUTS)
+    return FeatureEncoder.fit(train, numeric, categorical)
 
 
 def with_short_slot_names(encoded: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rehabtally.operators.collapse import counted_votes, first_of_each_value, ke
 from rehabtally.operators.distribution import describe
 from rehabtally.operators.profile import column_profile, missing_counts
 from rehabtally.operators.ranking import with_competition_rank
-from rehabtally.operators.reshape import drop_nulls, literal_table, melt, present, stack
+from rehabtally.operators.reshape import count_rows, drop_nulls, literal_table, melt, present, stack
 from rehabtally.operators.tally import Tally
 from rehabtally.plans.grains import with_clean_treatment
 from rehabtally.schema import EPISODE_KEY, MEASURES, RECORD_COLUMNS, UNKNOWN
@@ -70,7 +70,7 @@ def patient_attribute_conflicts(records: DataFrame) -> DataFrame:
 
 def treatment_spellings(records: DataFrame) -> DataFrame:
     """For each cleaned treatment, how many raw spellings it merges and which one is usual."""
-    counted = records.groupBy("treatment").agg(F.count("*").alias("n"))
+    counted = count_rows(records.select("treatment"))
     spelled = with_clean_treatment(counted.withColumn("spelling", F.col("treatment")))
     return counted_votes(spelled, ["treatment"], "spelling").select(
         "treatment",
@@ -101,4 +101,4 @@ def missingness_by_department(records: DataFrame) -> DataFrame:
 
 def _tally_by_grain(grains: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> Tally:
     cells = stack({grain: melt(df, columns[grain]) for grain, df in grains.items()}, "grain")
-    return Tally.count(cells, ["grain", "column_name"])
+    return Tally.of(cells, "value", by=["grain", "column_name"])

@@ -62,11 +62,9 @@ def with_row_id(records: DataFrame) -> DataFrame:
 
     A file's ids start where those of the file before it end, so no workbook_id is too large.
     """
-    extents = records.groupBy(
-        F.lit("workbook_id").alias("column_name"), F.col("workbook_id").alias("value")
-    ).agg(F.max("sheet_row").alias("n"))
-    files = Tally.from_counts(extents, ["column_name"]).with_sums_below(start=F.col("n"))
-    starts = files.rows.select(F.col("value").alias("workbook_id"), "start")
-    placed = attach(records, Lookup(starts, ["workbook_id"], files.size))
+    per_file = records.groupBy(F.col("workbook_id").alias("value"))
+    extents = Tally.from_counts(per_file.agg(F.max("sheet_row").alias("n")))
+    starts = extents.with_sums_below(start=F.col("n")).lookup("workbook_id", start=F.col("start"))
+    placed = attach(records, starts)
     row_id = (F.col("start") + F.col("sheet_row")).alias("row_id")
     return placed.select(row_id, "*").drop("workbook_id", "sheet_row", "start")

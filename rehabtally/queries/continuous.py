@@ -8,7 +8,6 @@ from rehabtally.operators import sketches
 from rehabtally.operators.correlation import rank_correlations
 from rehabtally.operators.distribution import box
 from rehabtally.operators.rank_tests import kruskal_wallis
-from rehabtally.operators.reshape import only_row
 from rehabtally.operators.tally import Tally
 from rehabtally.plans.anomalies import with_outlier_percent
 from rehabtally.plans.charts import CURVE_POINTS
@@ -17,14 +16,12 @@ from rehabtally.sources.tables import read_table
 
 def continuous_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact box plot of the event values of each type."""
-    events = read_table(spark, data_dir, "events")
-    return box(Tally.of(events, ["value"], by=["event_type"])).drop("column_name")
+    return box(Tally.of(read_table(spark, data_dir, "events"), "value", by=["event_type"]))
 
 
 def continuous_kruskal_wallis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test of whether event values differ between types, on exact ranks."""
-    test = kruskal_wallis(read_table(spark, data_dir, "events"), "value", "event_type")
-    return only_row(test.drop("column_name"), zeros=["n", "k"])
+    return kruskal_wallis(read_table(spark, data_dir, "events"), "value", "event_type")
 
 
 def continuous_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

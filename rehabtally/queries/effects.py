@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rehabtally.operators.rank_tests import with_discoveries
 from rehabtally.plans import associations, conditions
 from rehabtally.queries import inputs
 from rehabtally.schema import EPISODE_KEY, TEXT_ATTRIBUTES
@@ -67,6 +68,11 @@ def condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.condition_effects(inputs.episodes(spark, data_dir, "conditions"))
 
 
+def condition_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condition effects, marking those that hold up although so many conditions are tested."""
+    return with_discoveries(condition_effects(spark, data_dir))
+
+
 def top_condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five conditions that change length most, with the mean length with and without each."""
     return conditions.top_condition_effects(condition_effects(spark, data_dir))

@@ -31,8 +31,12 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reproducible split of the modelling table into exactly 80% train and 20% test."""
-    labels = modelling.with_label(inputs.courses(spark, data_dir)).select(*COURSE_KEY, "label")
-    return modelling.with_split(checkpoint(labels))
+    return modelling.with_split(_labels(spark, data_dir))
+
+
+def patient_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A split by patient, for measuring how a model does on people that it has never seen."""
+    return modelling.with_patient_split(_labels(spark, data_dir))
 
 
 def feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +104,7 @@ def standard_course_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine inputs, ranked by how much a model of length relies on each on held-out courses."""
-    return models.rank_inputs(_courses(spark, data_dir))
+    return models.rank_inputs(_courses(spark, data_dir), fresh_folder(spark, "importance"))
 
 
 def referral_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +119,11 @@ def _courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.courses(spark, data_dir, *TEXT_INPUTS)
 
 
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    known = modelling.with_label(inputs.courses(spark, data_dir))
+    return checkpoint(known.select(*COURSE_KEY, "label"))
+
+
 def _fit_and_save(training: DataFrame) -> str:
     output = fresh_folder(training.sparkSession, "preparation")
     features.publish_encoder(modelling.fit_encoder(training), output)

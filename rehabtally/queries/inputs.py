@@ -24,7 +24,7 @@ def referrals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    """A table as a stream. The braces make a pattern, which may match a file as well as a folder."""
+    """A table as a stream. The braces make a pattern, which matches a file or a folder."""
     return stream_table(spark, f"{data_dir}/{{{name}.parquet}}", schema)
 
 

@@ -9,20 +9,22 @@ from rehabtally.plans.uploads import audit, infer_schema
 from rehabtally.queries import inputs
 from rehabtally.schema import WORKBOOK_SCHEMA
 from rehabtally.session import fresh_folder
-from rehabtally.sources.tables import publish_table
+from rehabtally.sources.tables import publish_table, read_table, spread
 from rehabtally.streaming import uploads
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all usable spreadsheet files; the other files are quarantined."""
-    return ingest_workbooks(inputs.workbooks(spark, data_dir), fresh_folder(spark, "ingest")).records
+    output = fresh_folder(spark, "ingest")
+    return ingest_workbooks(inputs.workbooks(spark, data_dir), output).records
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned records of all usable files, loaded by a stream that takes each file once."""
     output = fresh_folder(spark, "upload-stream")
     arriving = inputs.stream(spark, data_dir, "workbooks", WORKBOOK_SCHEMA)
-    uploads.start_loading(arriving, output).awaitTermination()
+    backlog = read_table(spark, data_dir, "workbooks")
+    uploads.start_loading(spread(arriving, "workbook_id", backlog), output).awaitTermination()
     return uploads.cleaned_records(spark, output)
 
 

@@ -1,5 +1,8 @@
 WITH pairs AS (
-  SELECT pair[1] AS grp, if(isfinite(pair[2]), pair[2], NULL) AS x, if(isfinite(pair[3]), pair[3], NULL) AS y
+  SELECT
+    pair[1] AS grp,
+    if(isfinite(pair[2]), pair[2], NULL) AS x,
+    if(isfinite(pair[3]), pair[3], NULL) AS y
   FROM (
     SELECT unnest([
       (['l_discount', 'l_extendedprice'], l_discount, l_extendedprice),

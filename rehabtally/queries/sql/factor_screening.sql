@@ -10,6 +10,8 @@ WITH factors AS (
     conditions
   ))
 ), lengths AS (FROM factors WHERE value IS NOT NULL)
-SELECT * REPLACE (coalesce(n, 0) AS n, coalesce(k, 0) AS k), coalesce(p < 0.05, false) AS significant
+SELECT
+  * REPLACE (coalesce(n, 0) AS n, coalesce(k, 0) AS k),
+  coalesce(p < 0.05, false) AS significant
 FROM (SELECT DISTINCT factor FROM factors)
 LEFT JOIN (@kruskal_wallis(lengths)) USING (factor)

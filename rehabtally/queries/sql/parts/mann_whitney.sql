@@ -16,7 +16,8 @@ WITH counted AS (
     max(mean_without) AS mean_without,
     sum(rows_without * beaten) AS u,
     sum((rows_with + rows_without) ** 3 - (rows_with + rows_without)) AS tie_term,
-    sum(rows_with * (value - mean_with) ** 2 + rows_without * (value - mean_without) ** 2) AS squares
+    sum(rows_with * (value - mean_with) ** 2 + rows_without * (value - mean_without) ** 2)
+      AS squares
   FROM counted
   GROUP BY grp
 ), scores AS (
@@ -24,7 +25,8 @@ WITH counted AS (
     *,
     n_with + n_without AS n,
     n_with * n_without AS m,
-    (abs(u - m / 2) - 0.5) / nullif(sqrt(m / 12 * (n + 1 - tie_term / nullif(n * (n - 1), 0))), 0) AS z,
+    (abs(u - m / 2) - 0.5)
+      / nullif(sqrt(m / 12 * (n + 1 - tie_term / nullif(n * (n - 1), 0))), 0) AS z,
     0.5::DOUBLE AS a,
     sign(z) * z * z / 2 AS x
   FROM sums

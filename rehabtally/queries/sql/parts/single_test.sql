@@ -1,2 +1,5 @@
-SELECT coalesce(max(n), 0) AS n, coalesce(max(k), 0) AS k, max(COLUMNS(['h', 'p', 'epsilon_squared']))
+SELECT
+  coalesce(max(n), 0) AS n,
+  coalesce(max(k), 0) AS k,
+  max(COLUMNS(['h', 'p', 'epsilon_squared']))
 FROM (@kruskal_wallis($1))

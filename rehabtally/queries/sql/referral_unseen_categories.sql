@@ -1,6 +1,8 @@
 WITH vocabulary AS (@category_vocabulary), cells AS (
   SELECT id, given.feature, known.slot, if(known.slot IS NULL, given.category, NULL) AS unseen
-  FROM (SELECT id, @categorical_inputs FROM (SELECT 1) LEFT JOIN (@referral_inputs) ON true) AS given
+  FROM (
+    SELECT id, @categorical_inputs FROM (SELECT 1) LEFT JOIN (@referral_inputs) ON true
+  ) AS given
   LEFT JOIN vocabulary AS usual ON usual.feature = given.feature AND usual.is_fill
   LEFT JOIN vocabulary AS known
     ON known.feature = given.feature AND known.category = coalesce(given.category, usual.category)

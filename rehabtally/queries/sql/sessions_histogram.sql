@@ -10,5 +10,6 @@ SELECT
   bin,
   lo + bin * (hi - lo) / 30 AS bin_low,
   lo + (bin + 1) * (hi - lo) / 30 AS bin_high,
-  (SELECT count(*) FROM episodes WHERE least(floor(30 * (sessions - lo) / (hi - lo)), 29) = bin) AS n
+  (SELECT count(*) FROM episodes WHERE least(floor(30 * (sessions - lo) / (hi - lo)), 29) = bin)
+    AS n
 FROM bins

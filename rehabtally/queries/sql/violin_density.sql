@@ -18,6 +18,11 @@ WITH lengths AS (
   JOIN (SELECT grp, value AS sessions, count(*) AS weight FROM lengths GROUP BY ALL) USING (grp)
   GROUP BY grp, point, x
 )
-SELECT grp AS condition_count, point, x, @flushed(height) AS density, box.* EXCLUDE (grp, n_outliers)
+SELECT
+  grp AS condition_count,
+  point,
+  x,
+  @flushed(height) AS density,
+  box.* EXCLUDE (grp, n_outliers)
 FROM curves
 JOIN (@boxes(lengths)) AS box USING (grp)

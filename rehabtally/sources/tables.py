@@ -21,13 +21,15 @@ def stream_table(
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def spread(df: DataFrame, key: Column | str) -> DataFrame:
+def spread(df: DataFrame, key: Column | str, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work per row.
 
     An input that already has a split for every core is left alone, so large ones never shuffle.
+    A stream has no splits to count, and is judged by the table that it is ``sized_like``.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+    splits = (df if sized_like is None else sized_like).rdd.getNumPartitions()
+    return df.repartition(cores, key) if splits < cores else df
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:

@@ -42,6 +42,16 @@ def current_version(spark: SparkSession, output: str) -> str:
     return folder
 
 
+def pinned_version(spark: SparkSession, output: str, pin: str) -> str:
+    """The version that was current when the file ``pin`` was first asked for.
+
+    A stream uses this to carry on with the same side input after a restart.
+    """
+    if not files.exists(spark, pin):
+        files.write_json(spark, pin, {"folder": current_version(spark, output)})
+    return files.read_json(spark, pin)["folder"]
+
+
 def has_version(spark: SparkSession, output: str) -> bool:
     return any(complete_versions(spark, output))
 

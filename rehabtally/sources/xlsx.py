@@ -80,8 +80,9 @@ def _first_sheet(content: bytes) -> dict[int, Cells]:
     book = ElementTree.fromstring(archive.read(book_path))
     namespace = book.tag.removesuffix("workbook")
     sheet_paths = _related(archive, book_path, "worksheet")
-    tabs = (v for tab in book.iter(f"{namespace}sheet") for k, v in tab.items() if k.endswith("}id"))
-    sheet_path = [sheet_paths[tab] for tab in tabs if tab in sheet_paths][0]
+    tabs = book.iter(f"{namespace}sheet")
+    links = (value for tab in tabs for name, value in tab.items() if name.endswith("}id"))
+    sheet_path = [sheet_paths[link] for link in links if link in sheet_paths][0]
     shared = [
         _joined_runs(item, namespace)
         for path in _related(archive, book_path, "sharedStrings").values()

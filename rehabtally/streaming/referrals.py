@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rehabtally.jobs.features import load_encoder
+from rehabtally.operators.encoding import FeatureEncoder
 from rehabtally.plans.referrals import encode_referrals
+from rehabtally.sources.versions import pinned_version
 from rehabtally.streaming.sinks import append_to_table
 
 
 def start_encoding(
     referrals: DataFrame, preparation: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each referral's features, by the batch job's own plan and the saved preparation."""
-    encoder = load_encoder(referrals.sparkSession, preparation)
+    """Append each referral's features, by the batch job's own plan.
+
+    The stream keeps the version of ``preparation`` that it first started with, so all vectors in
+    its table have one layout even if the preparation is fitted again.
+    """
+    spark = referrals.sparkSession
+    saved = pinned_version(spark, preparation, f"{output}/preparation.json")
+    encoder = FeatureEncoder.load(spark, f"{saved}/preparation")
     return append_to_table(encode_referrals(referrals, encoder), output, interval)

@@ -16,13 +16,15 @@ START = datetime(2024, 1, 1, 22, tzinfo=UTC)
 LINE_MEASURES = ("l_discount", "l_extendedprice", "l_quantity", "l_tax")
 
 _LONG_LIST = ",".join(f"Tanı {number}" for number in range(40))
+# These two sort one way by code point and the other way in UTF-16.
+_SIGNS = ("\N{REPLACEMENT CHARACTER}", "\N{GRINNING FACE}")
 _CHOICES = {
     "age": [None, -1, 0, 18, 19, 30, 44, 45, 60, 71, 120, 121, 900],
     "sex": [None, "", " ", "Kadın", "kadın", "Erkek", "Erkek"],
     "blood_type": [None, "A+", "0-", "a+"],
     "nationality": [None, "Türkiye", "Türkiye", "Türkiye ", "Libya", "Tokelau", "Peru", ""],
     "conditions": [None, "", " , ", "Gut", "Gut, GUT,,Gut", "Astım,Gut", "ASTIM ,", _LONG_LIST],
-    "department": [None, "Bilinmiyor", "", "El Terapisi", "EL TERAPİSİ", "Göğüs,Nefes", "😀", "\ufffd"],
+    "department": [None, "Bilinmiyor", "", "El Terapisi", "EL TERAPİSİ", "Göğüs,Nefes", *_SIGNS],
     "allergies": [None, None, "\t", "Polen", "POLEN, Toz"],
     "diagnoses": [None, None, "", "Diğer", "Bel ağrısı", "bel  agrisi", "x" * 3000],
     "treatment": [
@@ -92,8 +94,8 @@ def workbooks() -> list[dict]:
     good = [workbook(record_sheet(records(60, seed)), shared=seed != 5) for seed in (4, 5, 6)]
     contents = [*good, good[0], good[1][:200], b"", workbook([["HastaNo"], [1]])]
     return [
-        {"workbook_id": 10 + number, "file_name": "a.xlsx", "uploaded_at": START, "content": content}
-        for number, content in enumerate(contents)
+        {"workbook_id": number, "file_name": "a.xlsx", "uploaded_at": START, "content": content}
+        for number, content in enumerate(contents, start=10)
     ]
 
 
@@ -108,13 +110,14 @@ def write(folder: Path, empty: bool = False) -> str:
     events = [(rng.choice([None, "", "view", "View"]), measure()) for _ in range(300)]
     events += [("constant", 0.1)] * 7 + [("single", 2.0), ("void", None)]
     lines = [(rng.choice([None, 0.1, 0.2]), measure(), measure(), 0.1) for _ in range(200)]
+    line_schema = T.StructType([T.StructField(name, T.DoubleType()) for name in LINE_MEASURES])
     tables = {
         "visits": (VISIT_SCHEMA, visits()),
         "visit_feed": (FEED_SCHEMA, messages()),
         "referrals": (REFERRAL_SCHEMA, referrals()),
         "workbooks": (WORKBOOK_SCHEMA, workbooks()),
         "events": (T.StructType().add("event_type", "string").add("value", "double"), events),
-        "lineitem": (T.StructType([T.StructField(c, T.DoubleType()) for c in LINE_MEASURES]), lines),
+        "lineitem": (line_schema, lines),
     }
     for name, (schema, rows) in tables.items():
         write_parquet(folder / f"{name}.parquet" / "part-0.parquet", schema, [] if empty else rows)

@@ -62,8 +62,8 @@ def test_only_whole_words_are_removed(spark):
 
 
 def test_first_number_reads_only_the_first_ascii_digits(spark):
-    cases = {"15 Seans": 15, "10-12": 10, "-2.5": 2, "Seans: 007": 7, "٣": None, "": None, None: None}
-    check(spark, first_number, cases | {"9" * 30: 1e30})
+    numbers = {"15 Seans": 15, "10-12": 10, "-2.5": 2, "Seans:\n007": 7, "00": 0, "9" * 30: 1e30}
+    check(spark, first_number, numbers | dict.fromkeys(["٣", "", None, "9" * 400 + " 5"]))
 
 
 def test_white_space_is_unicode_white_space(spark):

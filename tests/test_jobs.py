@@ -46,12 +46,13 @@ def test_report_from_files(spark, inbox, loaded_dir, odd_dir, output, capsys):
     version = Path(capsys.readouterr().out.strip())
     findings = read_published(spark, output, "findings")
     about_files = F.col("section") == "files"
-    assert tuples(findings.filter(about_files), "item", "value") == [("accepted", 4), ("rejected", 3)]
+    file_counts = dict(tuples(findings.filter(about_files), "item", "value"))
+    assert file_counts == {"accepted": 4, "rejected": 3}
     assert_same_rows(findings.filter(~about_files), by_sql("exploration_report", loaded_dir))
     assert_same_rows(workbooks_to_report(spark, odd_dir), findings)
     assert all((version / name).is_dir() for name in ("records", "quarantine", "episodes"))
     analyses = [name for name in defined_names() if (version / name).is_dir()]
-    assert len(analyses) == 26
+    assert len(analyses) == 27
     for name in analyses:
         table = read_published(spark, output, name).drop("row_id")
         assert_same_rows(table, by_sql(name, loaded_dir).select(table.columns))

@@ -75,7 +75,8 @@ def test_forecasts_follow_the_usual_length_of_each_treatment(spark, medium_dir):
     forecast = features.referral_session_forecast(spark, medium_dir).toPandas()
     known = by_sql("model_input", medium_dir).to_pandas().groupby("treatment").label
     new = forecast.groupby("treatment").predicted_sessions
-    common = known.size().index[known.size() >= 200].intersection(new.size().index[new.size() >= 50])
+    n_known = known.size()
+    common = [name for name, n in new.size().items() if n >= 50 and n_known.get(name, 0) >= 200]
     assert len(common) > 0
     assert (known.mean() - new.mean())[common].abs().max() <= 3
 

@@ -35,7 +35,7 @@ def test_attach_equals_a_plain_join(spark, either_scale, how):
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark):
-    rows = spark.range(ROWS).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(ROWS).select(F.col("id").alias("key"), F.col("id").alias("found"))
     with settings(spark, SCALED_OUT | FIXED_PARTITIONS):
         assert largest_task_share(attach(rows, Lookup.of(table, ["key"])), "found") < 0.2

@@ -46,17 +46,17 @@ def brute_force_effect(without, with_):
 
 
 def test_worked_summaries(worked, either_scale):
-    tally = Tally.of(worked, ["y"])
-    summary = distribution.describe(tally).first()[1:]
+    tally = Tally.of(worked, "y")
+    summary = tuple(distribution.describe(tally).first())
     assert summary == six_places((12, 6.666667, 7.773303, 1, 2, 5, 7.25, 30))
-    assert distribution.box(tally).first()[1:] == (12, 2, 5, 7.25, 1, 9, 1)
+    assert distribution.box(tally).first() == (12, 2, 5, 7.25, 1, 9, 1)
     assert tuples(distribution.histogram(tally, 3), "bin", "n") == [(0, 11), (1, 0), (2, 1)]
     assert dict(tuples(distribution.density(tally, 30), "x", "density"))[5] == six_places(0.067220)
 
 
 def test_worked_tests(worked, either_scale):
     groups = rank_tests.kruskal_wallis(worked, "y", "team").first()
-    assert groups[1:] == six_places((12, 3, 6.805755, 0.033277, 0.436887))
+    assert tuple(groups) == six_places((12, 3, 6.805755, 0.033277, 0.436887))
     flagged = worked.withColumn("flag", F.col("team") == "c")
     cohorts = rank_tests.cohort_effects(flagged, ["y"], "flag").first()
     assert (cohorts.u, cohorts.p, cohorts.cohens_d) == six_places((2, 0.020039, 1.458951))
@@ -72,7 +72,8 @@ def test_without_spread_every_other_value_is_an_outlier(spark):
 def test_a_constant_length_has_a_histogram_but_no_curve_or_test(spark):
     rows = [(7.0, 0.1 * (i % 3), f"department {i % 2}") for i in range(9)]
     episodes = frame(spark, "sessions double, minutes double, department string", rows)
-    assert tuples(charts.sessions_histogram(episodes).filter("n > 0"), "bin", "bin_low") == [(15, 7)]
+    filled_bins = charts.sessions_histogram(episodes).filter("n > 0")
+    assert tuples(filled_bins, "bin", "bin_low") == [(15, 7)]
     assert charts.sessions_kde_curve(episodes).isEmpty()
     assert tuples(charts.sessions_value_share(episodes)) == [(7, 9, 1, False), (15, 0, 0, True)]
     assert tuples(associations.department_kruskal_wallis(episodes)) == [(9, 2, None, None, None)]
@@ -80,7 +81,8 @@ def test_a_constant_length_has_a_histogram_but_no_curve_or_test(spark):
 
 
 def test_two_points_correlate_perfectly_and_prove_nothing(spark):
-    episodes = frame(spark, "sessions double, minutes double", [(1.0, 9.0), (2.0, 3.0), (5.0, None)])
+    rows = [(1.0, 9.0), (2.0, 3.0), (5.0, None)]
+    episodes = frame(spark, "sessions double, minutes double", rows)
     assert tuples(associations.minutes_sessions_pearson(episodes)) == [(2, -1, 1)]
     assert tuples(associations.minutes_sessions_spearman(episodes)) == [(2, -1, None)]
 
@@ -106,7 +108,8 @@ def test_item_and_pair_effects_match_brute_force(spark, baskets, either_scale):
     baskets.append((1.0, []))
     vocabulary = sorted({item for _, items in baskets for item in items})
     for size, operator in ((1, rank_tests.item_effects), (2, rank_tests.item_pair_effects)):
-        found = {r[:size]: (r.u, r.p, r.cohens_d) for r in operator(table, "y", "items", 6).collect()}
+        effects = operator(table, "y", "items", min_rows=6).collect()
+        found = {row[:size]: (row.u, row.p, row.cohens_d) for row in effects}
         expected = {}
         for chosen in combinations(vocabulary, size):
             with_ = [y for y, items in baskets if set(chosen) <= set(items)]
@@ -145,9 +148,9 @@ def test_indicators_in_sparse_and_wide_form(spark, either_scale):
 def test_trimming_repeats_until_nothing_is_extreme(spark, either_scale):
     teams = {"tail": [9, 10, 11] * 10 + [30, 200, 5000], "spike": [5] * 20 + [6], "flat": [2] * 12}
     rows = [(team, y) for team, values in teams.items() for y in values]
-    tally = Tally.of(frame(spark, "team string, y int", rows), ["y"], by=["team"])
+    tally = Tally.of(frame(spark, "team string, y int", rows), "y", by=["team"])
     kept = trim_extremes(tally, 3).summarize(n=F.sum("n"), passes=F.max("passes"))
-    assert tuples(kept, "team", "n", "passes") == [("flat", 12, 0), ("spike", 20, 1), ("tail", 30, 3)]
+    assert tuples(kept) == [("flat", 12, 0), ("spike", 20, 1), ("tail", 30, 3)]
 
 
 def assert_least_squares(fit: pd.DataFrame):

@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from rehabtally.cli import main
 from rehabtally.jobs.features import publish_encoder
 from rehabtally.jobs.store import RecordStore
 from rehabtally.plans.grains import clean
 from rehabtally.plans.modelling import fit_encoder
 from rehabtally.queries.reports import stream_workbook_ingest, workbook_ingest
 from rehabtally.schema import FEED_SCHEMA, REFERRAL_SCHEMA, WORKBOOK_SCHEMA
-from rehabtally.sources.tables import read_table, stream_table
+from rehabtally.sources.tables import publish_table, read_table, stream_table
 from rehabtally.streaming import feed, uploads
 from rehabtally.streaming.referrals import start_encoding
 from rehabtally.streaming.sinks import read_appended
@@ -61,9 +62,11 @@ def test_profile(spark, deliver, output, odd_dir):
     assert_same_rows(feed.profile(spark, output), by_sql("stream_feed_profile", odd_dir))
 
 
-def test_alerts(spark, deliver, output, odd_dir):
+def test_alerts(spark, deliver, output, odd_dir, tmp_path):
+    report = str(tmp_path / "report")
     baselines = spark.createDataFrame(by_sql("treatment_stats", odd_dir))
-    deliver(lambda messages: feed.start_alerts(messages, baselines, output))
+    publish_table(baselines, report, "treatment_stats")
+    deliver(lambda messages: feed.start_alerts(messages, report, output))
     expected = by_sql("stream_anomaly_alerts", odd_dir)
     assert expected.num_rows > 0
     assert_same_rows(read_appended(spark, output), expected)
@@ -77,18 +80,32 @@ def test_episodes_follow_messages_that_arrive_out_of_order(spark, deliver, outpu
     assert_same_rows(store.episodes(), by_sql("stream_episode_table", odd_dir))
 
 
-def test_referrals_are_encoded_as_in_batch(spark, deliver, output, odd_dir, tmp_path):
+def test_referrals_keep_their_first_preparation(spark, deliver, output, odd_dir, tmp_path):
     saved = str(tmp_path / "preparation")
-    publish_encoder(fit_encoder(spark.createDataFrame(by_sql("model_input", odd_dir))), saved)
-    deliver(lambda rows: start_encoding(rows, saved, output), REFERRAL_SCHEMA, odd_tables.referrals())
+    courses = spark.createDataFrame(by_sql("model_input", odd_dir))
+    publish_encoder(fit_encoder(courses), saved)
+
+    def start_and_refit(referrals):
+        query = start_encoding(referrals, saved, output)
+        publish_encoder(fit_encoder(courses.limit(9)), saved)
+        return query
+
+    deliver(start_and_refit, REFERRAL_SCHEMA, odd_tables.referrals())
     encoded = read_appended(spark, output)
     assert_same_rows(encoded.drop("features"), by_sql("referral_features", odd_dir))
     assert all(row.features[0] == row.age_z for row in encoded.collect())
 
 
 def test_uploads_are_loaded_or_quarantined_once(spark, deliver, output, odd_dir):
-    deliver(lambda rows: uploads.start_loading(rows, output), WORKBOOK_SCHEMA, odd_tables.workbooks())
+    files = odd_tables.workbooks()
+    deliver(lambda arriving: uploads.start_loading(arriving, output), WORKBOOK_SCHEMA, files)
     expected = clean(workbook_ingest(spark, odd_dir))
     assert_same_rows(uploads.cleaned_records(spark, output), expected)
     assert_same_rows(stream_workbook_ingest(spark, odd_dir), expected)
     assert tuples(uploads.quarantine(spark, output), "workbook_id") == [(14,), (15,), (16,)]
+
+
+def test_the_stream_command_takes_each_file_once(spark, output, odd_dir):
+    for _ in range(2):
+        main(["stream-clean", f"{odd_dir}/visit_feed.parquet", output])
+    assert_same_rows(feed.cleaned_messages(spark, output), by_sql("stream_clean_feed", odd_dir))

@@ -5,7 +5,7 @@ import pytest
 from rehabtally.jobs.ingest import ingest_workbooks
 from rehabtally.plans.uploads import audit, infer_schema, with_row_id
 from rehabtally.queries import reports
-from rehabtally.schema import KEY_HEADERS, RECORD_COLUMNS
+from rehabtally.schema import KEY_HEADERS, RECORD_COLUMNS, SHEET_HEADERS
 from rehabtally.sources import workbooks as sheets
 from tests import odd_tables
 from tests.support import frame, tuples
@@ -84,7 +84,7 @@ def test_audit_and_quarantine_agree_on_every_file(spark, either_scale, output):
     assert [row.missing_headers for row in verdicts[-3:]] == [
         "",
         None,
-        "Alerji,Bolum,Cinsiyet,KanGrubu,KronikHastalik,Tanilar,UygulamaSuresi,UygulamaYerleri,Uyruk",
+        ",".join(sorted(SHEET_HEADERS.keys() - {"Yas", *KEYS})),
     ]
     loaded = ingest_workbooks(files, output)
     reasons = dict(tuples(loaded.quarantine, "workbook_id", "reason"))
