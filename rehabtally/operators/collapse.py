@@ -42,29 +42,28 @@ def _means_and_modes(
     The cells of the first column keep their nulls. They therefore cover each row exactly once,
     and carry the sums behind the means.
     """
-    slot, text = F.col("_slot"), F.col("_text")
-    cells = df.select(*keys, *numbers, F.posexplode(F.array(*texts)).alias("_slot", "_text"))
+    slot, text, rows = F.col("_slot"), F.col("_text"), F.col("_rows")
+    is_first = slot == 0
 
-    def once(name: str) -> Column:
-        return F.when(slot == 0, F.col(name))
+    def total(name: str) -> Column:
+        return F.sum(F.when(is_first, F.col(name)))
 
     counted = (
-        cells.filter((slot == 0) | text.isNotNull())
+        df.select(*keys, *numbers, F.posexplode(F.array(*texts)).alias("_slot", "_text"))
+        .filter(is_first | text.isNotNull())
+        .withColumns({name: F.when(is_first, F.col(name).cast("double")) for name in numbers})
         .groupBy(*keys, slot, text)
         .agg(
             F.count("*").alias("_rows"),
-            *(F.sum(once(c).cast("double")).alias(f"_sum_{c}") for c in numbers),
-            *(F.count(once(c)).alias(f"_n_{c}") for c in numbers),
+            *(F.sum(name).alias(f"_sum_{name}") for name in numbers),
+            *(F.count(name).alias(f"_n_{name}") for name in numbers),
         )
     )
-    means = (
-        F.try_divide(F.sum(once(f"_sum_{c}")), F.sum(once(f"_n_{c}"))).alias(c) for c in numbers
+    return counted.groupBy(*keys).agg(
+        total("_rows").alias("_rows"),
+        *(F.try_divide(total(f"_sum_{name}"), total(f"_n_{name}")).alias(name) for name in numbers),
+        *(most_frequent(F.when(slot == i, text), rows).alias(name) for i, name in enumerate(texts)),
     )
-    modes = (
-        most_frequent(F.when(slot == index, text), F.col("_rows")).alias(name)
-        for index, name in enumerate(texts)
-    )
-    return counted.groupBy(*keys).agg(F.sum(once("_rows")).alias("_rows"), *means, *modes)
 
 
 def votes(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -64,8 +64,8 @@ def top_condition_effects(effects: DataFrame, count: int = 5) -> DataFrame:
 
 def list_item_effects(episodes: DataFrame) -> DataFrame:
     """The effect of every condition, allergy, diagnosis and site, spelling variants merged."""
-    lists = episodes.unpivot("sessions", LIST_COLUMNS, "list_name", "text")
-    listed = lists.withColumn("items", folded_items(F.col("text")))
+    lists = episodes.withColumns({name: folded_items(F.col(name)) for name in LIST_COLUMNS})
+    listed = lists.unpivot("sessions", LIST_COLUMNS, "list_name", "items")
     return item_effects(listed, "sessions", "items", MIN_COHORT, by=["list_name"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rehabtally.operators.reshape import literal_table
+from rehabtally.operators.reshape import literal_array, literal_table
 from rehabtally.schema import INTEGER_COLUMNS, KEY_HEADERS, SHEET_HEADERS
 from rehabtally.sources import xlsx
 
@@ -72,7 +72,7 @@ def is_file_row() -> Column:
 
 
 def is_filled(text: Column) -> Column:
-    return text.isNotNull() & ~text.isin(*MISSING_MARKERS)
+    return text.isNotNull() & ~F.array_contains(literal_array(MISSING_MARKERS, "string"), text)
 
 
 def is_numeric(text: Column, is_number: Column) -> Column:
