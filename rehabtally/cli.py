@@ -17,7 +17,7 @@ from rehabtally.schema import FEED_SCHEMA, REFERRAL_SCHEMA, WORKBOOK_SCHEMA
 from rehabtally.session import build_session
 from rehabtally.sources.tables import publish_table, stream_table
 from rehabtally.sources.versions import current_version, has_version
-from rehabtally.sources.workbooks import read_workbook_folder
+from rehabtally.sources.workbooks import read_workbook_files
 from rehabtally.streaming import feed, referrals, uploads
 
 _TRAINERS = {
@@ -31,12 +31,12 @@ _TRAINERS = {
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load spreadsheet files into one record table and quarantine the unusable ones."""
-    ingest_workbooks(read_workbook_folder(spark, args.input), args.output)
+    ingest_workbooks(read_workbook_files(spark, args.input), args.output)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check every spreadsheet file for damage, absent headers, bad cells and earlier copies."""
-    publish_table(audit(read_workbook_folder(spark, args.input)), args.output, "audit")
+    publish_table(audit(read_workbook_files(spark, args.input)), args.output, "audit")
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -44,7 +44,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     if args.parquet:
         report.report_on_records(spark.read.parquet(args.input), args.output)
     else:
-        report.report_on_workbooks(read_workbook_folder(spark, args.input), args.output)
+        report.report_on_workbooks(read_workbook_files(spark, args.input), args.output)
 
 
 def _features(spark: SparkSession, args: Namespace) -> None:
@@ -52,7 +52,7 @@ def _features(spark: SparkSession, args: Namespace) -> None:
     if args.parquet:
         features.features_from_records(spark.read.parquet(args.input), args.output)
     else:
-        features.features_from_workbooks(read_workbook_folder(spark, args.input), args.output)
+        features.features_from_workbooks(read_workbook_files(spark, args.input), args.output)
 
 
 def _encode(spark: SparkSession, args: Namespace) -> None:
@@ -140,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--interval", help='keep running, with a batch every "5 minutes", say')
         return job
 
-    files = "folder of <workbook_id>.xlsx files"
+    files = "XLSX file, or folder of <workbook_id>.xlsx files"
     records, messages, new_courses, upload_table = (
         f"Parquet table of {rows}" for rows in ("records", "feed messages", "referrals", "uploads")
     )

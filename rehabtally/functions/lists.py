@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rehabtally.functions.text import WHITE_SPACE, fold
+from rehabtally.functions.text import fold
 
 
 def pieces(text: Column, if_null: str | None = None) -> Column:
@@ -16,7 +16,7 @@ def pieces(text: Column, if_null: str | None = None) -> Column:
 
 def count_items(text: Column) -> Column:
     """How many pieces hold more than white space, repeats included; 0 for a null list."""
-    filled_piece = F.lit(f"[^,{WHITE_SPACE}][^,]*+")
+    filled_piece = F.lit(r"[^,\p{IsWhite_Space}][^,]*")
     return F.coalesce(F.regexp_count(text, filled_piece), F.lit(0)).cast("bigint")
 
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rehabtally.operators.reshape import present
 from rehabtally.session import checkpoint, in_parallel
 from rehabtally.sources import workbooks as sheets
 from rehabtally.sources.tables import write_table
@@ -30,11 +31,13 @@ def write_loaded(workbooks: DataFrame, folder: str) -> Loaded:
             F.sum("n_bad_cells").alias("n_bad_cells"),
         )
     )
+    names = workbooks.select(present(workbooks, ["workbook_id", "file_name"]))
+    quarantine = names.join(sheets.rejected_files(parsed), "workbook_id")
     tables = in_parallel(
         workbooks.sparkSession,
         lambda: write_table(sheets.loaded_records(parsed), folder, "records"),
         lambda: write_table(accepted, folder, "accepted_files"),
-        lambda: write_table(sheets.rejected_files(parsed), folder, "quarantine"),
+        lambda: write_table(quarantine, folder, "quarantine"),
     )
     return Loaded(*tables)
 

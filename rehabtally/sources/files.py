@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,22 +28,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Write a new file. An existing one is an error, not overwritten."""
+    """Write a new file, which appears whole or not at all. An existing one is an error."""
     system, target = _resolve(spark, path)
-    stream = system.create(target, False)
-    try:
+    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}")
+    if system.exists(target):
+        raise FileExistsError(path)
+    with closing(system.create(draft, False)) as stream:
         stream.write(json.dumps(content, indent=2).encode())
-    finally:
-        stream.close()
+    if not system.rename(draft, target):
+        raise OSError(f"Could not write {path}")
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
     system, target = _resolve(spark, path)
-    stream = system.open(target)
-    try:
+    with closing(system.open(target)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 @contextmanager

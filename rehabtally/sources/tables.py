@@ -5,6 +5,8 @@ from pyspark.sql import types as T
 
 from rehabtally.sources.versions import current_version, new_version
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder, be it one file or a folder of files."""
@@ -16,8 +18,11 @@ def stream_table(
 ) -> DataFrame:
     """The Parquet files at ``path`` as a stream, those that are there and those that arrive.
 
-    ``options`` go to Spark's file source, such as ``maxFilesPerTrigger``.
+    A backlog is worked off in batches of a size that suits the cluster, so that a stop loses
+    little. ``options`` for Spark's file source, such as ``maxFilesPerTrigger``, replace that limit.
     """
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = options or {"maxBytesPerTrigger": batch_bytes}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 

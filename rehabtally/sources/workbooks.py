@@ -40,22 +40,27 @@ MISSING_MARKERS = (
 )
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbook_id and content of each file ``<workbook_id>.xlsx`` in a folder."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    contents = found.select(_workbook_id().alias("workbook_id"), "content")
+def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """The workbook_id, file_name and content of one XLSX file, or of each one in a folder.
+
+    A file ``<number>.xlsx`` has that number as its id. Any other name is hashed to a negative id.
+    """
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    contents = found.select(_file_name("_metadata.file_path"), "content")
     if listed := found.inputFiles():
         # Spark lists empty files but does not scan them, and they too have to be rejected.
-        listed_ids = literal_table(spark, path=listed).select(_workbook_id().alias("workbook_id"))
-        empty = listed_ids.join(contents.select("workbook_id"), "workbook_id", "left_anti")
+        names = literal_table(spark, uri=listed).select(_file_name("uri"))
+        empty = names.join(contents.select("file_name"), "file_name", "left_anti")
         contents = contents.unionByName(empty.withColumn("content", F.lit(b"")))
-    return contents
+    number = F.regexp_extract("file_name", r"^(-?[0-9]+)\.xlsx$", 1).try_cast("bigint")
+    workbook_id = F.coalesce(number, F.xxhash64("file_name").bitwiseOR(-(2**63)))
+    return contents.select(workbook_id.alias("workbook_id"), "*")
 
 
-def _workbook_id() -> Column:
-    number = F.regexp_extract("path", r"/(0|-?[1-9][0-9]*)\.xlsx$", 1).try_cast("bigint")
-    complaint = F.concat(F.lit("Expected a file named <workbook_id>.xlsx, but found "), "path")
-    return F.coalesce(number, F.raise_error(complaint))
+def _file_name(uri: str) -> Column:
+    # In a file URI a plus sign stands for itself and not for a space.
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def test_ingest_and_audit_commands(spark, inbox, output):
     assert read_published(spark, output, "audit").filter("status = 'ok'").count() == 4
 
 
-def test_merge_command(spark, odd_dir, output):
-    visits = f"{odd_dir}/visits.parquet"
-    main(["merge", f"{odd_dir}/visit_feed.parquet", output, "--start-from", visits])
+def test_store_and_merge_commands(spark, odd_dir, output):
+    main(["store", f"{odd_dir}/visits.parquet", output])
+    main(["merge", f"{odd_dir}/visit_feed.parquet", output])
     assert_same_rows(RecordStore(spark, output).episodes(), by_sql("stream_episode_table", odd_dir))

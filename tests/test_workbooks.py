@@ -106,15 +106,25 @@ def test_one_schema_is_inferred_across_differing_files(spark):
 
 
 def test_a_folder_is_read_with_its_empty_files(spark, tmp_path):
-    for name, content in {"3.xlsx": b"abc", "12.xlsx": b"", "notes.txt": b"x"}.items():
+    for name, content in {"003.xlsx": b"abc", "12.xlsx": b"", "notes.txt": b"x"}.items():
         (tmp_path / name).write_bytes(content)
-    assert tuples(sheets.read_workbook_folder(spark, str(tmp_path))) == [(3, b"abc"), (12, b"")]
+    assert tuples(sheets.read_workbook_files(spark, str(tmp_path))) == [
+        (3, "003.xlsx", b"abc"),
+        (12, "12.xlsx", b""),
+    ]
+
+
+def test_freely_named_files_are_loaded_or_quarantined_by_name(spark, tmp_path, output):
+    (tmp_path / "march.xlsx").write_bytes(workbook([KEYS, [1]]))
+    (tmp_path / "a+b 100%.xlsx").write_bytes(b"abc")
+    assert sheets.read_workbook_files(spark, str(tmp_path / "march.xlsx")).count() == 1
+    loaded = ingest_workbooks(sheets.read_workbook_files(spark, str(tmp_path)), output)
+    assert loaded.records.filter("workbook_id < 0").count() == 1
+    assert tuples(loaded.quarantine, "file_name") == [("a+b 100%.xlsx",)]
 
 
-def test_a_file_that_is_not_named_by_its_id_is_reported(spark, tmp_path):
-    (tmp_path / "march.xlsx").write_bytes(b"abc")
-    with pytest.raises(Exception, match="march.xlsx"):
-        sheets.read_workbook_folder(spark, str(tmp_path)).collect()
+def test_a_folder_without_files_loads_nothing(spark, tmp_path):
+    assert sheets.read_workbook_files(spark, str(tmp_path)).isEmpty()
 
 
 def test_row_ids_rise_with_file_and_row(spark, either_scale):
