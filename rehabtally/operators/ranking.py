@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rehabtally.operators.lookup import Lookup, attach
 from rehabtally.operators.reshape import drop_nulls
-from rehabtally.operators.tally import WHOLE_TABLE, Tally
+from rehabtally.operators.tally import Tally
 
 
 def midrank_lookup(
@@ -37,9 +37,11 @@ def with_midranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return attach(df, *lookups).select(*df.columns, *(f"{c}_rank" for c in columns))
 
 
-def with_competition_rank(tally: Tally, score: Column, name: str) -> DataFrame:
-    """The tally's rows, each with 1 plus the number of rows of its group with a smaller score."""
-    scores = tally.margin(score, weight=F.lit(1)).with_sums_below(below=F.col("n"))
+def with_competition_rank(
+    df: DataFrame, score: Column, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add 1 plus the number of rows of the group with a smaller score. Ties share a rank."""
+    scored = Tally.from_counts(df.withColumn("_score", score), by)
+    scores = scored.margin(F.col("_score"), weight=F.lit(1)).with_sums_below(below=F.col("n"))
     ranks = scores.lookup("_score", **{name: F.col("below") + 1})
-    rows = tally.rows.drop(WHOLE_TABLE)
-    return attach(rows.withColumn("_score", score), ranks).select(*rows.columns, name)
+    return attach(scored.rows, ranks).select(*df.columns, name)

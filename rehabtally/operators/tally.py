@@ -19,7 +19,7 @@ from rehabtally.operators.reshape import as_value, count_rows, drop_nulls, liter
 from rehabtally.session import checkpoint, task_rows
 
 # The constant column that a tally without keys is grouped and joined by.
-WHOLE_TABLE = "_whole"
+_WHOLE_TABLE = "_whole"
 
 _RANGES_PER_TASK = 16
 _MAX_RANGE_BITS = 15
@@ -56,7 +56,7 @@ class Tally:
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str] = ()) -> Self:
         """Compute and measure a table whose values are counted already."""
-        stored = checkpoint(counts if keys else counts.withColumn(WHOLE_TABLE, F.lit(0)))
+        stored = checkpoint(counts if keys else counts.withColumn(_WHOLE_TABLE, F.lit(0)))
         return cls(stored, keys, measure(stored))
 
     @property
@@ -111,7 +111,7 @@ class Tally:
 
     @property
     def _group(self) -> Sequence[str]:
-        return self.keys or [WHOLE_TABLE]
+        return self.keys or [_WHOLE_TABLE]
 
     def _reduced_to(self, rows: DataFrame) -> Self:
         """A tally of fewer rows. If this one is large, they are measured, as they may not be."""

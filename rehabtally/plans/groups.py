@@ -9,7 +9,6 @@ from rehabtally.functions.text import strip
 from rehabtally.operators.additive import additive_effects
 from rehabtally.operators.ranking import with_competition_rank
 from rehabtally.operators.reshape import complete, drop_nulls
-from rehabtally.operators.tally import Tally
 from rehabtally.schema import OTHER, UNKNOWN
 
 # The edges and labels of the age groups. Each group includes its upper edge only.
@@ -97,7 +96,7 @@ def site_summary(episodes: DataFrame) -> DataFrame:
     """The mean length per body site, ranked from the shortest. A repeated site counts each time."""
     listed = episodes.select("sessions", F.explode(pieces(F.col("sites"), UNKNOWN)).alias("piece"))
     means = mean_sessions_by(listed.withColumn("site", strip(F.col("piece"))), "site")
-    sites = Tally.from_counts(means.withColumnRenamed("n_episodes", "n"))
+    sites = means.withColumnRenamed("n_episodes", "n")
     return with_competition_rank(sites, F.col("mean_sessions"), "mean_rank")
 
 

@@ -1,6 +1,6 @@
 """What the records hold, and what cleaning and collapsing merge or overrule."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ PATIENT_ATTRIBUTES = ("sex", "blood_type", "nationality")
 def describe_numeric(grains: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, spread and exact quartiles of the numeric columns of each named table."""
     columns = {g: present(df, ("patient_id", "sessions", *MEASURES)) for g, df in grains.items()}
-    summaries = describe(_tally_by_grain(grains, columns))
+    cells = stack({g: melt(df, columns[g]) for g, df in grains.items()}, "grain")
+    summaries = describe(Tally.of(cells, "value", by=["grain", "column_name"]))
     grain, column_name = zip(*((g, name) for g, names in columns.items() for name in names))
     expected = literal_table(summaries.sparkSession, grain=grain, column_name=column_name)
     return expected.join(summaries, expected.columns, "left").fillna(0, "n")
@@ -34,11 +35,12 @@ def schema_profile(grains: Mapping[str, DataFrame]) -> DataFrame:
 
 def category_value_counts(episodes: DataFrame, courses: DataFrame) -> DataFrame:
     """How often each treatment, blood type and diagnosis occurs, ranked from the most frequent."""
-    tally = _tally_by_grain(
-        {"episodes": episodes, "courses": courses},
-        {"episodes": ["treatment", "blood_type"], "courses": ["treatment", "diagnoses"]},
-    )
-    return with_competition_rank(tally, -F.col("n"), "frequency_rank")
+    cells = {
+        "episodes": melt(episodes, ["treatment", "blood_type"]),
+        "courses": melt(courses, ["treatment", "diagnoses"]),
+    }
+    counts = count_rows(drop_nulls(stack(cells, "grain"), ["value"]))
+    return with_competition_rank(counts, -F.col("n"), "frequency_rank", by=["grain", "column_name"])
 
 
 def diagnosis_review_rows(cleaned: DataFrame, min_distinct: int = 1) -> DataFrame:
@@ -97,8 +99,3 @@ def missingness_by_department(records: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_null", "n_blank")))
         .withColumn("missing_share", (F.col("n_null") + F.col("n_blank")) / F.col("n_rows"))
     )
-
-
-def _tally_by_grain(grains: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> Tally:
-    cells = stack({grain: melt(df, columns[grain]) for grain, df in grains.items()}, "grain")
-    return Tally.of(cells, "value", by=["grain", "column_name"])
