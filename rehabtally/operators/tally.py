@@ -2,8 +2,8 @@
 
 One pass with map-side combining reduces the data to a row per group and distinct value, so a
 value that fills a third of the rows costs no more than any other. The table is then measured.
-If it is small, plain windows finish the work. If not, groups are cut into ranges of values, and
-no task ever sees a whole group.
+If its groups are small, plain windows finish the work. If not, they are cut into ranges of values,
+and no task ever sees a whole group.
 """
 
 import math
@@ -30,12 +30,13 @@ _SAMPLES_PER_RANGE = 10
 class Tally:
     """How often (``n``) each ``value`` occurs in each group of ``keys``, or in the whole table.
 
-    ``rows`` is cheap to read again and ``size`` is an upper bound on it.
+    ``rows`` is cheap to read again. ``size`` and ``largest_group`` are upper bounds on it.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     size: Size
+    largest_group: int
 
     @classmethod
     def of(
@@ -57,11 +58,15 @@ class Tally:
     def from_counts(cls, counts: DataFrame, keys: Sequence[str] = ()) -> Self:
         """Compute and measure a table whose values are counted already."""
         stored = checkpoint(counts if keys else counts.withColumn(_WHOLE_TABLE, F.lit(0)))
-        return cls(stored, keys, measure(stored))
+        size = measure(stored)
+        largest_group = size.rows
+        if keys and size.rows > task_rows(stored.sparkSession):
+            [(largest_group,)] = stored.groupBy(*keys).count().agg(F.max("count")).collect()
+        return cls(stored, keys, size, largest_group)
 
     @property
-    def fits_task(self) -> bool:
-        return self.size.rows <= task_rows(self.rows.sparkSession)
+    def groups_fit_tasks(self) -> bool:
+        return self.largest_group <= task_rows(self.rows.sparkSession)
 
     def filter(self, condition: Column) -> Self:
         return self._reduced_to(self.rows.filter(condition))
@@ -89,7 +94,7 @@ class Tally:
 
     def with_totals(self, **aggregates: Column) -> Self:
         """Repeat aggregates of each group, one aggregate function each, on the group's rows."""
-        if self.fits_task:
+        if self.groups_fit_tasks:
             group = Window.partitionBy(*self._group)
             return self.with_columns(**{name: a.over(group) for name, a in aggregates.items()})
         totals = self.rows.groupBy(*self._group).agg(*_named(aggregates))
@@ -97,7 +102,7 @@ class Tally:
 
     def with_sums_below(self, **weights: Column) -> Self:
         """Give each row the sum of each weight over the smaller values of its group."""
-        if self.fits_task:
+        if self.groups_fit_tasks:
             return self.with_columns(
                 **{name: _sum_before(w, self._group, "value") for name, w in weights.items()}
             )
@@ -115,7 +120,9 @@ class Tally:
 
     def _reduced_to(self, rows: DataFrame) -> Self:
         """A tally of fewer rows. If this one is large, they are measured, as they may not be."""
-        return replace(self, rows=rows) if self.fits_task else self.from_counts(rows, self.keys)
+        if self.size.rows <= task_rows(rows.sparkSession):
+            return replace(self, rows=rows)
+        return self.from_counts(rows, self.keys)
 
     def _with_range(self) -> DataFrame:
         """Add ``_range``, which never falls as the value rises and cuts the rows into like parts.

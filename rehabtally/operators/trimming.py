@@ -21,7 +21,7 @@ def trim_extremes(tally: Tally, deviations: float) -> Tally:
     of what remains, and only passes that remove something are counted. A group whose distinct
     values fit one task is finished there. Larger groups are trimmed by distributed passes.
     """
-    if tally.fits_task:
+    if tally.groups_fit_tasks:
         return replace(tally, rows=_trim_within_tasks(tally, deviations))
     sized = tally.with_totals(_values=F.count("*"))
     fits = F.col("_values") <= task_rows(tally.rows.sparkSession)

@@ -13,9 +13,12 @@ TASK_ROWS_SETTING = "spark.rehabtally.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
 _CONCURRENT_STEPS = 8
+# Jobs consist of many short steps, so generated code is cached and shared between them.
 _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,12 +26,27 @@ _SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
+# Records compress so well that a megabyte is much work. These keep one machine's cores busy.
+_LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library also works with a session made elsewhere."""
     builder = SparkSession.builder.appName("rehabtally")
-    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if _is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        for key, value in {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores}.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -55,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rehabtally-")
     if context.getCheckpointDir() is None:

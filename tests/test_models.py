@@ -106,6 +106,13 @@ def test_odd_courses_all_get_a_finite_score(spark, odd_dir, query):
     assert np.isfinite(scores).sum() == by_sql("train_test_split", odd_dir).num_rows
 
 
+def test_without_training_rows_a_model_warns_and_predicts_zero(spark):
+    table = frame(spark, "x double, kind string, label double", [(3.0, "a", 15.0)])
+    with pytest.warns(UserWarning, match="No training rows"):
+        model = EncodedModel.fit(table.limit(0), ["x"], ["kind"], learning.ridge_regression)
+    assert model.predict(table).first().prediction == 0
+
+
 def test_importance_is_the_error_averaged_over_all_swaps(spark):
     rng = np.random.default_rng(0)
     inputs = [(rng.normal(), str(rng.choice(["a", "b", "c"]))) for _ in range(40)]

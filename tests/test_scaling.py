@@ -1,5 +1,7 @@
 """The properties that decide whether a plan survives skew and size."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,13 @@ from rehabtally.operators.lookup import Lookup, attach
 from rehabtally.operators.tally import Tally
 from rehabtally.plans.grains import clean, to_episodes
 from rehabtally.plans.groups import department_mean_sessions
-from rehabtally.session import TASK_ROWS_SETTING, broadcast_bytes, checkpoint, in_parallel
+from rehabtally.session import (
+    TASK_ROWS_SETTING,
+    broadcast_bytes,
+    checkpoint,
+    in_parallel,
+    shared_folder,
+)
 from rehabtally.sources.tables import read_table
 from tests.support import SCALED_OUT, frame, settings, tuples
 
@@ -83,6 +91,12 @@ def test_checkpoints_are_files_in_the_shared_folder(spark):
     assert stored.getCheckpointFile().get().startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_is_never_given_a_local_temporary_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_parallel_steps_keep_their_order_and_raise_failures(spark):
     assert in_parallel(spark, spark.range(3).count, lambda: "done") == [3, "done"]
     with pytest.raises(ZeroDivisionError):
