@@ -13,11 +13,10 @@ TASK_ROWS_SETTING = "spark.rehabtally.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
 _CONCURRENT_STEPS = 8
-# Jobs consist of many short steps, so generated code is cached and shared between them.
+# Jobs consist of many short steps with checkpoints, and streams keep more state than fits a heap.
 _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
