@@ -91,6 +91,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_state(df: DataFrame) -> DataFrame:
+    """Checkpoint the state of a loop, without Spark's estimate of its size.
+
+    A plain checkpoint keeps the estimate, whose number of digits doubles with each self-join.
+    """
+    spark, stored = df.sparkSession, checkpoint(df)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that the small stages of one fill the gaps of another.
 
