@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehabtally.operators.lookup import Lookup, attach
-from rehabtally.session import checkpoint
+from rehabtally.session import checkpoint, checkpoint_state
 
 EDGES = "node long, root long"
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
         stars = checkpoint(dealt.mapInArrow(_contract, EDGES))
         lowest = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
         parents = Lookup.of(lowest, ["root"])
-        lifted = checkpoint(attach(stars, parents))
+        lifted = checkpoint_state(attach(stars, parents))
         [(size, moved)] = lifted.agg(F.count("*"), F.count("above")).collect()
         if not moved and size == parents.size.rows:
             return stars

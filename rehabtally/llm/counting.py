@@ -100,6 +100,7 @@ def from_block(block: bytes) -> Counts:
         for place, plane in enumerate(planes):
             cells[:, place] = plane
         columns.append(cells.view(f"<u{width}").ravel())
+    columns[0] = narrowed(np.cumsum(columns[0], dtype=np.uint64))
     return Counts(columns[:keys], columns[keys:])
 
 

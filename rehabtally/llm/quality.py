@@ -1,22 +1,24 @@
 """Rejecting documents whose perplexity lies outside the band that is usual for their language.
 
-Plain counts first rule out texts that are too short or repeat themselves. A modified Kneser-Ney
-model is then counted over all the remaining texts that are not strewn with symbols, and scores
-every document. Noise lies above its language's band and formulaic filler below it.
+Plain counts first rule out texts that are too short or repeat themselves. Modified Kneser-Ney
+models of characters are then counted over all remaining texts that are not strewn with symbols.
+Noise lies above its language's band of perplexities, and mass-produced filler below it.
 
-The model reads characters. One over words would learn each text by heart, so that gibberish would
-look familiar and much-copied prose formulaic.
+A model finds any text familiar that it has counted. So the texts are dealt into two halves by their
+hash, copies together, and each half is scored by the model of the other.
 """
 
 import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rehabtally.llm.bloom import without_keys
 from rehabtally.llm.columns import group_key
@@ -24,12 +26,12 @@ from rehabtally.llm.kneser_ney import KneserNeyModel
 from rehabtally.llm.tasks import map_texts
 from rehabtally.llm.tokens import Tokens, distinct, exact_words, row_hashes
 from rehabtally.operators.lookup import Lookup, attach
-from rehabtally.session import checkpoint
+from rehabtally.session import checkpoint, in_parallel
 
 MIN_WORDS = 10
 REPEAT_WINDOW_WORDS = 5
 MAX_REPEAT_PERCENT = 20
-MAX_TRAINING_SYMBOLS_PER_WORD = 0.1
+MAX_PROSE_SYMBOLS_PER_WORD = 0.1
 
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes of a UTF-8 character after its first.
@@ -37,7 +39,7 @@ _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _QUARTILE_DISTANCE_IN_DEVIATIONS = 1.349
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, log_perplexity double"
+    "base_failed boolean, is_prose boolean, half long, log_perplexity double"
 )
 
 
@@ -67,6 +69,10 @@ class TextCounts(NamedTuple):
         repeats_itself = 100 * self.n_repeat_words > MAX_REPEAT_PERCENT * self.n_words
         return (self.n_words < MIN_WORDS) | repeats_itself
 
+    @property
+    def is_prose(self) -> np.ndarray:
+        return ~self.failed & (self.n_symbols <= MAX_PROSE_SYMBOLS_PER_WORD * self.n_words)
+
 
 @dataclass(frozen=True)
 class PerplexityBands:
@@ -88,8 +94,8 @@ class PerplexityBands:
         """One row per row of ``docs``: its id, its counts, base_failed, kept, and the perplexity
         with the limits of its band.
 
-        A null text has no words, and fails. Null is a language of its own. A language whose texts
-        all fail has no band. Repeated rows each count, and get the same verdict.
+        A null text has no words, and fails. Null is a language of its own. A language without any
+        prose has no band, and the counts alone decide. Repeated rows get the same verdict.
         """
         return self._assess(docs, F.col(id_col), text_col, lang_col).withColumnRenamed("id", id_col)
 
@@ -102,41 +108,53 @@ class PerplexityBands:
         return without_keys(docs, key, verdicts.filter(~F.col("kept")).select("id"))
 
     def _assess(self, docs: DataFrame, label: Column, text_col: str, lang_col: str) -> DataFrame:
-        model = KneserNeyModel.fit(docs, self.order, "characters", text_col=text_col, choose=_prose)
-        scorer = model.scorer(docs.sparkSession)
+        spark = docs.sparkSession
+        fit = partial(KneserNeyModel.fit, docs, self.order, "characters", text_col=text_col)
+        fits = (partial(fit, choose=partial(_prose_outside, half)) for half in (0, 1))
+        scorers = [model.scorer(spark) for model in in_parallel(spark, *fits)]
 
         def measure(texts: Sequence[bytes]) -> list[np.ndarray]:
-            counts, (n_tokens, _, _, score) = TextCounts.of(texts), scorer(texts)
-            return [*counts, counts.failed, -score / n_tokens]
+            counts, halves = TextCounts.of(texts), np.array([_half(text) for text in texts])
+            log_perplexity = np.empty(len(texts))
+            for half in np.unique(halves):
+                own = list(itertools.compress(texts, halves == half))
+                n_tokens, _, _, score = scorers[half](own)
+                log_perplexity[halves == half] = -score / n_tokens
+            return [*counts, counts.failed, counts.is_prose, halves, log_perplexity]
 
         keep = [label.alias("id"), group_key(lang_col).alias("language")]
         measured = checkpoint(map_texts(docs, measure, _MEASURES, keep, text_col))
         value, centre = F.col("log_perplexity"), F.col("centre")
         reach = F.col("reach") * F.sqrt(1 + self.steady_words / F.greatest("n_words", F.lit(1)))
+        is_usual = F.coalesce(F.abs(value - centre) <= reach, F.lit(True))
         return attach(measured, self._bands(measured)).select(
             "id",
             *TextCounts._fields,
             "base_failed",
-            (~F.col("base_failed") & (F.abs(value - centre) <= reach)).alias("kept"),
+            (~F.col("base_failed") & is_usual).alias("kept"),
             F.pow(10.0, value).alias("perplexity"),
             F.pow(10.0, centre - reach).alias("min_perplexity"),
             F.pow(10.0, centre + reach).alias("max_perplexity"),
         )
 
     def _bands(self, measured: DataFrame) -> Lookup:
-        """Quartiles over all documents. Rounding bounds the values that a language's state holds."""
+        """Quartiles over all prose, copies counting once. Rounding bounds each group's state."""
         quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
         deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE_IN_DEVIATIONS
         reach = F.greatest(self.deviations * deviation, F.lit(math.log10(self.min_ratio)))
-        languages = measured.filter(~F.col("base_failed")).groupBy("language")
-        bands = languages.agg(quartiles[1].alias("centre"), reach.alias("reach"))
-        return Lookup.of(bands, ["language"])
+        group = ["language", "half"]
+        texts = measured.filter("is_prose").select(*group, "log_perplexity").distinct()
+        bands = texts.groupBy(*group).agg(quartiles[1].alias("centre"), reach.alias("reach"))
+        return Lookup.of(bands, group)
+
+
+def _half(text: bytes) -> int:
+    return xxh64_intdigest(text) % 2
 
 
-def _prose(texts: list[bytes]) -> list[bytes]:
-    counts = TextCounts.of(texts)
-    is_plain = counts.n_symbols <= MAX_TRAINING_SYMBOLS_PER_WORD * counts.n_words
-    return list(itertools.compress(texts, is_plain & ~counts.failed))
+def _prose_outside(half: int, texts: list[bytes]) -> list[bytes]:
+    others = [text for text in texts if _half(text) != half]
+    return list(itertools.compress(others, TextCounts.of(others).is_prose)) if others else []
 
 
 def _repeated_words(words: Tokens) -> np.ndarray:

@@ -96,7 +96,7 @@ def _sampled_quantiles(
     sample = drawn.groupBy("point", "range").agg(F.sum(F.greatest("size", F.lit(step)))).collect()
     quantiles, filled = [], dict.fromkeys(chosen, 0.0)
     for point, within, weight in sorted(sample, key=lambda row: _nulls_first(row.point)):
-        if filled[within] and filled[within] + weight / 2 > target:
+        if filled[within] + weight / 2 > target:
             quantiles.append(tuple(point))
             filled[within] = 0.0
         filled[within] += weight
