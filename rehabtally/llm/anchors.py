@@ -23,7 +23,7 @@ Span = tuple[int, int, int, int]
 
 
 class Suffix(NamedTuple):
-    """The ``text`` at ``start`` in a document, all of whose windows have their anchor at ``anchor``."""
+    """The ``text`` at ``start`` in a document, whose windows all have the same ``anchor``."""
 
     text: bytes
     anchor: int
@@ -100,7 +100,7 @@ class Windows:
             yield suffix.cut(start, start + self.length)
 
     def _anchors(self, piece: bytes) -> np.ndarray:
-        """Where each window's anchor is, the leftmost if seeds tie: a sliding minimum by doubling."""
+        """Each window's anchor, the leftmost if seeds tie: a sliding minimum by doubling."""
         seeds = len(piece) - self.seed + 1
         words = np.ndarray(len(piece) - 7, "<u8", piece, strides=1).copy()
         hashes = row_hashes([words[start : start + seeds] for start in range(0, self.seed, 8)])

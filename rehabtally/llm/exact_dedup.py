@@ -67,7 +67,8 @@ def precedence(id_col: str, text_col: str) -> Column:
 
 def first_of_each_key(rows: DataFrame) -> DataFrame:
     """Reduce (row, key, rank) to the lowest rank per key, in each task before the shuffle."""
-    return rows.groupBy("key").agg(F.min_by("row", "rank").alias("row"), F.min("rank").alias("rank"))
+    first = F.min_by("row", "rank").alias("row")
+    return rows.groupBy("key").agg(first, F.min("rank").alias("rank"))
 
 
 def _split_suspects(rows: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:

@@ -37,7 +37,8 @@ _MEAN_RUN_WORDS = 16
 _LEARNING_RATE = 0.15
 _TRANSITION_LEARNING_RATE = 0.6
 _PREDICTIONS = (
-    "lang_pred string, score double, spans array<struct<lang string, first_word long, n_words long>>"
+    "lang_pred string, score double, "
+    "spans array<struct<lang string, first_word long, n_words long>>"
 )
 
 
@@ -80,7 +81,7 @@ class Spellings:
 
 
 class Lexicon(NamedTuple):
-    """Sorted hashes of recurring words, and a feature each: its main language and how sure it is."""
+    """Sorted hashes of recurring words, and a feature each: its main language, and how surely."""
 
     words: np.ndarray
     features: np.ndarray

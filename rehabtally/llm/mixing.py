@@ -98,7 +98,8 @@ def _capped_targets(
 ) -> DataFrame:
     """Raise the tokens per unit of weight until the sources not yet at their cap fill the rest."""
     sizes = histogram.groupBy("source").agg(_tokens(F.lit(1)).alias("source_size"))
-    given = weights.groupBy(group_key("source").alias("source")).agg(F.sum("weight").alias("weight"))
+    by_source = weights.groupBy(group_key("source").alias("source"))
+    given = by_source.agg(F.sum("weight").alias("weight"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     sources = checkpoint(sizes.join(given, "source", "left").withColumn("weight", weight))
     cap = F.col("source_size") * float(max_copies)
@@ -159,7 +160,9 @@ def _rounding_cutoffs(rated: DataFrame) -> DataFrame:
     wanted = F.greatest(F.col("target") - F.sum("certain").over(source), F.lit(0.0))
     lacking = wanted - (F.sum("size").over(source.orderBy("bin")) - F.col("size"))
     reached = bins.withColumn("lacking", lacking).filter(F.col("lacking") >= 0)
-    last = reached.groupBy("source").agg(F.max("bin").alias("bin"), F.min("lacking").alias("lacking"))
+    last = reached.groupBy("source").agg(
+        F.max("bin").alias("bin"), F.min("lacking").alias("lacking")
+    )
     inside = attach(rows, Lookup.of(last, ["source", "bin"]), how="inner")
     steps = inside.groupBy("source", "bin", "lacking", priority).agg(F.sum("size").alias("size"))
     middle = F.sum("size").over(source.orderBy(priority)) - F.col("size") / 2

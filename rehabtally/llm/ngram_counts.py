@@ -30,7 +30,9 @@ _GRAMS_PER_WITNESS = 4096
 
 # A row carries a block of counts, or else the figures that its shard has gathered so far.
 _ROWS = "shard int, block binary, figures array<long>"
-_ARROW_ROWS = pa.schema({"shard": pa.int32(), "block": pa.binary(), "figures": pa.list_(pa.int64())})
+_ARROW_ROWS = pa.schema(
+    {"shard": pa.int32(), "block": pa.binary(), "figures": pa.list_(pa.int64())}
+)
 
 Tokenizer = Callable[[list[bytes]], Tokens | None]
 Blocks = Iterable[tuple[int, bytes]]

@@ -80,7 +80,8 @@ def batch_sequences(
     in_lane = counts.groupBy(bucket.alias("bucket"), "lane").agg(F.sum("count").alias("count"))
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")
     starts = in_lane.select("bucket", "lane", before.alias("start"))
-    started = rows.withColumn("bucket", bucket).join(F.broadcast(starts), ["bucket", "lane"], "left")
+    bucketed = rows.withColumn("bucket", bucket)
+    started = bucketed.join(F.broadcast(starts), ["bucket", "lane"], "left")
     place = F.row_number().over(Window.partitionBy("bucket", "lane").orderBy("draw", "length"))
     numbered = started.withColumn("number", F.col("start") + place - 1)
 

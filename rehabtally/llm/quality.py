@@ -89,7 +89,11 @@ class PerplexityBands:
     steady_words: int = 50
 
     def assess(
-        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        lang_col: str = "lang",
     ) -> DataFrame:
         """One row per row of ``docs``: its id, its counts, base_failed, kept, and the perplexity
         with the limits of its band.
@@ -100,7 +104,11 @@ class PerplexityBands:
         return self._assess(docs, F.col(id_col), text_col, lang_col).withColumnRenamed("id", id_col)
 
     def keep(
-        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        lang_col: str = "lang",
     ) -> DataFrame:
         """The rows that :meth:`assess` keeps, with all their columns. They are not shuffled."""
         key = F.array(F.xxhash64(id_col), F.xxhash64(group_key(lang_col), text_col))

@@ -31,7 +31,14 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = KneserNeyModel.fit(docs.filter(~F.col("held_out")))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return model.score(docs, keep=["doc_id", "held_out"]).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        train_tokens,
+        "base_score",
+        "score",
+        "perplexity",
     )
 
 

@@ -9,7 +9,6 @@ A null or blank text has fingerprint zero and is linked like any other.
 """
 
 import itertools
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -90,7 +89,8 @@ class SimHash:
         content = F.collect_list("fingerprint").alias("content")
         tiles = attach(placed, cells).groupBy(tile).agg(content)
         needed = F.explode(F.array_distinct(F.array("left", "right")))
-        loaded = _tile_pairs(cells.table, self.radius).withColumn("tile", needed).join(tiles, "tile")
+        requests = _tile_pairs(cells.table, self.radius).withColumn("tile", needed)
+        loaded = requests.join(tiles, "tile")
         dealt = loaded.repartition(shuffle_partitions(loaded.sparkSession), "left", "right")
         pairs = dealt.groupBy("left", "right").agg(F.collect_list("content").alias("tiles"))
         radius = self.radius

@@ -65,15 +65,18 @@ def remove_repeats(
     keyed = keyed.withColumns({"id_hash": F.xxhash64("id"), "text_hash": F.xxhash64("text")})
     spans = _repeated_spans(keyed.select(*_DOCUMENT, "text"), windows, bucket_text_bytes)
     listed = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    marked = keyed.join(listed.hint("shuffle_hash"), _DOCUMENT, "left").select("id", "spans", "text")
+    joined = keyed.join(listed.hint("shuffle_hash"), _DOCUMENT, "left")
+    marked = joined.select("id", "spans", "text")
     id_type = keyed.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, n_bytes long, spans array<struct<start long, end long>>, remaining binary"
+    spans_type = "array<struct<start long, end long>>"
+    schema = f"id {id_type}, n_bytes long, spans {spans_type}, remaining binary"
     return marked.mapInArrow(_cut_texts, schema).withColumnRenamed("id", id_col)
 
 
 def _repeated_spans(texts: DataFrame, windows: Windows, bucket_text_bytes: int) -> DataFrame:
     ahead, behind = _sample_splitters(texts, windows, bucket_text_bytes)
-    by_leading_bytes, by_earlier_bytes = _router(windows, ahead, True), _router(windows, behind, False)
+    by_leading_bytes = _router(windows, ahead, forward=True)
+    by_earlier_bytes = _router(windows, behind, forward=False)
 
     def deal_suffixes(batches: Batches) -> Batches:
         suffixes = _suffixes(batches, windows)

@@ -16,7 +16,8 @@ SYLLABLES = {
 
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -46,7 +46,8 @@ def test_all_repeats_and_few_others_are_suspected(spark):
     suspects, cleared = BloomFilter.of_repeats(rows, hashed).split(rows, hashed)
     assert suspects.filter("value < 4000").count() == 20_000
     assert cleared.count() == 60_000 - suspects.count() > 39_600
-    assert "Exchange hashpartitioning" not in cleared._jdf.queryExecution().executedPlan().toString()
+    plan = cleared._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
 
 
 def test_an_overfull_filter_changes_no_result(spark):

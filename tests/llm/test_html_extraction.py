@@ -74,7 +74,9 @@ def test_references_and_white_space(weights):
 
 def test_odd_pages(spark):
     long_page = "<article>" + f"<p>{FIRST}" * 5000
-    htmls = [None, "", "<", "<p", "<!-- open", "<div>" * 50_000 + FIRST, "<p>&#" + "9" * 5000, long_page]
+    deep_page, huge_reference = "<div>" * 50_000 + FIRST, "<p>&#" + "9" * 5000
+    htmls = [None, "", "<", "<p", "<!-- open", deep_page, huge_reference, long_page]
     pages = frame(spark, "page_id long, url string, html string", [(1, None, h) for h in htmls])
-    texts = [text for (text,) in tuples(extract_articles(pages, fit_block_classifier(pages)), "text")]
+    articles = extract_articles(pages, fit_block_classifier(pages))
+    texts = [text for (text,) in tuples(articles, "text")]
     assert texts == sorted(["", "", "<", "", "", FIRST, "�", "\n".join([FIRST] * 5000)])

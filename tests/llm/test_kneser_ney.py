@@ -65,7 +65,8 @@ def test_scores_follow_the_definition(spark, monkeypatch, unit, order):
         tokens, slots = [*split(text), END], seen.total() + len(seen) + 1
         chances = map(textbook.probability, textbook.grams(split(text)))
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in seen for t in tokens))
-        assert row.base_score == pytest.approx(sum(math.log10((seen[t] + 1) / slots) for t in tokens))
+        add_one = sum(math.log10((seen[token] + 1) / slots) for token in tokens)
+        assert row.base_score == pytest.approx(add_one)
         assert row.score == pytest.approx(sum(map(math.log10, chances)))
 
 
@@ -93,7 +94,8 @@ def test_a_model_of_nothing_loads_again_and_knows_no_token(spark, output):
 @pytest.mark.parametrize("largest", [3, 2**40])
 def test_hash_arrays_return_what_was_written(output, largest):
     rng = np.random.default_rng(0)
-    hashes, values = rng.integers(2**64, size=2000, dtype=np.uint64), rng.integers(largest, size=1000)
+    hashes = rng.integers(2**64, size=2000, dtype=np.uint64)
+    values = rng.integers(largest, size=1000)
     table = HashArrays(output, "test", 7)
     for shard in range(7):
         own = table.shard_of(hashes[:1000]) == shard

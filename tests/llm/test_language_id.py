@@ -63,5 +63,6 @@ def test_odd_texts_are_judged_whole(spark, tagger):
 
 def test_held_out_documents_are_identified(spark, medium_dir):
     labels = language_labels(spark, medium_dir).filter("held_out")
-    pairs = tuples(labels.join(read_table(spark, medium_dir, "documents"), "doc_id"), "lang", "lang_pred")
+    both = labels.join(read_table(spark, medium_dir, "documents"), "doc_id")
+    pairs = tuples(both, "lang", "lang_pred")
     assert sum(truth == guess for truth, guess in pairs) > 0.97 * len(pairs)

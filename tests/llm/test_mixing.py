@@ -36,7 +36,7 @@ def test_targets_are_capped_and_met_by_tilted_rates(spark, either_scale):
         assert sum(row.rate * row.size for row in members) == pytest.approx(target, rel=1e-5)
         taken = sum(row.copies * row.size for row in members)
         assert abs(taken - target) <= max(row.size for row in members) / 2
-        assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in members)
+        assert all(math.floor(r.rate) <= r.copies <= math.ceil(r.rate) <= 3 for r in members)
         tilts = [math.log(row.rate) / row.size for row in members if row.size and row.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 

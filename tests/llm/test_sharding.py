@@ -47,7 +47,8 @@ def test_ranges_that_a_thin_sample_left_overfull_are_subdivided(records, monkeyp
 
 def test_odd_rows_are_written_and_read_back(spark, output):
     rows = [(None, None, None), (1, "a", 0), (1, "a", 0), (2, "b", 10**9)]
-    write_shards(assign_shards(frame(spark, RECORDS, rows), 4, F.col("bytes"), F.col("key")), output)
+    assigned = assign_shards(frame(spark, RECORDS, rows), 4, F.col("bytes"), F.col("key"))
+    write_shards(assigned, output)
     written = spark.read.parquet(output)
     assert tuples(written, "doc_id", "key", "bytes") == rows
     assert tuples(written, "shard", "slot") == [(0, 0), (0, 1), (0, 2), (2, 0)]

@@ -53,8 +53,10 @@ def test_no_tiling_loses_a_link(spark, radius, tile_size, zone_size):
         prints.append(rng.choice(prints) ^ flips)
     prints = sorted({value - 2**64 * (value >> 63) for value in prints})
     table = frame(spark, "fingerprint long", zip(prints))
-    roots = dict(connected_components(SimHash(3, radius, tile_size, zone_size).links(table)).collect())
-    assert [roots.get(p, p) for p in prints] == [prints[n] for n in plain_components(prints, radius)]
+    links = SimHash(3, radius, tile_size, zone_size).links(table)
+    roots = dict(connected_components(links).collect())
+    expected = [prints[n] for n in plain_components(prints, radius)]
+    assert [roots.get(value, value) for value in prints] == expected
 
 
 @pytest.mark.parametrize("fingerprints", [10**6, 10**9, 10**12])

@@ -34,7 +34,8 @@ def assert_equals_brute_force(spark, texts, length, **options):
 def test_multikey_quicksort_sorts(strings):
     order, shared = SortedStrings.of(strings)
     assert [strings[n] for n in order] == sorted(strings)
-    assert shared[1:].tolist() == [len(commonprefix(p)) for p in itertools.pairwise(sorted(strings))]
+    neighbours = itertools.pairwise(sorted(strings))
+    assert shared[1:].tolist() == [len(commonprefix(pair)) for pair in neighbours]
 
 
 def test_passages_around_the_limit(spark):
