@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the smallest doc_id, of texts that differ in white space only. Null is empty."""
+    """Keep one row, the smallest doc_id, of texts equal but for spacing. Null is empty."""
     return drop_duplicates(docs)
 
 
