@@ -9,14 +9,16 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rehabtally.functions.stats import finite
+
 # The characters that have Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Latin letters that stand for an ASCII letter without being an accented form of it.
-_RESHAPED_LETTERS = {"ð": "d", "ı": "i", "ȷ": "j", "ĸ": "k", "ſ": "s"}
+# Latin letters whose Unicode name does not lead to the ASCII letter that they stand for.
+_RESHAPED_LETTERS = {"ð": "d", "ə": "e", "ʒ": "z", "ʃ": "s"}
 
 # Latin letters that take several ASCII letters to spell.
 _LIGATURES = {
@@ -26,7 +28,6 @@ _LIGATURES = {
     "þ": "th",
     "ŋ": "ng",
     "ĳ": "ij",
-    "ǆ": "dz",
     "ǳ": "dz",
     "ǉ": "lj",
     "ǌ": "nj",
@@ -35,25 +36,46 @@ _LIGATURES = {
     "ﬂ": "fl",
     "ﬃ": "ffi",
     "ﬄ": "ffl",
+    "ﬆ": "st",
 }
 
-_LATIN_BLOCKS = (range(0x00C0, 0x02B0), range(0x1E00, 0x1F00))
-_COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
+# Unicode's blocks of combining diacritical marks, as first code point and end.
+_MARK_BLOCKS = (
+    (0x0300, 0x0370),
+    (0x1AB0, 0x1B00),
+    (0x1DC0, 0x1E00),
+    (0x20D0, 0x2100),
+    (0xFE20, 0xFE30),
+)
+_COMBINING_MARKS = "".join(chr(code) for block in _MARK_BLOCKS for code in range(*block))
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
+# All Latin letters and all decimal digits lie in Unicode's first two planes.
+_NON_ASCII = "".join(map(chr, range(0x80, 0x20000)))
+_FOREIGN_DIGITS = "".join(filter(str.isdecimal, _NON_ASCII))
 
 
-def _base_letter(letter: str) -> str:
-    """The lower-case letter under the accents, strokes and hooks of a Latin letter."""
+def _base_letter(letter: str) -> str | None:
+    """The ASCII letter or ligature under the accents, hooks and turns of a Latin letter."""
     base = unicodedata.normalize("NFD", letter.lower())[0]
-    decorated = re.match(r"LATIN SMALL LETTER (\w) WITH ", unicodedata.name(base, ""))
-    return decorated[1].lower() if decorated else _RESHAPED_LETTERS.get(base, base)
+    name = unicodedata.name(base, "")
+    if "LATIN" not in name.split():
+        return None
+    plain = unicodedata.normalize("NFKD", base).encode("ascii", "ignore").decode()
+    words = name.lower().partition(" with ")[0].split()
+    spelling = plain or next((word for word in words if len(word) == 1), words[-1])
+    ligatures = (sign for sign, pair in _LIGATURES.items() if base == sign or spelling == pair)
+    return _RESHAPED_LETTERS.get(base) or next(ligatures, spelling[0])
 
 
 _ONE_FOR_ONE = dict.fromkeys(WHITE_SPACE, " ") | {
-    letter: _base_letter(letter)
-    for block in _LATIN_BLOCKS
-    for letter in map(chr, block)
-    if _base_letter(letter) != letter
+    letter: base
+    for letter in _NON_ASCII
+    if unicodedata.category(letter) in ("Lu", "Ll", "Lt") and (base := _base_letter(letter))
+}
+
+# What folding makes of each character that it changes other than by lower-casing.
+FOLDED_SPELLINGS = dict.fromkeys(_COMBINING_MARKS, "") | {
+    character: _LIGATURES.get(base, base) for character, base in _ONE_FOR_ONE.items()
 }
 
 
@@ -92,9 +114,14 @@ def remove_words(folded: Column, words: Sequence[str]) -> Column:
 def first_number(text: Column) -> Column:
     """The first run of ASCII digits as a double. Signs and decimals are not read.
 
-    Null if there is none, or if it has more digits than a finite double can.
+    Null if there is none, or if it is too large for a double.
     """
-    return F.regexp_extract(text, "^[^0-9]*+0*([0-9]{1,308}+)(?![0-9])", 1).try_cast("double")
+    return finite(F.regexp_extract(text, "[0-9]+", 0).try_cast("double"))
+
+
+def with_ascii_digits(text: Column) -> Column:
+    """Replace the decimal digits of every script by ASCII ones."""
+    return F.translate(text, _FOREIGN_DIGITS, "".join(str(int(d)) for d in _FOREIGN_DIGITS))
 
 
 def strip(text: Column) -> Column:

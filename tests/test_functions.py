@@ -29,6 +29,7 @@ def test_fold_normalizes_latin_and_keeps_other_scripts(spark):
         "FUẞ Straße Æ ǽ Œ Ø Ł Đ ﬁ": "fuss strasse ae ae oe o l d fi",
         "Việt": "viet",
         "Шейный 按摩 किताब": "шейный 按摩 किताब",
+        "a\u1dc4 v\u20d7 ⱥ ﬆ ﬅ ǅ Ə ɐ Ｗ ſ \N{ANGSTROM SIGN}": "a v a st st dz e a w s a",
         "   ": "",
         None: None,
     }
@@ -63,6 +64,7 @@ def test_only_whole_words_are_removed(spark):
 
 def test_first_number_reads_only_the_first_ascii_digits(spark):
     numbers = {"15 Seans": 15, "10-12": 10, "-2.5": 2, "Seans:\n007": 7, "00": 0, "9" * 30: 1e30}
+    numbers["1" + "0" * 308] = 1e308
     check(spark, first_number, numbers | dict.fromkeys(["٣", "", None, "9" * 400 + " 5"]))
 
 
