@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from rehabtally.functions.stats import clip_correlation, pearson_r
 from rehabtally.operators.lookup import attach
 from rehabtally.operators.ranking import midrank_lookup
-from rehabtally.operators.reshape import as_value, drop_nulls, literal_array, literal_table
+from rehabtally.operators.reshape import (
+    as_value,
+    count_rows,
+    drop_nulls,
+    literal_array,
+    literal_table,
+)
 from rehabtally.operators.tally import Tally
-from rehabtally.session import in_parallel
+from rehabtally.session import checkpoint, in_parallel
 
 Pair = tuple[str, str]
 
@@ -25,21 +31,22 @@ def linear_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]
 def rank_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
     """As :func:`linear_correlations`, with Spearman's rho as well.
 
-    A column is ranked once per partner, among the rows that have that partner, but all its
-    rankings come from one frequency table and one join. ``df`` is read once per column and once
-    more, so it should be stored, not freshly derived.
+    Equal rows are counted first, so a common pair of values is joined to its ranks once. A column
+    is ranked once per partner, among the rows that have that partner, but all its rankings come
+    from one frequency table and one join. ``df`` is read twice.
     """
     rankings: dict[str, dict[str, Column]] = {}
     for a, b in pairs:
         for column, partner in ((a, b), (b, a)):
-            rankings.setdefault(column, {})[_rank(column, partner)] = F.col(partner).isNotNull()
-    numbers = _numbers(df, pairs, by)
-    steps = (partial(midrank_lookup, numbers, column, rankings[column], by) for column in rankings)
-    ranked = attach(numbers, *in_parallel(df.sparkSession, *steps))
-    roles = {(a, b): {"x": a, "y": b, "i": _rank(a, b), "j": _rank(b, a)} for a, b in pairs}
-    rho = pearson_r(F.col("i"), F.col("j")).alias("rho")
-    found = _by_pair(ranked, by, roles).agg(*_linear(), rho)
-    return found.select(*by, *_pair_names(pairs), "n", "r", "rho")
+            times = F.when(F.col(partner).isNotNull(), F.col("n")).otherwise(0)
+            rankings.setdefault(column, {})[_rank(column, partner)] = times
+    counted = checkpoint(count_rows(_numbers(df, pairs, by)))
+    steps = (partial(midrank_lookup, counted, column, rankings[column], by) for column in rankings)
+    ranked = attach(counted, *in_parallel(df.sparkSession, *steps))
+    roles = {(a, b): {"i": _rank(a, b), "j": _rank(b, a), "n": "n"} for a, b in pairs}
+    by_rank = _by_pair(ranked, by, roles).agg(_counted_rho().alias("rho"))
+    rhos = by_rank.select(*by, *_pair_names(pairs), "rho")
+    return linear_correlations(df, pairs, by).join(rhos, [*by, "column_a", "column_b"])
 
 
 def tallied_correlation(tally: Tally, partner: str) -> DataFrame:
@@ -61,6 +68,20 @@ def _numbers(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str]) -> DataFra
     return drop_nulls(df, by).select(*by, *(as_value(df, column) for column in columns))
 
 
+def _counted_rho() -> Column:
+    """Aggregate: the correlation of the midranks i and j, each pair counted n times.
+
+    Both have the mean (N + 1) / 2, so their covariances follow from one pass.
+    """
+    i, j = F.col("i"), F.col("j")
+    n = F.when((i + j).isNotNull(), F.col("n"))
+    centre = F.sum(n) * F.pow((F.sum(n) + 1) / 2, 2)
+    ij, ii, jj = (F.sum(n * a * b) - centre for a, b in ((i, j), (i, i), (j, j)))
+    paired = (F.when(n.isNotNull(), rank) for rank in (i, j))
+    i_varies, j_varies = (F.min(rank) < F.max(rank) for rank in paired)
+    return F.when(i_varies & j_varies, clip_correlation(F.try_divide(ij, F.sqrt(ii * jj))))
+
+
 def _linear() -> list[Column]:
     return [F.regr_count("y", "x").alias("n"), pearson_r(F.col("x"), F.col("y")).alias("r")]
 

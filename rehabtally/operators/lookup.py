@@ -27,24 +27,40 @@ class Size(NamedTuple):
 
 def measure(df: DataFrame) -> Size:
     """Count the rows of a table and the bytes in its string columns."""
-    lengths = (F.sum(F.octet_length(name)) for name in columns_of_type(df, T.StringType))
-    [(rows, *text_bytes)] = df.agg(F.count("*"), *lengths).collect()
-    return Size(rows, sum(filter(None, text_bytes)))
+    return Size(*df.agg(*_size_aggregates(df)).first())
+
+
+def measured_checkpoint(df: DataFrame) -> tuple[DataFrame, Size]:
+    """Checkpoint a table, and :func:`measure` it in the same pass."""
+    # Using an Observation object instead would leave the session unable to ship MLlib models.
+    observed = df.observe("size", *_size_aggregates(df))
+    stored = checkpoint(observed)
+    size = observed._jdf.queryExecution().observedMetrics().apply("size")
+    return stored, Size(size.get(0), size.get(1))
+
+
+def _size_aggregates(df: DataFrame) -> list[Column]:
+    lengths = (F.zeroifnull(F.sum(F.octet_length(c))) for c in columns_of_type(df, T.StringType))
+    return [F.count("*").alias("rows"), sum(lengths, F.lit(0)).alias("text_bytes")]
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of known size with at most one row per key."""
+    """A table of known size with at most one row per key.
+
+    ``frequencies`` may give the keys with a count ``n`` of how common each is expected to be.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     size: Size
+    frequencies: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Self:
         """Compute ``table`` once and measure it."""
-        stored = checkpoint(table)
-        return cls(stored, keys, measure(stored))
+        stored, size = measured_checkpoint(table)
+        return cls(stored, keys, size)
 
     def keys_only(self) -> Self:
         """The keys without the other columns, for a semi or anti join."""
@@ -63,37 +79,54 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to ``rows`` with a left, inner, semi or anti join.
 
     A lookup within the session's broadcast threshold is broadcast. A larger one is shuffled, and
-    the keys that are hot in a sample of ``rows`` are spread over many tasks. The sample affects
-    only the balance, never the result. A stream cannot be sampled and is joined unsalted.
+    the keys that are hot in a sample of ``rows`` are spread over many tasks. A stream cannot be
+    sampled, so the lookup's frequencies stand in. Either affects the balance, never the result.
     """
-    joined = rows
+    shuffled = [lookup for lookup in lookups if not lookup.fits_broadcast]
+    if rows.isStreaming:
+        hot_hashes = (_expected_hot(rows, lookup) for lookup in shuffled)
+    else:
+        hot_hashes = iter(_sampled_hot(rows, shuffled))
     for lookup in lookups:
         if lookup.fits_broadcast:
-            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
-        elif rows.isStreaming:
-            joined = joined.join(lookup.table, list(lookup.keys), how)
+            rows = rows.join(F.broadcast(lookup.table), list(lookup.keys), how)
         else:
-            joined = _salted_join(joined, lookup, _is_hot(rows, lookup.keys), how)
-    return joined
+            rows = _salted_join(rows, lookup, next(hot_hashes), how)
+    return rows
+
+
+def _sampled_hot(rows: DataFrame, lookups: Sequence[Lookup]) -> Sequence[list[int]]:
+    """Per lookup, the hashes of at most 1 / _HOT_SHARE frequent keys, all from one scan."""
+    if not lookups:
+        return []
+    hashes = (F.xxhash64(*lookup.keys).alias(f"key{n}") for n, lookup in enumerate(lookups))
+    sample = rows.select(*hashes).sample(_SAMPLE_FRACTION, seed=0)
+    return sample.freqItems(sample.columns, _HOT_SHARE).first()
+
+
+def _expected_hot(rows: DataFrame, lookup: Lookup) -> list[int]:
+    if lookup.frequencies is None:
+        return []
+    counts = _typed_like(rows, lookup.frequencies, lookup.keys)
+    commonest = counts.orderBy(F.desc("n"), *lookup.keys).limit(round(1 / _HOT_SHARE))
+    return [key for (key,) in commonest.select(F.xxhash64(*lookup.keys)).collect()]
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that holds for the frequent keys of ``rows``: at most 1 / _HOT_SHARE of them."""
-    key_hash = F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    [(hot_hashes,)] = sample.freqItems(["key"], _HOT_SHARE).collect()
-    return key_hash.isin(hot_hashes)
+def _typed_like(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: list[int], how: str) -> DataFrame:
     """Deal the rows of hot keys out over salts, and copy their lookup rows to every salt.
 
-    The salt is a hash of the row, so a task that is run again sends each row to the same place.
+    The salt is a hash of the row plus the number of its partition. That spreads even equal rows,
+    and a task that is run again still sends each row to the same place.
     """
+    is_hot = F.xxhash64(*lookup.keys).isin(hot_hashes)
     salts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    one_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    draw = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    one_salt = F.when(is_hot, F.pmod(draw, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    alike_keys = {key: F.col(key).cast(rows.schema[key].dataType) for key in lookup.keys}
-    copies = lookup.table.withColumns(alike_keys).withColumn("_salt", every_salt)
+    copies = _typed_like(rows, lookup.table, lookup.keys).withColumn("_salt", every_salt)
     salted = rows.withColumn("_salt", one_salt)
     return salted.join(copies.hint("merge"), [*lookup.keys, "_salt"], how).drop("_salt")

@@ -15,13 +15,13 @@ def midrank_lookup(
 ) -> Lookup:
     """The ascending rank of each value of ``column``, ties sharing their average rank.
 
-    ``rankings`` maps the name of each rank column to the condition on the rows that take part in
-    it, so that several rankings of a column share one pass and one sort.
+    ``rankings`` maps the name of each rank column to how many times a row takes part in it, so
+    that several rankings of a column share one pass and one sort.
     """
     counts = (
         drop_nulls(df, [*by, column])
         .groupBy(*by, F.col(column).alias("value"))
-        .agg(*(F.count_if(takes_part).alias(name) for name, takes_part in rankings.items()))
+        .agg(*(F.sum(times).alias(name) for name, times in rankings.items()))
     )
     below = {f"below_{name}": F.col(name) for name in rankings}
     ranks = {name: F.col(f"below_{name}") + (F.col(name) + 1) / 2 for name in rankings}
@@ -33,7 +33,7 @@ def with_midranks(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
     ``df`` is read once per column and once more, so it should be stored, not freshly derived.
     """
-    lookups = (midrank_lookup(df, c, {f"{c}_rank": F.lit(True)}, by) for c in columns)
+    lookups = (midrank_lookup(df, c, {f"{c}_rank": F.lit(1)}, by) for c in columns)
     return attach(df, *lookups).select(*df.columns, *(f"{c}_rank" for c in columns))
 
 

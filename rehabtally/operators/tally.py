@@ -14,9 +14,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rehabtally.operators.lookup import Lookup, Size, attach, measure
+from rehabtally.operators.lookup import Lookup, Size, attach, measured_checkpoint
 from rehabtally.operators.reshape import as_value, count_rows, drop_nulls, literal_array, melt
-from rehabtally.session import checkpoint, task_rows
+from rehabtally.session import task_rows
 
 # The constant column that a tally without keys is grouped and joined by.
 _WHOLE_TABLE = "_whole"
@@ -57,8 +57,8 @@ class Tally:
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str] = ()) -> Self:
         """Compute and measure a table whose values are counted already."""
-        stored = checkpoint(counts if keys else counts.withColumn(_WHOLE_TABLE, F.lit(0)))
-        size = measure(stored)
+        keyed = counts if keys else counts.withColumn(_WHOLE_TABLE, F.lit(0))
+        stored, size = measured_checkpoint(keyed)
         largest_group = size.rows
         if keys and size.rows > task_rows(stored.sparkSession):
             [(largest_group,)] = stored.groupBy(*keys).count().agg(F.max("count")).collect()

@@ -13,16 +13,12 @@ TASK_ROWS_SETTING = "spark.rehabtally.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
 _CONCURRENT_STEPS = 8
-# Jobs consist of many short steps with checkpoints, and streams keep more state than fits a heap.
+# Jobs consist of many short steps with checkpoints.
 _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 # Records compress so well that a megabyte is much work. These keep one machine's cores busy.

@@ -12,6 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rehabtally.sources import files
 
+# Streams here keep more state than fits a heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to_table(
     stream: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = ()
@@ -21,7 +29,7 @@ def append_to_table(
     if not files.exists(spark, schema_path):
         files.write_json(spark, schema_path, stream.schema.jsonValue())
     writer = stream.writeStream.format("parquet").option("path", f"{output}/table")
-    return _start(writer.partitionBy(*partition_by), output, interval)
+    return _start(spark, writer.partitionBy(*partition_by), output, interval)
 
 
 def read_appended(spark: SparkSession, output: str) -> DataFrame:
@@ -39,9 +47,15 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call ``handle`` on each batch. It must be safe to repeat, since a restart replays one."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch))
-    return _start(writer, output, interval)
+    return _start(stream.sparkSession, writer, output, interval)
 
 
-def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
+) -> StreamingQuery:
+    """Start with RocksDB as the state store, unless the session names one of its own."""
+    for key, value in _STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
