@@ -18,7 +18,9 @@ from rehabtally.operators.reshape import as_value, count_rows, drop_nulls, melt
 from rehabtally.operators.tally import Tally
 from rehabtally.session import checkpoint, shuffle_partitions
 
-_POPULATION_TOTALS = ("total", "n_values", "value_sum", "value_squares", "rank_squares")
+_POPULATION_TOTALS = ("total", "n_values", "value_squares", "rank_squares", "classes")
+# Values are summed in classes, within which their magnitudes differ by at most this many bits.
+_CLASS_BITS = 20
 
 
 def kruskal_wallis(df: DataFrame, column: str, level: str, by: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +69,7 @@ def cohort_effects(
         .groupBy(*keys, "value")
         .agg(F.count("*").alias("n"), F.count_if(flag).alias("n_with"))
     )
-    return _effects(_ranked(Tally.from_counts(counts, keys)).rows, keys)
+    return _cohort_against_rest(Tally.from_counts(counts, keys))
 
 
 def item_effects(
@@ -119,7 +121,7 @@ def level_pair_effects(df: DataFrame, column: str, level: str, min_rows: int) ->
         .groupBy(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"), "value")
         .agg(F.sum(n).alias("n"), F.sum(F.when(own > other, n).otherwise(0)).alias("n_with"))
     )
-    effects = _effects(_ranked(Tally.from_counts(counts, ["a", "b"])).rows, ["a", "b"])
+    effects = _cohort_against_rest(Tally.from_counts(counts, ["a", "b"]))
 
     def names(side: str) -> Lookup:
         table = levels.rows.select(own.alias(side), F.col("value").alias(f"level_{side}"))
@@ -168,25 +170,60 @@ def _ranked(population: Tally) -> Tally:
     )
 
 
+def _magnitude() -> Column:
+    return F.floor(F.log2(F.greatest(F.abs("value"), F.lit(1.0))) / _CLASS_BITS)
+
+
+def _class_totals(count: Column, magnitude: int) -> tuple[Column, Column]:
+    """Aggregates: the number and the sum of the counted values of one magnitude."""
+    within = F.when(_magnitude() == magnitude, count).otherwise(0)
+    return F.sum(within), F.sum(within * F.col("value"))
+
+
+def _ranked_with_classes(population: Tally) -> tuple[Tally, list[int]]:
+    """Add ``classes``, the population's totals for each of the at most 52 magnitudes that occur."""
+    [(found,)] = population.rows.agg(F.collect_set(_magnitude())).collect()
+    magnitudes, totals, classes = sorted({0, *found}), {}, []
+    for magnitude in magnitudes:
+        n, total = f"class_n_{magnitude}", f"class_sum_{magnitude}"
+        totals[n], totals[total] = _class_totals(F.col("n"), magnitude)
+        classes.append(F.struct(F.col(n).alias("n"), F.col(total).alias("sum")))
+    ranked = _ranked(population).with_totals(**totals)
+    return ranked.with_columns(classes=F.array(*classes)), magnitudes
+
+
+def _cohort_against_rest(counts: Tally) -> DataFrame:
+    ranked, magnitudes = _ranked_with_classes(counts)
+    return _effects(ranked.rows, counts.keys, magnitudes)
+
+
 def _against(
     population: Tally, cohorts: DataFrame, labels: Sequence[str], min_rows: int
 ) -> DataFrame:
     """Compare the counted values of each labelled cohort with the rest of its population."""
     shared = {name: F.col(name) for name in ("n", "rank", *_POPULATION_TOTALS)}
-    ranks = _ranked(population).lookup("value", **shared)
-    cells = attach(cohorts.withColumnRenamed("n", "n_with"), ranks)
-    return _effects(cells, [*population.keys, *labels], min_rows)
+    ranked, magnitudes = _ranked_with_classes(population)
+    cells = attach(cohorts.withColumnRenamed("n", "n_with"), ranked.lookup("value", **shared))
+    return _effects(cells, [*population.keys, *labels], magnitudes, min_rows)
 
 
-def _effects(cells: DataFrame, keys: Sequence[str], min_rows: int = 0) -> DataFrame:
+def _effects(
+    cells: DataFrame, keys: Sequence[str], magnitudes: Sequence[int], min_rows: int = 0
+) -> DataFrame:
     """Test the cohorts whose counts are ``n_with`` on the ranked values of their population.
 
-    The cohort without is never listed: it is the population's totals less the cohort with.
+    The cohort without is never listed: it is the population's totals less the cohort with. Sums
+    are subtracted class by class, so that a huge value in one cohort cannot swamp the other.
     """
     n_with, n_without, total = F.col("n_with"), F.col("n_without"), F.col("total")
+    sum_without = F.lit(0.0)
+    for place, magnitude in enumerate(magnitudes):
+        whole, (n_taken, taken) = F.col("classes")[place], _class_totals(n_with, magnitude)
+        sum_without += F.when(F.max(whole["n"]) > n_taken, F.max(whole["sum"]) - taken).otherwise(0)
     sums = cells.groupBy(*keys).agg(
         F.sum(n_with).alias("n_with"),
         F.sum(n_with * F.col("value")).alias("sum_with"),
+        sum_without.alias("sum_without"),
         F.sum(n_with * F.col("rank")).alias("rank_sum"),
         F.count_if(n_with > 0).alias("values_with"),
         F.count_if(n_with == F.col("n")).alias("values_only_with"),
@@ -196,7 +233,7 @@ def _effects(cells: DataFrame, keys: Sequence[str], min_rows: int = 0) -> DataFr
         {
             "n_without": total - n_with,
             "mean_with": F.try_divide("sum_with", n_with),
-            "mean_without": F.try_divide(F.col("value_sum") - F.col("sum_with"), total - n_with),
+            "mean_without": F.try_divide("sum_without", total - n_with),
         }
     )
     pairs = n_with.cast("double") * n_without
