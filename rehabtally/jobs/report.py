@@ -55,6 +55,12 @@ def _write_tables(records: DataFrame, folder: str) -> dict[str, DataFrame]:
     )
     episodes, courses = tables["episodes"], tables["courses"]
     grains = {"raw": records, "episodes": episodes}
+    lengths, _ = in_parallel(
+        records.sparkSession,
+        lambda: charts.tally_lengths(episodes),
+        lambda: write("treatment_stats", lambda: anomalies.treatment_stats(episodes)),
+    )
+    baselines = tables["treatment_stats"]
     write_all(
         schema_profile=lambda: quality.schema_profile({**grains, "courses": courses}),
         describe_numeric=lambda: quality.describe_numeric(grains),
@@ -65,15 +71,14 @@ def _write_tables(records: DataFrame, folder: str) -> dict[str, DataFrame]:
         minutes_sessions_pearson=lambda: associations.minutes_sessions_pearson(episodes),
         minutes_sessions_spearman=lambda: associations.minutes_sessions_spearman(episodes),
         outlier_rate=lambda: anomalies.outlier_rate(episodes),
-        treatment_stats=lambda: anomalies.treatment_stats(episodes),
-        treatment_anomalies=lambda: anomalies.treatment_anomalies(episodes),
-        box_stats=lambda: charts.box_stats(episodes),
+        treatment_anomalies=lambda: anomalies.treatment_anomalies(episodes, baselines),
+        box_stats=lambda: charts.box_stats(lengths),
         grouped_box_stats=lambda: charts.grouped_box_stats(episodes),
-        sessions_histogram=lambda: charts.sessions_histogram(episodes),
-        sessions_kde_curve=lambda: charts.sessions_kde_curve(episodes),
+        sessions_histogram=lambda: charts.sessions_histogram(lengths),
+        sessions_kde_curve=lambda: charts.sessions_kde_curve(lengths),
         violin_density=lambda: charts.violin_density(episodes),
         scatter_points=lambda: charts.scatter_points(episodes),
-        sessions_value_share=lambda: charts.sessions_value_share(episodes),
+        sessions_value_share=lambda: charts.sessions_value_share(lengths),
         site_summary=lambda: groups.site_summary(episodes),
         department_mean_sessions=lambda: groups.department_mean_sessions(episodes),
         age_group_mean_sessions=lambda: groups.age_group_mean_sessions(episodes),

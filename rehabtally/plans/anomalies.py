@@ -89,9 +89,9 @@ def deviation_scores(episodes: DataFrame) -> DataFrame:
     return scored.select(*EPISODE_KEY, "mean_sessions", "std_sessions", "diff", "ratio", "zscore")
 
 
-def treatment_anomalies(episodes: DataFrame) -> DataFrame:
-    """The episodes of unusual length, next to their treatment's baseline. Reads episodes twice."""
-    scored = score_against(episodes, Lookup.of(treatment_stats(episodes), ["treatment"]))
+def treatment_anomalies(episodes: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The episodes of unusual length, next to their baseline from :func:`treatment_stats`."""
+    scored = score_against(episodes, Lookup.of(baselines, ["treatment"]))
     means = (f"mean_{name}" for name in ("sessions", *MEASURES))
     return scored.filter(is_anomaly()).select(
         *EPISODE_KEY, "diff", "ratio", "zscore", *MEASURES, *means

@@ -16,9 +16,14 @@ VIOLIN_POINTS = 100
 VIOLIN_OVERHANG_BANDWIDTHS = 2
 
 
-def box_stats(episodes: DataFrame) -> DataFrame:
+def tally_lengths(episodes: DataFrame) -> Tally:
+    """The episodes per planned length, which is all that the charts of length alone need."""
+    return Tally.of(episodes, "sessions")
+
+
+def box_stats(lengths: Tally) -> DataFrame:
     """The box plot of treatment length, as one row."""
-    return distribution.box(Tally.of(episodes, "sessions"))
+    return distribution.box(lengths)
 
 
 def grouped_box_stats(episodes: DataFrame) -> DataFrame:
@@ -31,14 +36,14 @@ def grouped_box_stats(episodes: DataFrame) -> DataFrame:
     return distribution.box(Tally.of(levels, "sessions", by=["factor", "level"]))
 
 
-def sessions_histogram(episodes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def sessions_histogram(lengths: Tally, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Episode counts in equal bins of treatment length."""
-    return distribution.histogram(Tally.of(episodes, "sessions"), bins)
+    return distribution.histogram(lengths, bins)
 
 
-def sessions_kde_curve(episodes: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def sessions_kde_curve(lengths: Tally, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The density of treatment length, also ``scaled`` to lie over a histogram of ``bins``."""
-    curve = distribution.density(Tally.of(episodes, "sessions"), CURVE_POINTS)
+    curve = distribution.density(lengths, CURVE_POINTS)
     episodes_per_unit = F.col("total") * (F.col("high") - F.col("low")) / bins
     scaled = (F.col("density") * episodes_per_unit).alias("scaled")
     return curve.select("point", "x", "density", scaled)
@@ -61,13 +66,12 @@ def violin_density(episodes: DataFrame) -> DataFrame:
     )
 
 
-def sessions_value_share(episodes: DataFrame) -> DataFrame:
+def sessions_value_share(lengths: Tally) -> DataFrame:
     """The share of episodes at each length. The standard length always has a row."""
-    counted = episodes.select(F.col("sessions").alias("value"), F.lit(1).alias("n"))
-    standard = literal_table(episodes.sparkSession, value=[STANDARD_SESSIONS], n=[0])
-    counts = counted.unionByName(standard).groupBy("value").agg(F.sum("n").alias("n"))
-    lengths = Tally.from_counts(counts).with_totals(total=F.sum("n"))
-    return lengths.rows.select(
+    standard = literal_table(lengths.rows.sparkSession, value=[STANDARD_SESSIONS], n=[0])
+    counted = lengths.rows.select("value", "n").unionByName(standard)
+    counts = Tally.from_counts(counted.groupBy("value").agg(F.sum("n").alias("n")))
+    return counts.with_totals(total=F.sum("n")).rows.select(
         F.col("value").alias("sessions"),
         "n",
         F.try_divide("n", "total").alias("share"),

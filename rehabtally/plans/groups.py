@@ -75,7 +75,9 @@ def nationality_comparison(cleaned: DataFrame) -> DataFrame:
 
     This averages records, not episodes, so repeated records weigh in.
     """
-    planned = with_nationality_group(drop_nulls(cleaned, ["treatment", "sessions"]))
+    nationalities = (*NATIONALITY_GROUPS[DOMESTIC], *NATIONALITY_GROUPS[FOREIGN])
+    compared = cleaned.filter(F.col("nationality").isin(*nationalities))
+    planned = with_nationality_group(drop_nulls(compared, ["treatment", "sessions"]))
     domestic, foreign = (
         F.when(F.col("nationality_group") == label, F.col("sessions"))
         for label in (DOMESTIC, FOREIGN)

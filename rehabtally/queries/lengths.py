@@ -12,7 +12,7 @@ from rehabtally.sources.tables import read_table
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of treatment length."""
-    return charts.box_stats(inputs.episodes(spark, data_dir))
+    return charts.box_stats(charts.tally_lengths(inputs.episodes(spark, data_dir)))
 
 
 def grouped_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +23,12 @@ def grouped_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episode counts in 30 equal bins of length."""
-    return charts.sessions_histogram(inputs.episodes(spark, data_dir))
+    return charts.sessions_histogram(charts.tally_lengths(inputs.episodes(spark, data_dir)))
 
 
 def sessions_kde_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curve over the histogram of length."""
-    return charts.sessions_kde_curve(inputs.episodes(spark, data_dir))
+    return charts.sessions_kde_curve(charts.tally_lengths(inputs.episodes(spark, data_dir)))
 
 
 def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of episodes at each planned length."""
-    return charts.sessions_value_share(inputs.episodes(spark, data_dir))
+    return charts.sessions_value_share(charts.tally_lengths(inputs.episodes(spark, data_dir)))
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,8 @@ def deviation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes whose length is unusual for their treatment."""
-    return anomalies.treatment_anomalies(checkpoint(inputs.episodes(spark, data_dir)))
+    episodes = checkpoint(inputs.episodes(spark, data_dir))
+    return anomalies.treatment_anomalies(episodes, anomalies.treatment_stats(episodes))
 
 
 def iterative_anomaly_trimming(spark: SparkSession, data_dir: str) -> DataFrame:

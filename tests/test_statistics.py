@@ -72,10 +72,11 @@ def test_without_spread_every_other_value_is_an_outlier(spark):
 def test_a_constant_length_has_a_histogram_but_no_curve_or_test(spark):
     rows = [(7.0, 0.1 * (i % 3), f"department {i % 2}") for i in range(9)]
     episodes = frame(spark, "sessions double, minutes double, department string", rows)
-    filled_bins = charts.sessions_histogram(episodes).filter("n > 0")
+    lengths = charts.tally_lengths(episodes)
+    filled_bins = charts.sessions_histogram(lengths).filter("n > 0")
     assert tuples(filled_bins, "bin", "bin_low") == [(15, 7)]
-    assert charts.sessions_kde_curve(episodes).isEmpty()
-    assert tuples(charts.sessions_value_share(episodes)) == [(7, 9, 1, False), (15, 0, 0, True)]
+    assert charts.sessions_kde_curve(lengths).isEmpty()
+    assert tuples(charts.sessions_value_share(lengths)) == [(7, 9, 1, False), (15, 0, 0, True)]
     assert tuples(associations.department_kruskal_wallis(episodes)) == [(9, 2, None, None, None)]
     assert tuples(associations.minutes_sessions_pearson(episodes)) == [(9, None, None)]
 
