@@ -31,6 +31,7 @@ def with_rare_labels(courses: DataFrame) -> DataFrame:
     """Add treatment_label and diagnoses_label: 'other' for a one-off on a standard course."""
     return relabel_singletons(
         courses,
+        COURSE_KEY,
         {"treatment": "treatment_label", "diagnoses": "diagnoses_label"},
         OTHER,
         where=F.col("sessions") == STANDARD_SESSIONS,
@@ -52,7 +53,8 @@ def treatment_modes(courses: DataFrame) -> DataFrame:
 def model_input(courses: DataFrame) -> DataFrame:
     """One row per course of known length: its label, numeric inputs and gap-free categories.
 
-    Inputs that the courses lack are skipped.
+    Inputs that the courses lack are skipped. The courses are read several times, a few columns
+    each, so they should be a stored table.
     """
     filled = fill_with_group_modes(
         _labelled(courses), "treatment_label", present(courses, FILLED_BY_TREATMENT), UNKNOWN

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rehabtally.jobs import features, models
+from rehabtally.operators.contingency import cramers_v
 from rehabtally.plans import modelling, referrals
 from rehabtally.plans.modelling import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from rehabtally.queries import inputs
 from rehabtally.schema import COURSE_KEY, REFERRAL_SCHEMA
 from rehabtally.session import checkpoint, fresh_folder
+from rehabtally.sources.tables import scratch_table
 from rehabtally.streaming.referrals import start_encoding
 from rehabtally.streaming.sinks import read_appended
 
@@ -15,13 +17,13 @@ from rehabtally.streaming.sinks import read_appended
 def collapse_rare_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's treatment and diagnosis, with one-off values on standard courses relabelled."""
     courses = inputs.courses(spark, data_dir, "diagnoses").drop(*NUMERIC_INPUTS)
-    return modelling.with_rare_labels(courses).drop("diagnoses")
+    return modelling.with_rare_labels(scratch_table(courses)).drop("diagnoses")
 
 
 def treatment_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each treatment's usual diagnosis, sites and department."""
     courses = inputs.courses(spark, data_dir, *modelling.FILLED_BY_TREATMENT)
-    return modelling.treatment_modes(courses.drop(*NUMERIC_INPUTS))
+    return modelling.treatment_modes(scratch_table(courses.drop(*NUMERIC_INPUTS)))
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +109,17 @@ def sessions_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     return models.rank_inputs(_courses(spark, data_dir), fresh_folder(spark, "importance"))
 
 
+def sessions_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each course predicted from the other folds, with folds of courses and folds of patients."""
+    return models.cross_validate(_courses(spark, data_dir), fresh_folder(spark, "cross-validation"))
+
+
+def category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each two categorical inputs depend on each other, to find redundant ones."""
+    categories = model_input(spark, data_dir).select(*CATEGORICAL_INPUTS)
+    return cramers_v(scratch_table(categories), CATEGORICAL_INPUTS)
+
+
 def referral_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the length of every referred course with a saved model of all known courses."""
     forecaster = fresh_folder(spark, "forecaster")
@@ -116,7 +129,7 @@ def referral_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.courses(spark, data_dir, *TEXT_INPUTS)
+    return scratch_table(inputs.courses(spark, data_dir, *TEXT_INPUTS))
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rehabtally.session import fresh_folder
 from rehabtally.sources.versions import current_version, new_version
 
 _BATCH_BYTES_PER_CORE = 512 << 20
@@ -44,6 +45,11 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Store an intermediate result that, unlike a checkpoint, can be read column by column."""
+    return write_table(df, fresh_folder(df.sparkSession, "scratch"), "table")
+
+
 def publish_table(df: DataFrame, output: str, name: str) -> DataFrame:
     """Publish a version of ``output`` that holds just this table, and return the written copy."""
     with new_version(df.sparkSession, output) as folder:

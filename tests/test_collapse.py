@@ -63,9 +63,10 @@ def test_first_of_each_value_needs_enough_distinct_values(spark, either_scale):
 
 
 def test_only_one_offs_that_meet_the_condition_are_relabelled(spark, either_scale):
-    rows = [("a", 15), ("b", 10), ("c", 15), ("c", None), (None, 15)]
-    table = frame(spark, "name string, sessions int", rows)
-    labelled = relabel_singletons(table, {"name": "label"}, "other", F.col("sessions") == 15)
+    rows = [(1, "a", 15), (2, "b", 10), (3, "c", 15), (4, "c", None), (5, None, 15)]
+    table = frame(spark, "id int, name string, sessions int", rows)
+    is_standard = F.col("sessions") == 15
+    labelled = relabel_singletons(table, ["id"], {"name": "label"}, "other", is_standard)
     assert dict(tuples(labelled, "name", "label")) == {None: None, "a": "other", "b": "b", "c": "c"}
 
 

@@ -6,8 +6,9 @@ from pytest import approx
 
 from rehabtally.cli import main
 from rehabtally.jobs import models
-from rehabtally.operators import learning
-from rehabtally.operators.learning import EncodedModel
+from rehabtally.operators import evaluation, learning
+from rehabtally.operators.learning import MeanLabelModel
+from rehabtally.operators.ridge import PRIOR_ROWS, LinearModel
 from rehabtally.plans.modelling import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from rehabtally.queries import features
 from rehabtally.schema import COURSE_KEY
@@ -44,14 +45,32 @@ def test_linear_model_is_the_sum_of_its_written_weights(spark, courses, medium_d
     for row in by_sql("feature_preparation", medium_dir).to_pylist():
         total = weights["intercept", None]
         total += sum(weights[name, None] * row[f"{name}_z"] for name in NUMERIC_INPUTS)
-        total += sum(weights.get((name, row[name]), 0) for name in CATEGORICAL_INPUTS)
+        for name in CATEGORICAL_INPUTS:
+            is_known = row[f"{name.removesuffix('_label')}_slot"] is not None
+            assert ((name, row[name]) in weights) == is_known
+            total += weights[name, row[name]] if is_known else 0
         assert predicted[row["patient_id"], row["treatment"]] == approx(total)
 
 
+def test_ridge_weights_solve_the_normal_equations_of_the_feature_vectors(spark, either_scale):
+    rng = np.random.default_rng(1)
+    rows = [(rng.normal(), kind, rng.normal(9)) for kind in ["a"] * 30 + ["b"] * 5 + ["once", None]]
+    table = frame(spark, "x double, kind string, label double", rows)
+    model = LinearModel.fit(table, ["x"], ["kind"], tolerance=1e-9)
+    encoded = model.encoder.transform(table).select(model.encoder.vector(), "label").collect()
+    x = np.array([[1, *vector.toArray()] for vector, _ in encoded])
+    y = np.array([label for _, label in encoded])
+    expected = np.linalg.solve(x.T @ x + PRIOR_ROWS * np.eye(5), x.T @ (y - y.mean()))
+    expected[0] += y.mean()
+    assert [row.weight for row in model.weights.sort("position").collect()] == approx(expected)
+
+
 def test_tree_model_predicts_the_same_once_loaded(spark, courses, medium_dir, output):
     predictions = models.train_tree_model(courses, output)
     assert_beats_the_mean(spark, predictions, medium_dir, output)
-    loaded = EncodedModel.load(spark, f"{current_version(spark, output)}/model")
+    loaded = MeanLabelModel.load(spark, f"{current_version(spark, output)}/model")
+    columns = ["feature", "category", "n"]
+    assert_same_rows(loaded.lifts.select(columns), loaded.encoder.vocabulary.select(columns))
     again = loaded.predict(spark.createDataFrame(by_sql("model_input", medium_dir)))
     assert_same_rows(again.select(*KEY, "prediction"), predictions.select(*KEY, "prediction"))
 
@@ -108,9 +127,28 @@ def test_odd_courses_all_get_a_finite_score(spark, odd_dir, query):
 
 def test_without_training_rows_a_model_warns_and_predicts_zero(spark):
     table = frame(spark, "x double, kind string, label double", [(3.0, "a", 15.0)])
-    with pytest.warns(UserWarning, match="No training rows"):
-        model = EncodedModel.fit(table.limit(0), ["x"], ["kind"], learning.ridge_regression)
-    assert model.predict(table).first().prediction == 0
+    forest = learning.regression_forest()
+    for kind, options in ((LinearModel, []), (MeanLabelModel, [forest])):
+        with pytest.warns(UserWarning, match="No training rows"):
+            model = kind.fit(table.limit(0), ["x"], ["kind"], *options)
+        assert model.predict(table).first().prediction == 0
+
+
+def test_cross_validation_predicts_each_course_from_the_other_folds(spark, courses, output):
+    predictions = models.cross_validate(courses, output).toPandas()
+    rmse = {}
+    for scheme, rows in predictions.groupby("scheme"):
+        units = rows.groupby(list(models.FOLD_UNITS[scheme])).fold
+        sizes = units.first().value_counts()
+        assert units.nunique().max() == 1 and sizes.max() - sizes.min() <= 1
+        assert sorted(sizes.index) == [1, 2, 3, 4, 5]
+        for fold, held_out in rows.groupby("fold"):
+            assert held_out.baseline.to_numpy() == approx(rows.label[rows.fold != fold].mean())
+        rmse[scheme] = np.sqrt(np.mean((rows.label - rows.prediction).to_numpy() ** 2))
+        assert 0.4 <= rmse[scheme] / np.sqrt(np.mean((rows.label - rows.baseline) ** 2)) <= 0.9
+    assert read_published(spark, output, "errors").count() == 10
+    gap = read_published(spark, output, "gap").first().gap
+    assert gap == approx(rmse["patient"] - rmse["course"])
 
 
 def test_importance_is_the_error_averaged_over_all_swaps(spark):
@@ -119,8 +157,9 @@ def test_importance_is_the_error_averaged_over_all_swaps(spark):
     rows = [(x, kind, x + 9.0 * (kind == "a") + rng.normal()) for x, kind in inputs]
     schema = "x double, kind string, label double"
     table = frame(spark, schema, rows)
-    model = EncodedModel.fit(table, ["x"], ["kind"], learning.ridge_regression)
-    first, second = learning.permutation_importance(model, table).sort("importance_rank").collect()
+    model = LinearModel.fit(table, ["x"], ["kind"])
+    importance = evaluation.permutation_importance(model, table)
+    first, second = importance.sort("importance_rank").collect()
     swapped = [(x, other, label) for x, _, label in rows for _, other in inputs]
     scored = model.predict(frame(spark, schema, swapped)).select("label", "prediction").toPandas()
     assert (first.feature, second.feature) == ("kind", "x")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rehabtally.operators.encoding import FeatureEncoder
 from rehabtally.operators.lookup import Lookup, attach
 from rehabtally.operators.tally import Tally
 from rehabtally.plans.grains import clean, to_episodes
@@ -16,7 +17,8 @@ from rehabtally.session import (
     in_parallel,
     shared_folder,
 )
-from rehabtally.sources.tables import read_table
+from rehabtally.sources.tables import read_table, stream_table
+from rehabtally.streaming.sinks import for_each_batch
 from tests.support import SCALED_OUT, frame, settings, tuples
 
 ROWS = 90_000
@@ -42,13 +44,28 @@ def test_attach_equals_a_plain_join(spark, either_scale, how):
     assert tuples(attached) == tuples(rows.join(table, "key", how))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark):
-    rows = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+@pytest.mark.parametrize("others", [["id"], []])
+def test_a_hot_key_is_spread_over_the_tasks_even_if_its_rows_are_equal(spark, others):
+    rows = spark.range(0, ROWS, 1, 32).selectExpr(*others, "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(ROWS).select(F.col("id").alias("key"), F.col("id").alias("found"))
     with settings(spark, SCALED_OUT | FIXED_PARTITIONS):
         assert largest_task_share(attach(rows, Lookup.of(table, ["key"])), "found") < 0.2
 
 
+def test_a_hot_category_of_a_stream_is_spread_over_the_tasks(spark, tmp_path):
+    rows = spark.range(ROWS).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS kind")
+    rows.write.parquet(str(tmp_path / "arriving"))
+    encoder, shares = FeatureEncoder.fit(rows, [], ["kind"]), []
+    with settings(spark, {THRESHOLD: -1} | FIXED_PARTITIONS):
+        encoded = encoder.transform(stream_table(spark, str(tmp_path / "arriving"), rows.schema))
+
+        def note_share(batch):
+            shares.append(largest_task_share(batch, "kind_slot"))
+
+        for_each_batch(encoded, note_share, str(tmp_path), None).awaitTermination()
+    assert max(shares) < 0.2
+
+
 def test_a_few_long_texts_are_too_large_to_broadcast(spark):
     def joined(length):
         table = spark.range(10).withColumn("text", F.repeat(F.lit("x"), length))
