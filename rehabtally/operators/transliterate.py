@@ -1,21 +1,30 @@
 """Spelling text of any script in plain ASCII.
 
-Spark finds the table's alphabet, which is bounded by Unicode however large the table is. Each
-character is romanized once by ICU, which ships with Spark, and tasks apply the resulting table.
+Spark finds the table's alphabet, which is bounded by Unicode however large the table is. Its
+characters get their spellings from ICU, which ships with Spark, or else from their Unicode names.
+Tasks then spell whole texts, in Python only those that folding does not already make ASCII.
 """
 
+import re
+import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehabtally.functions.text import fold, is_ascii, squeeze_spaces
-from rehabtally.operators.reshape import count_rows, literal_array
+from rehabtally.functions.text import FOLDED_SPELLINGS, fold, is_ascii, squeeze_spaces
+from rehabtally.operators import romanize
+from rehabtally.operators.romanize import DOUBLING, GLIDE, INHERENT_VOWEL, OWN_VOWEL
+
+cloudpickle.register_pickle_by_value(romanize)
 
 # The everyday spellings of Cyrillic letters that ICU would write as one letter with an accent.
-_CYRILLIC_DIGRAPHS = {
+_CYRILLIC = {
     "ё": "io",
     "ж": "zh",
+    "й": "i",
     "х": "kh",
     "ц": "ts",
     "ч": "ch",
@@ -25,44 +34,85 @@ _CYRILLIC_DIGRAPHS = {
     "я": "ia",
 }
 # Signs that carry meaning in a clinical note and that ICU leaves as they are.
-_SIGNS = {"°": "deg", "µ": "u", "≤": "<=", "≥": ">=", "€": "eur", "₺": "tl"}
-
-_ICU_TRANSFORM = "NFKC; Any-Latin; Latin-ASCII; Lower; [:^ASCII:] Remove"
-
+_SIGNS = {
+    "°": "deg",
+    "×": "x",
+    "≤": "<=",
+    "≥": ">=",
+    "↑": "up",
+    "↓": "down",
+    "€": "eur",
+    "£": "ps",
+    "₺": "tl",
+}
+# Kana that lengthen the consonant after them or the vowel before them.
+_KANA = {"っ": DOUBLING, "ッ": DOUBLING, "ー": ""}
+
+_ICU_TRANSFORM = "Any-Latin; Latin-ASCII; Lower"
+_INDIC_SCRIPTS = range(0x0900, 0x0D80)
+_NAMED_SOUND = re.compile(r"(?:LETTER|VOWEL SIGN|VOWEL|SYLLABLE) (?:SMALL |FINAL )?-?([A-Z]+)")
+_VIRAMA_CLASS = 9
+_PAGE_SIZE = 128
 # Characters below this code point fill most texts. They are always spelled, so never searched for.
 _COMMON_LIMIT = 0x180
+_FOLDING = str.maketrans(FOLDED_SPELLINGS)
 
 
 def transliterate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fold text columns and romanize what folding keeps. Symbols without a spelling are dropped."""
-    alphabet = _alphabet(df, columns)
-    spellings = literal_array(_romanize(df.sparkSession, alphabet), "string")
-
-    def spell(character: Column) -> Column:
-        romanized = F.get(spellings, F.instr(F.lit(alphabet), character) - 1)
-        return F.when(is_ascii(character), character).otherwise(romanized)
+    """Fold text columns and romanize what folding keeps. Composed and decomposed forms agree."""
+    spellings, spell = _spellings(df.sparkSession, _alphabet(df, columns)), romanize.romanize
 
-    def respell(text: Column) -> Column:
-        spelled = F.array_join(F.transform(F.split(text, ""), spell), "")
-        return F.when(is_ascii(text), text).otherwise(squeeze_spaces(spelled))
+    @F.arrow_udf("string")
+    def romanized(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode()
+        spelled = [spell(text, spellings) for text in encoded.dictionary.to_pylist()]
+        return pa.array(spelled, pa.string()).take(encoded.indices)
 
-    folded = df.withColumns({name: fold(F.col(name)) for name in columns})
-    return folded.withColumns({name: respell(F.col(name)) for name in columns})
+    folded = df.withColumns({f"_folded_{name}": fold(F.col(name)) for name in columns})
+    results = {}
+    for name in columns:
+        foreign = F.when(~is_ascii(F.col(f"_folded_{name}")), F.col(name))
+        results[name] = F.coalesce(squeeze_spaces(romanized(foreign)), f"_folded_{name}")
+    return folded.withColumns(results).select(*df.columns)
 
 
-def _alphabet(df: DataFrame, columns: Sequence[str]) -> str:
-    """All non-ASCII characters that the folded texts can hold, the frequent first for speed."""
+def _alphabet(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The characters that the texts can hold once normalized, which lie near those they hold."""
     uncommon = F.lit(f"[^\\x00-\\x{{{_COMMON_LIMIT - 1:x}}}]")
-    found = F.explode(F.regexp_extract_all(F.concat_ws("", *columns), uncommon, 0))
-    counts = count_rows(df.select(found.alias("character")))
-    ranked = sorted(counts.select(-F.col("n"), fold(F.col("character"))).collect())
-    # Lower-casing turns a capital sigma at the end of a word into a letter of its own.
-    characters = [*(folded for _, folded in ranked), "ς", *map(chr, range(0x80, _COMMON_LIMIT))]
-    return "".join(dict.fromkeys("".join(characters)))
+    found = F.regexp_extract_all(F.concat_ws("", *columns), uncommon, 0)
+    typed = "".join(c for (c,) in df.select(F.explode(found)).distinct().collect())
+    typed += "".join(map(chr, range(_COMMON_LIMIT)))
+    pages = {ord(c) // _PAGE_SIZE for c in typed + romanize.normalized(typed)} - {0}
+    return [chr(page * _PAGE_SIZE + offset) for page in pages for offset in range(_PAGE_SIZE)]
 
 
-def _romanize(spark: SparkSession, alphabet: str) -> list[str]:
+def _spellings(spark: SparkSession, alphabet: Sequence[str]) -> dict[int, str]:
     icu = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_TRANSFORM)
     by_icu = icu.transliterate("\n".join(alphabet)).split("\n")
-    chosen = _CYRILLIC_DIGRAPHS | _SIGNS
-    return [chosen.get(letter, spelling) for letter, spelling in zip(alphabet, by_icu, strict=True)]
+    pairs = zip(alphabet, by_icu, strict=True)
+    found = {letter: _spelling(letter, latin.translate(_FOLDING)) for letter, latin in pairs}
+    return str.maketrans(found | FOLDED_SPELLINGS | _CYRILLIC | _SIGNS | _KANA)
+
+
+def _spelling(character: str, by_icu: str) -> str:
+    """A character's spelling with the marks for its context, or the character if it has none."""
+    name, kind = unicodedata.name(character, ""), unicodedata.category(character)
+    sound = _NAMED_SOUND.search(name)
+    if kind == "Nd":
+        return str(int(character))
+    if by_icu.isascii():
+        plain = by_icu
+    elif sound:
+        plain = sound[1].lower()
+    else:
+        plain = "" if kind in ("Mn", "Mc", "Me", "Cf") else character
+    if plain.startswith("~") and kind == "Lo":
+        return GLIDE + plain[1:]
+    if ord(character) in _INDIC_SCRIPTS or not by_icu.isascii():
+        if unicodedata.combining(character) == _VIRAMA_CLASS:
+            return OWN_VOWEL
+        if "VOWEL SIGN" in name:
+            return OWN_VOWEL + plain
+        if re.fullmatch("[^aeiou]+a", plain):
+            return OWN_VOWEL * ("SUBJOINED" in name) + plain[:-1] + INHERENT_VOWEL
+    return plain

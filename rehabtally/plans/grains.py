@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehabtally.functions.lists import count_items
-from rehabtally.functions.text import first_number, fold, remove_words
+from rehabtally.functions.text import first_number, fold, remove_words, with_ascii_digits
 from rehabtally.operators.collapse import collapse
 from rehabtally.operators.reshape import present
+from rehabtally.operators.transliterate import transliterate
 from rehabtally.schema import COURSE_KEY, EPISODE_KEY, MEASURES, TEXT_ATTRIBUTES
 
 # The folded words for "left" and "right". Established treatment names omit only the first.
@@ -47,6 +48,7 @@ def to_episodes(cleaned: DataFrame, texts: Sequence[str] = TEXT_ATTRIBUTES) -> D
     """Collapse cleaned records into episodes.
 
     Spark prunes the means that a query does not use, but not the texts: name only those needed.
+    Any further column may be named too, and is reduced by its type.
     """
     return _collapse(cleaned, EPISODE_KEY, texts)
 
@@ -56,5 +58,21 @@ def to_courses(cleaned: DataFrame, texts: Sequence[str] = TEXT_ATTRIBUTES) -> Da
     return _collapse(cleaned, COURSE_KEY, texts)
 
 
+def romanized_episodes(records: DataFrame) -> DataFrame:
+    """The episodes of raw records in any script, with their usual_spelling and n_records.
+
+    Treatments are grouped by their romanized name, and durations may be in any script's digits.
+    """
+    spelled = transliterate(records.withColumn("usual_spelling", F.col("treatment")), ["treatment"])
+    durations = {
+        name: first_number(with_ascii_digits(F.col(f"{name}_text")))
+        for name in ("sessions", "minutes")
+    }
+    columns = [*EPISODE_KEY, "usual_spelling", "n_records", *MEASURES, *TEXT_ATTRIBUTES]
+    cleaned = clean(spelled).withColumns(durations)
+    episodes = collapse(cleaned.select(present(cleaned, columns)), EPISODE_KEY, "n_records")
+    return episodes.select(columns)
+
+
 def _collapse(cleaned: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
     return collapse(cleaned.select(present(cleaned, (*EPISODE_KEY, *MEASURES, *texts))), keys)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rehabtally.operators import sketches
+from rehabtally.operators.misspellings import suggest_spellings
+from rehabtally.operators.reshape import count_rows, drop_nulls
 from rehabtally.operators.transliterate import transliterate
-from rehabtally.plans import quality
-from rehabtally.plans.grains import clean, to_courses, to_episodes
+from rehabtally.plans import grains, quality
+from rehabtally.plans.grains import clean, to_courses, to_episodes, with_clean_treatment
 from rehabtally.queries import inputs
 from rehabtally.schema import RECORD_COLUMNS, TEXT_ATTRIBUTES
-from rehabtally.sources.tables import read_table
+from rehabtally.sources.tables import read_table, spread
 
 # Halfway between the 0.2% share that makes a value dominant and the 0.1% below which it is noise.
 _REPORTED_SHARE = 0.0015
@@ -71,6 +73,13 @@ def treatment_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.treatment_spellings(read_table(spark, data_dir, "visits"))
 
 
+def treatment_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned treatment name, with the commoner name that it is probably mistyped for."""
+    names = with_clean_treatment(inputs.visits(spark, data_dir)).select("treatment")
+    suggestions = suggest_spellings(count_rows(drop_nulls(names, ["treatment"])))
+    return suggestions.withColumnsRenamed({"name": "treatment", "n": "n_records"})
+
+
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first of each set of identical records, with its number of copies."""
     return quality.repeated_records(read_table(spark, data_dir, "visits"))
@@ -86,6 +95,12 @@ def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return transliterate(inputs.visits(spark, data_dir), ("treatment", *TEXT_ATTRIBUTES))
 
 
+def romanized_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes of the records from home and abroad, a treatment's scripts merged."""
+    abroad = spread(read_table(spark, data_dir, "branch_visits"), "row_id")
+    return grains.romanized_episodes(inputs.visits(spark, data_dir).unionByName(abroad))
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts of the raw columns, to size vocabularies before encoding."""
     return sketches.approx_distinct(read_table(spark, data_dir, "visits"), RECORD_COLUMNS)

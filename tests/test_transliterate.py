@@ -1,5 +1,9 @@
+import unicodedata
+
 from rehabtally.operators.transliterate import transliterate
+from rehabtally.plans.grains import romanized_episodes
 from rehabtally.queries.records import transliterate_all_scripts
+from rehabtally.schema import VISIT_SCHEMA
 from tests import odd_tables
 from tests.support import frame, tuples
 
@@ -11,14 +15,40 @@ def test_foreign_entries_meet_their_romanized_spellings(spark):
         "Γόνατο": "gonato",
         "按摩": "anmo",
         "Diz – 90° “Ağrı”": 'diz - 90deg "agri"',
-        "el \U0001f600 bileği": "el bilegi",
+        "el \U0001f600 bileği": "el u1f600 bilegi",
+        "マッサージ きょう ﾘﾊﾋﾞﾘ": "massaji kyou rihabiri",
+        "किताब व्यायाम": "kitaba vyayama",
+        "마사지": "masaji",
+        "ΏΜΟΥ": "omou",
+        "Шейный Лёгких": "sheinyi liogkikh",
+        "Müalicə ↑ ↓ £5 ١٥ 3×10": "mualice up down ps5 15 3x10",
+        "ー": "u30fc",
         "": "",
         None: None,
     }
+    cases |= {unicodedata.normalize("NFD", text): cases[text] for text in cases if text}
     table = frame(spark, "typed string, text string", [(text, text) for text in cases])
     assert dict(tuples(transliterate(table, ["text"]))) == cases
 
 
+def test_no_letter_or_symbol_is_erased_and_unrelated_names_stay_apart(spark):
+    signs = [chr(code) for code in range(0x80, 0x20000, 23)]
+    signs = [sign for sign in signs if unicodedata.category(sign)[0] in "LS"]
+    names = ["ព្យាបាល", "ខ្នង", "ນວດ", "ເຂົ່າ", "བསྐུ་མཉེ", "སྒལ་པ"]
+    table = frame(spark, "typed string, text string", [(text, text) for text in signs + names])
+    spelled = dict(tuples(transliterate(table, ["text"])))
+    assert all(text and text.isascii() for text in spelled.values())
+    assert len({spelled[name] for name in names}) == len(names)
+
+
+def test_a_course_typed_in_two_scripts_is_one_episode(spark):
+    typed = [("Сол Массаж Спины", "١٥"), ("MASSAZH spiny", "１５ Seans"), ("MASSAZH spiny", "15")]
+    rows = [{"patient_id": 1, "treatment": name, "sessions_text": length} for name, length in typed]
+    [episode] = romanized_episodes(frame(spark, VISIT_SCHEMA, rows)).collect()
+    assert episode[:5] == (1, "massazh spiny", 15, "MASSAZH spiny", 3)
+    assert episode.sessions_text == "15"
+
+
 def test_every_record_is_kept_and_all_its_texts_are_ascii(spark, odd_dir):
     found = transliterate_all_scripts(spark, odd_dir).sort("row_id").toArrow().to_pylist()
     for row, typed in zip(found, odd_tables.visits(), strict=True):
