@@ -27,6 +27,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The address of the file system that a path lies in, and the absolute path within it."""
+    system, target = _resolve(spark, path)
+    return system.getUri().toString(), system.makeQualified(target).toUri().getPath()
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a new file, which appears whole or not at all. An existing one is an error."""
     system, target = _resolve(spark, path)

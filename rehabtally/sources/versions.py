@@ -1,45 +1,40 @@
 """Publishing a job's output whole or not at all.
 
-Each run writes a new numbered subfolder of the output folder and marks it complete as its last
-act. The newest complete version *is* the output. A rerun therefore replaces it in one step,
-readers never see half of a run, and nothing relies on renaming folders, which object stores
-cannot do atomically. Earlier versions are left for the owner of the folder to expire.
+Each run writes a new subfolder of the output folder and, as its last act, names it in the next
+numbered file of a commit log. The version named last *is* the output. A rerun therefore replaces it
+in one step, readers never see half of a run, and nothing relies on renaming or listing folders,
+which object stores do slowly. Earlier versions are left for the owner of the folder to delete.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from rehabtally.sources import files
 
-_MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]+")
 
 
 @contextmanager
 def new_version(spark: SparkSession, output: str) -> Iterator[str]:
-    """Yield an empty folder that becomes the current version if the block succeeds."""
-    names = _version_names(spark, output)
-    number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
+    """Yield an empty folder that becomes the current version if the block succeeds.
+
+    It fails if another run has published meanwhile.
+    """
+    number = _last_number(spark, output) + 1
     with files.draft_folder(spark, f"{output}/v{number:08d}") as folder:
         yield folder
-        files.write_json(spark, f"{folder}/{_MARKER}", {"version": number})
-
-
-def complete_versions(spark: SparkSession, output: str) -> Iterator[str]:
-    """The folders of the finished runs, newest first."""
-    folders = (f"{output}/{name}" for name in reversed(_version_names(spark, output)))
-    return (folder for folder in folders if files.exists(spark, f"{folder}/{_MARKER}"))
+        files.write_json(spark, _commit(output, number), {"name": folder.rpartition("/")[2]})
 
 
 def current_version(spark: SparkSession, output: str) -> str:
     """The folder of the last finished run."""
-    folder = next(complete_versions(spark, output), None)
-    if folder is None:
+    number = _last_number(spark, output)
+    if not number:
         raise FileNotFoundError(f"No run has finished in {output}")
-    return folder
+    return f"{output}/{files.read_json(spark, _commit(output, number))['name']}"
 
 
 def pinned_version(spark: SparkSession, output: str, pin: str) -> str:
@@ -53,8 +48,33 @@ def pinned_version(spark: SparkSession, output: str, pin: str) -> str:
 
 
 def has_version(spark: SparkSession, output: str) -> bool:
-    return any(complete_versions(spark, output))
+    return files.exists(spark, _commit(output, 1))
+
 
+def expired_versions(
+    spark: SparkSession, output: str, keep: int = 1, in_use: Collection[str] = ()
+) -> list[str]:
+    """The version folders before the last ``keep``, those of killed runs too, unless ``in_use``.
 
-def _version_names(spark: SparkSession, output: str) -> list[str]:
-    return [name for name in files.names_in(spark, output) if _VERSION_NAME.fullmatch(name)]
+    Keep enough for running readers, and for any stream that has pinned a version.
+    """
+    last_expired = _last_number(spark, output) - max(1, keep)
+    versions = filter(None, map(_VERSION_NAME.fullmatch, files.names_in(spark, output)))
+    old = (version[0] for version in versions if int(version[1]) <= last_expired)
+    return [f"{output}/{name}" for name in old if name not in in_use]
+
+
+def _commit(output: str, number: int) -> str:
+    return f"{output}/_commits/{number:08d}.json"
+
+
+def _last_number(spark: SparkSession, output: str) -> int:
+    """Commits are numbered from 1 without gaps, so doubling and then halving finds the last."""
+    number, stride = 0, 1
+    while files.exists(spark, _commit(output, stride)):
+        number, stride = stride, 2 * stride
+    stride = number
+    while stride := stride // 2:
+        if files.exists(spark, _commit(output, number + stride)):
+            number += stride
+    return number

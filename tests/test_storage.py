@@ -1,12 +1,15 @@
+import shutil
 from pathlib import Path
 
 import pytest
 
 from rehabtally.jobs.store import RecordStore
-from rehabtally.schema import FEED_SCHEMA
-from rehabtally.sources.keyed_table import KeyedTable
+from rehabtally.operators.lookup import Lookup
+from rehabtally.schema import FEED_SCHEMA, VISIT_SCHEMA
+from rehabtally.sources import files
+from rehabtally.sources.keyed_table import KeyedTables, versions_in_use
 from rehabtally.sources.tables import publish_table, read_published, read_table, write_table
-from rehabtally.sources.versions import current_version, new_version
+from rehabtally.sources.versions import current_version, expired_versions, new_version
 from tests import odd_tables
 from tests.support import assert_same_rows, by_sql, frame, tuples
 
@@ -38,7 +41,7 @@ def test_the_remains_of_a_killed_run_are_never_read(spark, output):
 
 
 def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, output):
-    table = KeyedTable(spark, output, ["id"], max_change_sets=3)
+    tables = KeyedTables(spark, output, {"texts": ["id"]}, max_change_sets=3)
     steps = [
         [(1, "a", False), (2, "b", False), (3, None, True)],
         [(1, None, True), (3, "c", False)],
@@ -48,18 +51,58 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, outpu
     ]
     expected = {}
     for changes in steps:
-        table.merge(frame(spark, "id int, text string, _deleted boolean", changes))
+        tables.merge(texts=frame(spark, "id int, text string, _deleted boolean", changes))
         expected |= {key: (text, deleted) for key, text, deleted in changes}
         kept = [(key, text) for key, (text, deleted) in expected.items() if not deleted]
-        assert tuples(table.read()) == sorted(kept)
-    assert len(list(Path(output).glob("*/snapshot"))) == 2
+        assert tuples(tables.read("texts")) == sorted(kept)
+    assert len(list(Path(output).glob("*/texts/snapshot"))) == 2
+
+
+def test_small_changes_spare_the_snapshot_and_expired_versions_can_go(spark, output, monkeypatch):
+    tables = KeyedTables(spark, output, {"squares": ["id"]}, max_change_sets=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "names_in", None)
+        tables.merge(squares=spark.range(50_000).selectExpr("id", "id * id AS square"))
+        for key in range(5):
+            tables.merge(squares=frame(spark, "id long, square long", [(key, -1)]))
+    assert len(list(Path(output).glob("*/squares/snapshot"))) == 1
+    expired = expired_versions(spark, output, in_use=versions_in_use(spark, output))
+    assert [Path(folder).name[:9] for folder in expired] == [f"v0000000{n}" for n in range(2, 6)]
+    for folder in expired:
+        shutil.rmtree(folder)
+    for step in (4999, 7):
+        wanted = Lookup.of(spark.range(3, 50_000, step), ["id"])
+        expected = [(3, -1), *((n, n * n) for n in range(3 + step, 50_000, step))]
+        assert tuples(tables.read("squares", matching=wanted)) == expected
+
+
+def test_each_kind_of_change_by_hand(spark, output):
+    def record(row_id, treatment, age, **more):
+        course = {"patient_id": 1, "treatment": treatment, "sessions_text": "15"}
+        return {"row_id": row_id, "age": age, **course, **more}
+
+    store = RecordStore(spark, output)
+    visits = [record(1, "a", 30), record(2, "a", 40), record(3, "b", 50), record(4, "c", 60)]
+    store.load(frame(spark, VISIT_SCHEMA, visits))
+    store.track_episodes()
+    moved, withdrawn = record(2, "d", 40), record(3, None, None, voided=True)
+    respelled, repeated = record(4, "Sol C", 60), record(5, "c", 60)
+    sent = [moved, withdrawn, respelled, repeated]
+    messages = [{"message_id": n, "sent_at": odd_tables.START, **m} for n, m in enumerate(sent)]
+    changed = store.apply(frame(spark, FEED_SCHEMA, messages))
+    assert tuples(changed, "treatment", "change", "age") == [
+        ("a", "update", 30),
+        ("b", "delete", None),
+        ("d", "insert", 40),
+    ]
+    assert tuples(store.episodes(), "treatment", "age") == [("a", 30), ("c", 60), ("d", 40)]
 
 
 def test_an_interrupted_and_repeated_merge_ends_in_the_same_tables(
     spark, odd_dir, output, monkeypatch
 ):
     messages = frame(spark, FEED_SCHEMA, odd_tables.messages())
-    merge = KeyedTable.merge
+    write_json = files.write_json
 
     def run() -> RecordStore:
         store = RecordStore(spark, output)
@@ -68,13 +111,13 @@ def test_an_interrupted_and_repeated_merge_ends_in_the_same_tables(
         store.apply(messages)
         return store
 
-    def stop_before_the_records(table, changes):
-        if table.folder.endswith("records"):
+    def stop_before_the_last_commit(session, path, content):
+        if path.endswith("00000003.json"):
             raise InterruptedError
-        merge(table, changes)
+        write_json(session, path, content)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "merge", stop_before_the_records)
+        patch.setattr(files, "write_json", stop_before_the_last_commit)
         run()
     store = run()
     assert store.apply(messages).isEmpty()
