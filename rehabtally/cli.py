@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rehabtally.jobs import features, models, report
+from rehabtally.jobs.extra_columns import collapse_workbooks
 from rehabtally.jobs.ingest import ingest_workbooks
 from rehabtally.jobs.store import RecordStore
 from rehabtally.plans.grains import clean, to_courses
@@ -15,9 +16,10 @@ from rehabtally.plans.modelling import TEXT_INPUTS
 from rehabtally.plans.uploads import audit
 from rehabtally.schema import FEED_SCHEMA, REFERRAL_SCHEMA, WORKBOOK_SCHEMA
 from rehabtally.session import build_session
-from rehabtally.sources.tables import publish_table, stream_table
-from rehabtally.sources.versions import current_version, has_version
-from rehabtally.sources.workbooks import read_workbook_files
+from rehabtally.sources.keyed_table import versions_in_use
+from rehabtally.sources.tables import publish_table, scratch_table, stream_table
+from rehabtally.sources.versions import current_version, expired_versions, has_version
+from rehabtally.sources.workbook_folder import read_workbook_files
 from rehabtally.streaming import feed, referrals, uploads
 
 _TRAINERS = {
@@ -26,6 +28,7 @@ _TRAINERS = {
     "forest": models.train_tree_model,
     "classifier": models.train_standard_classifier,
     "importance": models.rank_inputs,
+    "cross-validation": models.cross_validate,
 }
 
 
@@ -39,6 +42,11 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     publish_table(audit(read_workbook_files(spark, args.input)), args.output, "audit")
 
 
+def _collapse(spark: SparkSession, args: Namespace) -> None:
+    """Write episodes and courses that keep every column which a clinic added to its sheets."""
+    collapse_workbooks(read_workbook_files(spark, args.input), args.output)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the report on what drives treatment length."""
     if args.parquet:
@@ -63,7 +71,7 @@ def _encode(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model of treatment length."""
     courses = to_courses(clean(spark.read.parquet(args.input)), TEXT_INPUTS)
-    _TRAINERS[args.model](courses, args.output)
+    _TRAINERS[args.model](scratch_table(courses), args.output)
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +91,13 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     RecordStore(spark, args.output).apply(spark.read.parquet(args.input))
 
 
+def _expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the version folders of an output that are no longer read and can be deleted."""
+    in_use = versions_in_use(spark, args.output)
+    for folder in expired_versions(spark, args.output, args.keep, in_use):
+        print(folder)
+
+
 def _stream_merge(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Apply feed messages to a store as they arrive."""
     store = RecordStore(spark, args.output)
@@ -146,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("ingest", _ingest, files)
     add("audit", _audit, files)
+    add("collapse", _collapse, files)
     for job in (add("report", _report, files), add("features", _features, files)):
         job.add_argument("--parquet", action="store_true", help=f"the input is a {records}")
     add("encode", _encode, new_courses, using="features")
@@ -160,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     add("stream-alerts", _stream_alerts, messages, using="report")
     add("stream-encode", _stream_encode, new_courses, using="features")
     add("stream-ingest", _stream_ingest, upload_table)
+    expired = jobs.add_parser("expired", help=_expired.__doc__, description=_expired.__doc__)
+    expired.set_defaults(run=_expired)
+    expired.add_argument("output", help="output folder of any job")
+    expired.add_argument("--keep", type=int, default=2, help="how many recent versions to spare")
     return parser
 
 
@@ -169,4 +189,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if stream := args.run(spark, args):
         stream.awaitTermination()
-    print(current_version(spark, args.output) if has_version(spark, args.output) else args.output)
+    if args.run is not _expired:
+        is_versioned = has_version(spark, args.output) and not versions_in_use(spark, args.output)
+        print(current_version(spark, args.output) if is_versioned else args.output)

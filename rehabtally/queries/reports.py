@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rehabtally.jobs.extra_columns import collapse_workbooks
 from rehabtally.jobs.features import features_from_workbooks
 from rehabtally.jobs.ingest import ingest_workbooks
 from rehabtally.jobs.report import report_on_records, report_on_workbooks
@@ -39,6 +40,12 @@ def workbook_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schema(inputs.workbooks(spark, data_dir))
 
 
+def collapse_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per episode, the mean or usual value of each column that a clinic added to its sheets."""
+    output = fresh_folder(spark, "extra-columns")
+    return collapse_workbooks(inputs.workbooks(spark, data_dir), output)
+
+
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole report on the record table, and return its main findings."""
     return report_on_records(inputs.visits(spark, data_dir), fresh_folder(spark, "report"))

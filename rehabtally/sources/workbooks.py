@@ -4,17 +4,20 @@ A file is parsed by one task and nothing is shuffled, so loading scales with the
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rehabtally.operators.reshape import literal_array, literal_table
+from rehabtally.operators.reshape import literal_array
 from rehabtally.schema import INTEGER_COLUMNS, KEY_HEADERS, SHEET_HEADERS
 from rehabtally.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 OK, UNREADABLE, MISSING_KEY_HEADER = "ok", "unreadable", "missing_key_header"
+CLASHING_ID = "clashing_id"
+
+_CLASH_REASON = "Its name gives the same id as "
 
 # Cell texts that mean "no value", as spreadsheet and statistics programs write them.
 MISSING_MARKERS = (
@@ -40,31 +43,18 @@ MISSING_MARKERS = (
 )
 
 
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The workbook_id, file_name and content of one XLSX file, or of each one in a folder.
+def sheet_rows(workbooks: DataFrame) -> DataFrame:
+    """The untyped rows of each file's first sheet, less those whose cells are all missing.
 
-    A file ``<number>.xlsx`` has that number as its id. Any other name is hashed to a negative id.
+    A file that ``clashes_with`` another, where the table has that column, is not opened.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    contents = found.select(_file_name("_metadata.file_path"), "content")
-    if listed := found.inputFiles():
-        # Spark lists empty files but does not scan them, and they too have to be rejected.
-        names = literal_table(spark, uri=listed).select(_file_name("uri"))
-        empty = names.join(contents.select("file_name"), "file_name", "left_anti")
-        contents = contents.unionByName(empty.withColumn("content", F.lit(b"")))
-    number = F.regexp_extract("file_name", r"^(-?[0-9]+)\.xlsx$", 1).try_cast("bigint")
-    workbook_id = F.coalesce(number, F.xxhash64("file_name").bitwiseOR(-(2**63)))
-    return contents.select(workbook_id.alias("workbook_id"), "*")
-
-
-def _file_name(uri: str) -> Column:
-    # In a file URI a plus sign stands for itself and not for a space.
-    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
-
-
-def sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """The untyped rows of each file's first sheet, less those whose cells are all missing."""
+    if "clashes_with" in workbooks.columns:
+        error = F.concat(F.lit(_CLASH_REASON), "clashes_with")
+        clashes = workbooks.filter(error.isNotNull()).select(
+            "workbook_id", F.lit(xlsx.HEADER_ROW).alias("sheet_row"), error.alias("error")
+        )
+        others = sheet_rows(workbooks.filter(error.isNull()).drop("clashes_with"))
+        return others.unionByName(clashes, allowMissingColumns=True)
     stored = workbooks.select("workbook_id", "content").mapInArrow(
         xlsx.read_sheets, from_arrow_schema(xlsx.ROW_SCHEMA)
     )
@@ -90,20 +80,28 @@ def is_whole(text: Column) -> Column:
 
 
 def parse_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Check each file against the record schema and type its rows. ``workbooks`` may be a stream.
+    """Check each file against the record schema and type its rows. The files may be a stream."""
+    return typed_rows(sheet_rows(workbooks))
 
-    Each row has its file's status, its n_bad_cells and the 13 record columns; an absent header
-    gives nulls. The row that stands for a file has its missing_headers and, if the file is
-    rejected, the reason.
+
+def typed_rows(rows: DataFrame, *extras: Column) -> DataFrame:
+    """Each sheet row with its file's status, its n_bad_cells, the 13 record columns and ``extras``.
+
+    An absent header gives nulls. The row that stands for a file has its missing_headers and, if the
+    file is rejected, the reason.
     """
     unreadable = F.col("error").isNotNull()
     lacking = F.array_except(F.lit(list(KEY_HEADERS)), "headers")
-    status = F.when(unreadable, UNREADABLE).when(F.size(lacking) > 0, MISSING_KEY_HEADER)
+    status = (
+        F.when(F.col("error").startswith(_CLASH_REASON), CLASHING_ID)
+        .when(unreadable, UNREADABLE)
+        .when(F.size(lacking) > 0, MISSING_KEY_HEADER)
+    )
     reason = F.coalesce("error", F.concat(F.lit("Row 1 lacks "), F.array_join(lacking, ", ")))
     absent = F.array_join(F.array_except(F.lit(sorted(SHEET_HEADERS)), "headers"), ",")
     integers = [header for header, name in SHEET_HEADERS.items() if name in INTEGER_COLUMNS]
     bad_cells = sum((_text(h).isNotNull() & _integer(h).isNull()).cast("bigint") for h in integers)
-    return sheet_rows(workbooks).select(
+    return rows.select(
         "workbook_id",
         "sheet_row",
         status.otherwise(OK).alias("status"),
@@ -114,9 +112,23 @@ def parse_workbooks(workbooks: DataFrame) -> DataFrame:
             (_integer(header) if header in integers else _text(header)).alias(name)
             for header, name in SHEET_HEADERS.items()
         ),
+        *extras,
     )
 
 
+def extra_cells() -> Column:
+    """A sheet row's filled cells under a clinic's own headers, as (header, text, is_numeric)."""
+
+    def cell(header: Column, index: Column) -> Column:
+        text = F.get("texts", index)
+        is_leftmost = F.array_position("headers", header) == index + 1
+        is_extra = ~header.isin(*SHEET_HEADERS) & is_filled(header) & is_leftmost & is_filled(text)
+        numeric = is_numeric(text, F.get("is_number", index)).alias("is_numeric")
+        return F.when(is_extra, F.struct(header.alias("header"), text.alias("text"), numeric))
+
+    return F.array_compact(F.transform("headers", cell))
+
+
 def loaded_records(parsed: DataFrame) -> DataFrame:
     """The records of the accepted files, keyed by workbook_id and sheet_row."""
     accepted = parsed.filter(~is_file_row() & (F.col("status") == OK))

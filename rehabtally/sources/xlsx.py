@@ -55,26 +55,34 @@ def read_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _file_rows(content: bytes) -> Iterator[tuple]:
+    """A file gives no row unless it can be read to its end, so a long sheet is read twice."""
+    header: Cells = {}
+    last_use: dict[int, int] = {}
+    held: list[tuple[int, Cells]] = []
     try:
-        sheet = _first_sheet(content)
-    except MemoryError:
-        raise
+        for place, (number, cells) in enumerate(_first_sheet(content)):
+            last_use[number] = place
+            if number == HEADER_ROW:
+                header = cells
+            if place < _ROWS_PER_BATCH:
+                held.append((number, cells))
     except Exception as error:
         # Damaged archives raise a dozen unrelated error types, and none may stop the other files.
         yield HEADER_ROW, f"{type(error).__name__}: {error}", None, None, None
         return
-    header = sheet.pop(HEADER_ROW, {})
     columns = sorted(header)
     headers = [header[column][0] for column in columns]
     yield HEADER_ROW, None, headers, [], []
-    for number, cells in sheet.items():
-        lined_up = [cells.pop(column, _NO_CELL) for column in columns]
-        texts, is_number = zip(*lined_up, *cells.values())
-        yield number, None, headers, texts, is_number
+    rows = held if len(held) < _ROWS_PER_BATCH else _first_sheet(content)
+    for place, (number, cells) in enumerate(rows):
+        if number != HEADER_ROW and last_use[number] == place:
+            lined_up = [cells.pop(column, _NO_CELL) for column in columns]
+            texts, is_number = zip(*lined_up, *cells.values())
+            yield number, None, headers, texts, is_number
 
 
-def _first_sheet(content: bytes) -> dict[int, Cells]:
-    """The filled cells of the first sheet in tab order, by row number and column number."""
+def _first_sheet(content: bytes) -> Iterator[tuple[int, Cells]]:
+    """Each row number of the first sheet in tab order, with its filled cells by column number."""
     archive = ZipFile(io.BytesIO(content))
     [book_path] = _related(archive, "", "officeDocument").values()
     book = ElementTree.fromstring(archive.read(book_path))
@@ -88,14 +96,13 @@ def _first_sheet(content: bytes) -> dict[int, Cells]:
         for path in _related(archive, book_path, "sharedStrings").values()
         for item in _elements(archive, path, f"{namespace}si")
     ]
-    sheet, number = {}, 0
+    number = 0
     for row in _elements(archive, sheet_path, f"{namespace}row"):
         number = int(row.get("r", number + 1))
         if not HEADER_ROW <= number <= _MAX_SHEET_ROW:
             raise ValueError(f"row number {number} is outside the sheet")
         if cells := _cells(row, namespace, shared):
-            sheet[number] = cells
-    return sheet
+            yield number, cells
 
 
 def _related(archive: ZipFile, part: str, kind: str) -> dict[str, str]:

@@ -2,11 +2,14 @@
 
 import pytest
 
+from rehabtally.jobs.extra_columns import collapse_workbooks
 from rehabtally.jobs.ingest import ingest_workbooks
 from rehabtally.plans.uploads import audit, infer_schema, with_row_id
 from rehabtally.queries import reports
 from rehabtally.schema import KEY_HEADERS, RECORD_COLUMNS, SHEET_HEADERS
 from rehabtally.sources import workbooks as sheets
+from rehabtally.sources.tables import read_published
+from rehabtally.sources.workbook_folder import read_workbook_files
 from tests import odd_tables
 from tests.support import frame, tuples
 from tests.workbook_files import Raw, record_sheet, workbook
@@ -108,23 +111,55 @@ def test_one_schema_is_inferred_across_differing_files(spark):
 def test_a_folder_is_read_with_its_empty_files(spark, tmp_path):
     for name, content in {"003.xlsx": b"abc", "12.xlsx": b"", "notes.txt": b"x"}.items():
         (tmp_path / name).write_bytes(content)
-    assert tuples(sheets.read_workbook_files(spark, str(tmp_path))) == [
-        (3, "003.xlsx", b"abc"),
-        (12, "12.xlsx", b""),
+    assert tuples(read_workbook_files(spark, str(tmp_path))) == [
+        (3, "003.xlsx", b"abc", None),
+        (12, "12.xlsx", b"", None),
     ]
 
 
+def test_every_file_of_a_folder_is_accepted_or_quarantined(spark, tmp_path, output):
+    for name in ("3.xlsx", "003.xlsx", "4.XLSX", "_5.xlsx"):
+        (tmp_path / name).write_bytes(workbook([KEYS, [1]]))
+    (tmp_path / "6.xlsx").touch()
+    loaded = ingest_workbooks(read_workbook_files(spark, str(tmp_path)), output)
+    (hashed, _), *numbered = tuples(loaded.records, "workbook_id", "sheet_row")
+    assert hashed < 0 and numbered == [(3, 2), (4, 2)] and loaded.accepted_files.count() == 3
+    clash, empty = tuples(loaded.quarantine, "file_name", "status", "reason")
+    assert clash == ("003.xlsx", "clashing_id", "Its name gives the same id as 3.xlsx")
+    assert empty[:2] == ("6.xlsx", "unreadable")
+
+
+def test_added_columns_are_typed_across_files_and_reduced(spark, either_scale, output):
+    added = ["Kilo", "Oda.No", "kilo", "Kilo", "NA"]
+    first = [[*KEYS, *added], [1, "Diz", "15", 70.5, 7, "b", 9, "x"]]
+    second = [["Oda.No", "Kilo", *KEYS], ["7a", "80", 1, "diz", "15"], ["7a", 90, 1, "diz", "10"]]
+    rejected = [["Kilo"], ["heavy"]]
+    files = enumerate(map(workbook, (first, second, rejected)))
+    extras = collapse_workbooks(frame(spark, "workbook_id long, content binary", files), output)
+    assert [row[2:] for row in tuples(extras)] == [
+        (10, "Kilo", 1, 90, None),
+        (10, "Oda.No", 1, None, "7a"),
+        (15, "Kilo", 2, 75.25, None),
+        (15, "Oda.No", 2, None, "7"),
+        (15, "kilo", 1, None, "b"),
+    ]
+    columns = ("sessions", "extra_kilo", "extra_oda_no", "extra_kilo_")
+    episodes, courses = (read_published(spark, output, name) for name in ("episodes", "courses"))
+    assert tuples(episodes, *columns) == [(10, 90, "7a", None), (15, 75.25, "7", "b")]
+    assert tuples(courses, *columns) == [(40 / 3, 240.5 / 3, "7a", "b")]
+
+
 def test_freely_named_files_are_loaded_or_quarantined_by_name(spark, tmp_path, output):
     (tmp_path / "march.xlsx").write_bytes(workbook([KEYS, [1]]))
     (tmp_path / "a+b 100%.xlsx").write_bytes(b"abc")
-    assert sheets.read_workbook_files(spark, str(tmp_path / "march.xlsx")).count() == 1
-    loaded = ingest_workbooks(sheets.read_workbook_files(spark, str(tmp_path)), output)
+    assert read_workbook_files(spark, str(tmp_path / "march.xlsx")).count() == 1
+    loaded = ingest_workbooks(read_workbook_files(spark, str(tmp_path)), output)
     assert loaded.records.filter("workbook_id < 0").count() == 1
     assert tuples(loaded.quarantine, "file_name") == [("a+b 100%.xlsx",)]
 
 
 def test_a_folder_without_files_loads_nothing(spark, tmp_path):
-    assert sheets.read_workbook_files(spark, str(tmp_path)).isEmpty()
+    assert read_workbook_files(spark, str(tmp_path)).isEmpty()
 
 
 def test_row_ids_rise_with_file_and_row(spark, either_scale):
