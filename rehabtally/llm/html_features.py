@@ -16,11 +16,13 @@ PRIOR_WEIGHTS = {
     "ends_sentence": 0.5,
     "is_paragraph": 0.5,
     "is_headline": 3.0,
+    "repeats_title": 3.0,
     "in_text_container": 3.5,
     "is_notice": -2.0,
 }
 
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+_SIDE_TAGS = frozenset("aside dialog footer header menu nav search".split())
+_BOILERPLATE_TAGS = _SIDE_TAGS | {"form"}
 # Words by which sites commonly name the parts of a page.
 _BOILERPLATE_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner bottombar
@@ -83,7 +85,8 @@ def _features(block: Block, title: str, in_container: bool) -> list[float]:
         1 - _plain_characters(block) / sum(size for _, size in block.runs),
         text[-1] in _SENTENCE_ENDS,
         tag == "p",
-        tag == "h1" or (tag in HEADINGS and text in title),
+        tag == "h1",
+        2 * len(text) > len(title) and text in title,
         in_container,
         len(text) <= _MAX_NOTICE_CHARACTERS and bool(_NOTICE.search(text.lower())),
     ]
@@ -112,13 +115,15 @@ def _frames(page: Page) -> tuple[set[Element], set[Element]]:
     sizes: Counter[Element] = Counter()
     for block in page.blocks:
         sizes[block.element] += len(block.text)
-    with_main, titled = set(), set()
+    titled, with_main, with_article = set(), set(), set()
     for element in reversed(page.elements[1:]):
         sizes[element.parent] += sizes[element]
-        for tag, holders in (("main", with_main), ("h1", titled)):
-            if element.tag == tag or element in holders:
+        for tag, holders in (("h1", titled), ("main", with_main), ("article", with_article)):
+            is_one = element.tag == tag and (tag != "article" or element in titled)
+            if is_one or element in holders:
                 holders.update((element, element.parent))
-    return with_main | {e for e in titled if 2 * sizes[e] > sizes[page.elements[0]]}, titled
+    dominant = {element for element in titled if 2 * sizes[element] > sizes[page.elements[0]]}
+    return with_main | dominant | {e for e in with_article if e.tag not in _SIDE_TAGS}, titled
 
 
 def _block_mark(block: Block, marks: dict[Element, int]) -> int:
@@ -126,7 +131,7 @@ def _block_mark(block: Block, marks: dict[Element, int]) -> int:
 
 
 def _text_container(page: Page, block_marks: list[int]) -> set[Element]:
-    """The element whose own paragraphs hold the most plain text, with all that it contains."""
+    """The element whose paragraphs hold the most plain text, or its article, with all within."""
     credit: Counter[Element] = Counter()
     best_mark = max([0, *block_marks])
     for block, mark in zip(page.blocks, block_marks):
@@ -136,13 +141,19 @@ def _text_container(page: Page, block_marks: list[int]) -> set[Element]:
             credit[holder] += size
             if holder.parent:
                 credit[holder.parent] += _OUTER_CONTAINER_CREDIT * size
-    inside = {element for element, _ in credit.most_common(1)}
+    inside = {_enclosing_article(element) or element for element, _ in credit.most_common(1)}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
     return inside
 
 
+def _enclosing_article(element: Element | None) -> Element | None:
+    while element and element.tag != "article":
+        element = element.parent
+    return element
+
+
 def _plain_characters(block: Block) -> int:
     return sum(size for element, size in block.runs if not element.is_link)
 

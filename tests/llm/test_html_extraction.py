@@ -28,6 +28,10 @@ LAYOUTS = {
         <div class=sidebar><p>{REMARK}</p></div></div>""",
     "no names": f"""<div>{MENU}</div><div><div>{OPENING}{CLOSING}</div></div>
         <div><div><b>reader1</b><p>{REMARK}</p></div></div><div>&copy; Somebody</div>""",
+    "long discussion": f"""<article class="post has-comments"><section>{OPENING}</section>
+        <section>{CLOSING}</section></article><ol class=responses>{f"<li>{REMARK}" * 9}</ol>""",
+    "headline apart": f"""<title>A title</title><div>Site</div><h1>A title</h1>
+        <div class=content><p>{FIRST}</p><p>Short.</p>{CLOSING}</div>""",
     "table in a form": f"<form><table><tr><td>{MENU}<td>{OPENING}{CLOSING}<tr><td>Imprint</table>",
     "article header": f"""<article><header><h1>A title</h1></header><p>{FIRST}</p><p>Short.</p>
         <p hidden>{REMARK}</p><script>let end = "</p>";</script><!-- <p>old</p> -->{CLOSING}""",
