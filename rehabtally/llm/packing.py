@@ -4,15 +4,18 @@ A batch pads its sequences to the upper bound of their bucket. Dynamic programmi
 histogram of lengths finds the bounds with the least padding.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rehabtally.llm.columns import SPACE, WORD, or_empty, unwrapped, word_count, wrapped
+from rehabtally.llm.tasks import map_texts
 from rehabtally.operators.reshape import literal_array
 from rehabtally.session import checkpoint, shuffle_partitions
+from rehabtally.sources.tables import scratch_table
 
 _LANES_PER_PARTITION = 4
 _MAX_LANES = 1 << 16
@@ -23,11 +26,19 @@ def pack_documents(
     max_length: int = 2048,
     token_budget: int = 65536,
     buckets: int = 16,
+    tokenizer_path: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The sequences of :func:`cut_sequences`, each with its place from :func:`batch_sequences`."""
-    sequences = cut_sequences(docs, max_length, id_col, text_col)
+    """Whole documents as sequences, each with its place from :func:`batch_sequences`.
+
+    Tokens are words (:func:`cut_sequences`) unless a tokenizer is named (:func:`encode_sequences`).
+    """
+    if tokenizer_path:
+        encoded = encode_sequences(docs, max_length, tokenizer_path, id_col, text_col)
+        sequences = scratch_table(encoded)
+    else:
+        sequences = cut_sequences(docs, max_length, id_col, text_col)
     return batch_sequences(sequences, "n_tokens", [id_col, "piece"], token_budget, buckets)
 
 
@@ -53,6 +64,31 @@ def cut_sequences(
     )
 
 
+def encode_sequences(
+    docs: DataFrame, max_length: int, tokenizer_path: str, id_col: str, text_col: str
+) -> DataFrame:
+    """As :func:`cut_sequences`, with the token_ids of a ``tokenizers`` JSON file, not the text."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(texts: Sequence[bytes]) -> list[list]:
+        pieces = []
+        for text in texts:
+            ids = tokenizer.encode(text.decode(errors="replace")).ids
+            pieces.append([ids[at : at + max_length] for at in range(0, len(ids) or 1, max_length)])
+        return [pieces]
+
+    encoded = map_texts(docs, encode, "pieces array<array<int>>", [id_col], text_col)
+    return encoded.select(id_col, F.posexplode("pieces").alias("piece", "token_ids")).select(
+        id_col,
+        "piece",
+        (F.col("piece").cast("long") * max_length).alias("first_token"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+    )
+
+
 def batch_sequences(
     sequences: DataFrame, length_col: str, id_cols: list[str], token_budget: int, buckets: int
 ) -> DataFrame:

@@ -3,10 +3,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from rehabtally.llm.packing import batch_sequences, optimal_bounds, pack_documents
 from tests.llm.corpora import documents, odd_texts, prose, words_of
-from tests.support import frame
+from tests.support import frame, tuples
 
 
 def test_no_other_bounds_pad_less():
@@ -44,6 +45,15 @@ def test_batches_are_full_within_budget_and_hold_every_text(spark):
     assert len(unfilled) == len(set(unfilled))
 
 
+def test_a_named_tokenizer_decides_the_lengths(spark, tmp_path):
+    tokenizer, path = Tokenizer(models.WordLevel({"?": 0, "a": 1}, "?")), str(tmp_path / "t.json")
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(path)
+    packed = pack_documents(documents(spark, ["a,a", None]), max_length=2, tokenizer_path=path)
+    expected = [(0, 0, [1, 0], 2), (0, 1, [1], 1), (1, 0, [], 1)]
+    assert tuples(packed, "doc_id", "piece", "token_ids", "padded_length") == expected
+
+
 def test_a_sequence_over_the_budget_is_refused(spark):
     with pytest.raises(ValueError, match="longer than the budget"):
         batch_sequences(frame(spark, "id long, n long", [(1, None), (2, 99)]), "n", ["id"], 64, 2)
