@@ -1,5 +1,6 @@
 """Running NumPy code over texts in tasks, a bounded number of bytes at a time."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,6 +15,7 @@ from rehabtally.session import checkpoint
 
 _CHUNK_BYTES = 2 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def text_bytes(text_col: str) -> Column:
@@ -55,11 +57,16 @@ def map_texts(
 
 
 def checkpoint_and_release(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` and have Spark free its shuffle files now, not at some later collection."""
+    """Checkpoint ``df`` and have Spark free its shuffle files now, not at some later collection.
+
+    A plan notes the setting for that when it is made.
+    """
     settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return checkpoint(df.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    with _SETTING_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            releasing = df.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return checkpoint(releasing)
