@@ -61,7 +61,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = checkpoint(docs.select("doc_id", "source", word_count("text").alias("size")))
     mixed = mix_sources(sizes, cycling_weights(sizes, SOURCE_WEIGHTS), F.col("size"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
