@@ -113,6 +113,7 @@ def write(folder: Path, empty: bool = False) -> str:
     line_schema = T.StructType([T.StructField(name, T.DoubleType()) for name in LINE_MEASURES])
     tables = {
         "visits": (VISIT_SCHEMA, visits()),
+        "branch_visits": (VISIT_SCHEMA, visits()[::2]),
         "visit_feed": (FEED_SCHEMA, messages()),
         "referrals": (REFERRAL_SCHEMA, referrals()),
         "workbooks": (WORKBOOK_SCHEMA, workbooks()),

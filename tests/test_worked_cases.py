@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -13,6 +14,7 @@ from rehabtally.operators.contingency import cramers_v
 from rehabtally.operators.misspellings import suggest_spellings
 from rehabtally.operators.rank_tests import cohort_effects, item_effects, with_discoveries
 from rehabtally.plans import anomalies, charts, conditions, groups, modelling
+from rehabtally.queries import features, records, reports
 from rehabtally.schema import MEASURES
 from tests.support import frame, tuples
 
@@ -68,8 +70,8 @@ def test_sites_are_trimmed_counted_each_time_and_ranked(spark):
 def test_nationalities_are_compared_only_where_both_groups_have_a_length(spark):
     rows = [("a", "Türkiye", 10.0)] * 2 + [("a", "Türkiye", 40.0), ("a", "Libya", 5.0)]
     rows += [("a", "Peru", 99.0), ("a", None, 99.0), ("b", "Türkiye", 1.0), ("b", "Tokelau", None)]
-    records = frame(spark, "treatment string, nationality string, sessions double", rows)
-    assert tuples(groups.nationality_comparison(records)) == [("a", 3, 1, 20, 5)]
+    cleaned = frame(spark, "treatment string, nationality string, sessions double", rows)
+    assert tuples(groups.nationality_comparison(cleaned)) == [("a", 3, 1, 20, 5)]
 
 
 def test_a_violin_of_two_lengths_and_one_of_a_single_length(spark):
@@ -128,3 +130,15 @@ def test_suggested_spellings_equal_brute_force(spark, either_scale):
     expected = sorted((name, counts[name], end, merged[end]) for name, end in ends.items())
     table = frame(spark, "name string, n long", counts.items())
     assert tuples(suggest_spellings(table)) == expected
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        records.romanized_episodes,
+        reports.collapse_extra_columns,
+        features.sessions_cross_validation,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
