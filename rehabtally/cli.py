@@ -58,9 +58,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Write train and test feature tables and save the fitted preparation."""
     if args.parquet:
-        features.features_from_records(spark.read.parquet(args.input), args.output)
+        records = spark.read.parquet(args.input)
+        features.features_from_records(records, args.output, args.wide_vectors)
     else:
-        features.features_from_workbooks(read_workbook_files(spark, args.input), args.output)
+        workbooks = read_workbook_files(spark, args.input)
+        features.features_from_workbooks(workbooks, args.output, args.wide_vectors)
 
 
 def _encode(spark: SparkSession, args: Namespace) -> None:
@@ -162,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, files)
     add("audit", _audit, files)
     add("collapse", _collapse, files)
-    for job in (add("report", _report, files), add("features", _features, files)):
+    preparation = add("features", _features, files)
+    preparation.add_argument("--wide-vectors", action="store_true", help="64-bit vector indices")
+    for job in (preparation, add("report", _report, files)):
         job.add_argument("--parquet", action="store_true", help=f"the input is a {records}")
     add("encode", _encode, new_courses, using="features")
     add("train", _train, records).add_argument("--model", choices=_TRAINERS, default="forecaster")

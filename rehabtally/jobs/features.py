@@ -1,5 +1,7 @@
 """Feature preparation: train and test tables, and a saved encoding for new courses."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +21,24 @@ from rehabtally.sources.versions import current_version, new_version
 OPTIONAL_COLUMNS = ("row_id", "sex", "blood_type", "nationality", "age", "sites", "department")
 
 
-def features_from_records(records: DataFrame, output: str) -> DataFrame:
+def features_from_records(records: DataFrame, output: str, wide_vectors: bool = False) -> DataFrame:
     """Publish train and test features, the preparation fitted on train, and profiles of the input.
 
-    Returns each course with its split, its inputs and their encoding.
+    Returns each course with its split, its inputs and their encoding. ``wide_vectors`` writes plain
+    structs instead of MLlib vectors, here and wherever the preparation is used later.
     """
     require_columns(records, VISIT_SCHEMA, optional=OPTIONAL_COLUMNS)
     with new_version(records.sparkSession, output) as folder:
-        return _write_features(records, folder)
+        return _write_features(records, folder, wide_vectors)
 
 
-def features_from_workbooks(workbooks: DataFrame, output: str) -> DataFrame:
+def features_from_workbooks(
+    workbooks: DataFrame, output: str, wide_vectors: bool = False
+) -> DataFrame:
     """Load spreadsheet files and publish the records, the quarantine and the features together."""
     with new_version(workbooks.sparkSession, output) as folder:
         records = write_loaded(workbooks, folder).records
-        return _write_features(records.drop("workbook_id", "sheet_row"), folder)
+        return _write_features(records.drop("workbook_id", "sheet_row"), folder, wide_vectors)
 
 
 def publish_encoder(encoder: FeatureEncoder, output: str) -> None:
@@ -53,24 +58,25 @@ def publish_referral_features(referrals: DataFrame, preparation: str, output: st
     return publish_table(encode_referrals(referrals, encoder), output, "referral_features")
 
 
-def _write_features(records: DataFrame, folder: str) -> DataFrame:
+def _write_features(records: DataFrame, folder: str, wide_vectors: bool) -> DataFrame:
     courses = write_table(to_courses(clean(records)), folder, "courses")
     profile = schema_profile({"raw": records, "courses": courses})
     encoded, *_ = in_parallel(
         records.sparkSession,
-        lambda: _write_encoded(courses, folder),
+        lambda: _write_encoded(courses, folder, wide_vectors),
         lambda: write_table(profile, folder, "schema_profile"),
         lambda: write_table(describe_numeric({"raw": records}), folder, "describe_numeric"),
     )
     return modelling.with_short_slot_names(encoded)
 
 
-def _write_encoded(courses: DataFrame, folder: str) -> DataFrame:
+def _write_encoded(courses: DataFrame, folder: str, wide_vectors: bool) -> DataFrame:
     labelled = write_table(modelling.model_input(courses), folder, "model_input")
     table = modelling.with_split(labelled).select(
         *COURSE_KEY, "split", *labelled.drop(*COURSE_KEY).columns
     )
     encoder = modelling.fit_encoder(table.filter(F.col("split") == TRAIN))
+    encoder = replace(encoder, wide_vectors=wide_vectors)
     encoded = write_table(encoder.transform(table), folder, "encoded_courses")
 
     def write_split(split: str) -> None:

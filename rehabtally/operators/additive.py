@@ -17,7 +17,7 @@ from rehabtally.functions.stats import finite
 from rehabtally.operators.lookup import Lookup, attach
 from rehabtally.operators.reshape import drop_nulls, literal_table
 from rehabtally.operators.tally import Tally
-from rehabtally.session import checkpoint, task_rows
+from rehabtally.session import checkpoint_state, task_rows
 
 # The matrix of the direct solver then takes at most 8 MiB.
 _MAX_DIRECT_LEVELS = 1024
@@ -126,7 +126,7 @@ def _solve_iteratively(cells: Tally, levels: Lookup) -> DataFrame:
         state = state.withColumn("direction", residual / n + momentum * direction)
         directed = attach(cells.rows, replace(levels, table=state.select("value", direction)))
         response = _unexplained_by_first(replace(cells, rows=directed), direction).drop("n")
-        state = checkpoint(state.join(response, "value"))
+        state = checkpoint_state(state.join(response, "value"))
         [(curvature,)] = state.agg(F.sum(direction * F.col("excess"))).collect()
         step, previous_norm = norm / curvature, norm
         state = state.withColumns(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rehabtally.operators.reshape import columns_of_type
-from rehabtally.session import broadcast_bytes, checkpoint, shuffle_partitions
+from rehabtally.session import broadcast_bytes, observed_checkpoint, shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
@@ -32,16 +32,13 @@ def measure(df: DataFrame) -> Size:
 
 def measured_checkpoint(df: DataFrame) -> tuple[DataFrame, Size]:
     """Checkpoint a table, and :func:`measure` it in the same pass."""
-    # Using an Observation object instead would leave the session unable to ship MLlib models.
-    observed = df.observe("size", *_size_aggregates(df))
-    stored = checkpoint(observed)
-    size = observed._jdf.queryExecution().observedMetrics().apply("size")
-    return stored, Size(size.get(0), size.get(1))
+    stored, totals = observed_checkpoint(df, *_size_aggregates(df))
+    return stored, Size(*totals)
 
 
 def _size_aggregates(df: DataFrame) -> list[Column]:
     lengths = (F.zeroifnull(F.sum(F.octet_length(c))) for c in columns_of_type(df, T.StringType))
-    return [F.count("*").alias("rows"), sum(lengths, F.lit(0)).alias("text_bytes")]
+    return [F.count("*"), sum(lengths, F.lit(0))]
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,7 @@ _WHOLE_TABLE = "_whole"
 _RANGES_PER_TASK = 16
 _MAX_RANGE_BITS = 15
 _SAMPLES_PER_RANGE = 10
+_SAMPLE_TEXT_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -127,17 +128,18 @@ class Tally:
     def _with_range(self) -> DataFrame:
         """Add ``_range``, which never falls as the value rises and cuts the rows into like parts.
 
-        The cut points come from a sample of bounded size. They are constants of the plan, so a
-        task that is run again sees the same ranges. Each projection is one step of a binary search.
+        The cut points come from a sample of bounded rows and bytes. They are constants of the plan,
+        so a task that is run again sees the same ranges. Each projection halves the search.
         """
         tasks = self.size.rows / task_rows(self.rows.sparkSession)
         depth = min(math.ceil(math.log2(_RANGES_PER_TASK * tasks)), _MAX_RANGE_BITS)
         fraction = min(1.0, _SAMPLES_PER_RANGE * 2**depth / self.size.rows)
+        fraction = min(fraction, _SAMPLE_TEXT_BYTES / max(1, self.size.text_bytes))
         sampled = self.rows.select("value").sample(fraction, seed=0).toArrow()
         sample = sorted(sampled["value"].to_pylist())
         value_type = self.rows.schema["value"].dataType.simpleString()
         ranged = self.rows.withColumn("_range", F.lit(0))
-        for level in range(depth if sample else 0):
+        for level in range(min(depth, len(sample).bit_length())):
             halves = 2 ** (level + 1)
             middles = [sample[odd * len(sample) // halves] for odd in range(1, halves, 2)]
             middle = F.get(literal_array(middles, value_type), "_range")

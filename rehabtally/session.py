@@ -1,13 +1,15 @@
 """The Spark session, the limits read from it, and the shared folder for intermediate results."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.rehabtally.taskRows"
 DEFAULT_TASK_ROWS = 100_000
@@ -63,7 +65,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without that setting gets a temporary folder. A cluster has to name one.
+    A local session without that setting gets a temporary folder, which is removed when the process
+    ends. A cluster has to name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -71,6 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rehabtally-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -87,13 +91,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def observed_checkpoint(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Checkpoint ``df``, and compute numeric aggregates of its rows in the same pass."""
+    # Using an Observation object instead would leave the session unable to ship MLlib models.
+    observed = df.observe("totals", *(a.alias(f"total{n}") for n, a in enumerate(aggregates)))
+    stored = checkpoint(observed)
+    totals = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [totals.get(n) for n in range(len(aggregates))]
+
+
 def checkpoint_state(df: DataFrame) -> DataFrame:
-    """Checkpoint the state of a loop, without Spark's estimate of its size.
+    """Checkpoint the state of a loop, :func:`without_estimate`."""
+    return without_estimate(checkpoint(df))
 
-    A plain checkpoint keeps the estimate, whose number of digits doubles with each self-join.
-    """
-    spark, stored = df.sparkSession, checkpoint(df)._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+def without_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint without Spark's size estimate, whose digits double with each self-join."""
+    spark, rows = stored.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
