@@ -4,6 +4,7 @@ Each shard covers an equal range of hashes and is written by the task that count
 never passes through the driver. The workers of one machine share its pages.
 """
 
+import itertools
 import posixpath
 import uuid
 from collections.abc import Sequence
@@ -17,83 +18,111 @@ from pyspark.sql import SparkSession
 
 from rehabtally.llm.tokens import distinct, row_hashes
 
-_HEADER_WORDS = 3
-_MAX_SHARED_ROWS = 1 << 16
+_DIRECTORY_ENTRIES = (1 << 16) + 1
+_MAX_SHARED_ROWS = (1 << 16) - 1
 # Linux allows a process about 65,000 mappings.
 _MAX_MAPPED_SHARDS = 8192
 
 
-class HashArrays:
-    """The files ``<name>-<shard>`` of a folder.
+class Shard:
+    """The content of one file: a header, rows of values, and the sorted keys in three parts.
 
-    A file holds a header, the sorted keys and the rows of values. Where most keys share a few
-    rows, as n-grams seen once do, each row is stored once and its number fills the key's low bits.
+    A directory says where the keys with each value of the first 16 bits start, so those bits are
+    not stored. Where most keys share a few rows, as n-grams seen once do, each row is stored once
+    and its number fills the key's lowest bits.
     """
 
+    def __init__(self, content: pa.Buffer) -> None:
+        reader = pa.BufferReader(content)
+
+        def take(kind: str, count: int) -> np.ndarray:
+            return np.frombuffer(reader.read_buffer(count * np.dtype(kind).itemsize), kind)
+
+        size, width, rows, self._code_mask = take("<i8", 4).tolist()
+        self._values = take("<i8", width * rows).reshape(width, rows)
+        self._directory = take("<i4", _DIRECTORY_ENTRIES)
+        self._middles, self._lows = take("<u4", size), take("<u2", size)
+
+    @staticmethod
+    def encode(keys: np.ndarray, values: Sequence[np.ndarray]) -> list[np.ndarray]:
+        rows, codes = distinct(row_hashes(values))
+        if 0 < len(rows) <= min(_MAX_SHARED_ROWS, len(keys) // 2):
+            code_mask = (1 << len(rows).bit_length()) - 1
+            keys = np.sort(keys & ~np.uint64(code_mask) | codes.astype(np.uint64))
+        else:
+            code_mask, rows = 0, np.argsort(keys)
+            keys = keys[rows]
+        heads, middles, lows = _key_parts(keys)
+        return [
+            np.array([len(keys), len(values), len(rows), code_mask], "<i8"),
+            *(value[rows].astype("<i8") for value in values),
+            np.cumsum(np.bincount(heads + 1, minlength=_DIRECTORY_ENTRIES)).astype("<i4"),
+            middles,
+            lows,
+        ]
+
+    def search(self, keys: np.ndarray) -> np.ndarray:
+        """A column of values for each key, zeros for an absent one."""
+        if not self._values.size:
+            return np.zeros((len(self._values), len(keys)), np.int64)
+        heads, middles, lows = _key_parts(keys & ~np.uint64(self._code_mask))
+        before, last = (self._directory.take(heads + n).astype(np.intp) - 1 for n in (0, 1))
+        for bit in reversed(range(int((last - before).max()).bit_length())):
+            probe = np.minimum(before + (1 << bit), last)
+            before += (probe - before) * (self._middles.take(probe) < middles)
+        rows, found = np.zeros(len(keys), np.intp), np.zeros(len(keys), bool)
+        for step in itertools.count(1):
+            places = before + step
+            is_alike = (places <= last) & (self._middles.take(places, mode="clip") == middles)
+            if not is_alike.any():
+                return self._values.take(rows, axis=1) * found
+            codes = self._lows.take(places, mode="clip") ^ lows
+            matches = is_alike & (codes <= self._code_mask)
+            rows = np.where(matches, codes if self._code_mask else places, rows)
+            found |= matches
+
+
+class HashArrays:
+    """The files ``<name>-<shard>`` of a folder."""
+
     def __init__(self, folder: str, name: str, shards: int) -> None:
         self.folder, self.name, self.shards = folder, name, shards
         self._span = np.uint64(-(-(1 << 63) // shards))
-        self._mapped: dict[int, np.ndarray] = {}
+        self._mapped: dict[int, Shard] = {}
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(1)) // self._span).astype(np.int32)
 
     def write(self, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray]) -> None:
         """Write a shard so that it appears whole. A task that runs again writes an equal one."""
-        keys = self._keys(hashes)
-        rows, codes = distinct(row_hashes(values))
-        if 0 < len(rows) <= min(_MAX_SHARED_ROWS, len(keys) // 2):
-            code_mask = np.uint64((1 << len(rows).bit_length()) - 1)
-            keys = np.sort(keys & ~code_mask | codes.astype(np.uint64))
-        else:
-            code_mask, rows = 0, np.argsort(keys)
-            keys = keys[rows]
-        header = np.array([len(keys), len(values), code_mask], np.uint64)
         system, folder = FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
         path = f"{folder}/{self._file(shard)}"
         draft = f"{path}.{uuid.uuid4().hex}"
         system.create_dir(folder)
         with system.open_output_stream(draft) as stream:
-            for part in (header, keys, *(value[rows] for value in values)):
-                stream.write(part.astype("<u8", copy=False).tobytes())
+            for part in Shard.encode(self._keys(hashes), values):
+                stream.write(part.tobytes())
         system.move(draft, path)
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The values of at least one hash, a column for each. An absent hash has zeros."""
-        examples, codes = distinct(hashes)
-        order = np.argsort(hashes[examples])
-        wanted = hashes[examples[order]]
+        wanted, places = np.unique(hashes, return_inverse=True)
         shards = self.shard_of(wanted)
         starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        runs = np.split(self._keys(wanted), starts[1:])
-        found = np.hstack([self._search(int(s), keys) for s, keys in zip(shards[starts], runs)])
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return found.take(places[codes], axis=1)
+        runs = zip(shards[starts].tolist(), np.split(self._keys(wanted), starts[1:]))
+        found = np.hstack([self._map(shard).search(keys) for shard, keys in runs])
+        return found.take(places, axis=1)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         """What a hash says beyond its shard, stretched over all bits in the same order."""
-        return (hashes >> np.uint64(1)) % self._span * np.uint64(self.shards)
-
-    def _search(self, shard: int, wanted: np.ndarray) -> np.ndarray:
-        content = self._map(shard)
-        size, width, code_mask = int(content[0]), int(content[1]), content[2]
-        if not size:
-            return np.zeros((width, len(wanted)), np.int64)
-        keys = content[_HEADER_WORDS : _HEADER_WORDS + size]
-        values = content[_HEADER_WORDS + size :].view("<i8").reshape(width, -1)
-        wanted = wanted & ~code_mask
-        places = np.minimum(np.searchsorted(keys, wanted), size - 1)
-        nearest = keys[places]
-        rows = (nearest & code_mask).astype(np.intp) if code_mask else places
-        return values.take(rows, axis=1) * (nearest & ~code_mask == wanted)
-
-    def _map(self, shard: int) -> np.ndarray:
+        return (hashes >> np.uint64(1)) % self._span * np.uint64(2 * self.shards)
+
+    def _map(self, shard: int) -> Shard:
         if shard not in self._mapped:
             if len(self._mapped) == _MAX_MAPPED_SHARDS:
                 self._mapped.popitem()
             with pa.memory_map(f"{_mounted_path(self.folder)}/{self._file(shard)}") as file:
-                self._mapped[shard] = np.frombuffer(file.read_buffer(), "<u8")
+                self._mapped[shard] = Shard(file.read_buffer())
         return self._mapped[shard]
 
     def _file(self, shard: int) -> str:
@@ -106,6 +135,10 @@ def make_mappable(spark: SparkSession, folder: str) -> None:
         spark.sparkContext.addFile(folder, recursive=True)
 
 
+def _key_parts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return (keys >> 48).astype(np.intp), (keys >> 16).astype("<u4"), keys.astype("<u2")
+
+
 def _is_mounted(folder: str) -> bool:
     return urlparse(folder).scheme in ("", "file")
 

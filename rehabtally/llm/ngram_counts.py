@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rehabtally.llm.counting import Counts, from_block, partial_sums, to_blocks, total
 from rehabtally.llm.hash_arrays import HashArrays
 from rehabtally.llm.tasks import checkpoint_and_release, text_chunks
-from rehabtally.llm.tokens import Tokens, narrowed, row_hashes
+from rehabtally.llm.tokens import Tokens, distinct, narrowed, row_hashes
 
 # An unknown token looks up as id 0.
 START_ID = 1
@@ -95,8 +95,9 @@ def count_grams(
     order = len(tables)
 
     def count(tokens: Tokens) -> Iterator[Counts]:
-        ids, _ = vocabulary.lookup(row_hashes([tokens.hashes]))
-        yield Counts.of(tokens.windows(narrowed(ids), order, START_ID))
+        types, codes = distinct(tokens.hashes)
+        ids, _ = vocabulary.lookup(row_hashes([tokens.hashes[types]]))
+        yield Counts.of(tokens.windows(narrowed(ids)[codes], order, START_ID))
 
     def write(shard: int, grams: Counts) -> tuple[Sequence[int], Blocks]:
         table, counts = tables[len(grams.keys) - 1], grams.values[0]

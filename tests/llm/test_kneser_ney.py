@@ -91,16 +91,18 @@ def test_a_model_of_nothing_loads_again_and_knows_no_token(spark, output):
         KneserNeyModel.fit(documents(spark, []), folder=output)
 
 
-@pytest.mark.parametrize("largest", [3, 2**40])
-def test_hash_arrays_return_what_was_written(output, largest):
+@pytest.mark.parametrize("size, largest", [(3, 3), (1000, 3), (1000, 2**40), (2_000_000, 900)])
+def test_hash_arrays_return_what_was_written(output, size, largest):
     rng = np.random.default_rng(0)
-    hashes = rng.integers(2**64, size=2000, dtype=np.uint64)
-    values = rng.integers(largest, size=1000)
+    hashes = rng.integers(2**64, size=size + 1000, dtype=np.uint64)
+    hashes[:3] = 0, 2**12, 2**64 - 1
+    values = rng.integers(1, largest, size=size, dtype=np.uint64)
     table = HashArrays(output, "test", 7)
     for shard in range(7):
-        own = table.shard_of(hashes[:1000]) == shard
-        table.write(shard, hashes[:1000][own], [values[own].astype(np.uint64) + 1])
-    assert table.lookup(hashes)[0].tolist() == [*(values + 1), *[0] * 1000]
+        own = table.shard_of(hashes[:size]) == shard
+        table.write(shard, hashes[:size][own], [values[own]])
+    [found] = table.lookup(hashes)
+    assert np.array_equal(found[:size], values) and not found[size:].any()
 
 
 def test_counts_survive_small_buffers_and_blocks(monkeypatch):
