@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
 # The hash of the empty word, which no text holds, and which is no code point.
@@ -36,9 +38,14 @@ class Tokens(NamedTuple):
 
 
 def exact_words(texts: Sequence[bytes]) -> Tokens:
-    """Words as written. Splitting bytes cuts at ASCII white space and nowhere else."""
-    hashes = [np.fromiter(map(xxh64_intdigest, [*t.split(), b""]), np.uint64) for t in texts]
-    return Tokens(np.concatenate(hashes), np.array([len(words) for words in hashes]))
+    """Words as written, cut at ASCII white space. Each distinct one is hashed once."""
+    # After a single trailing space, splitting leaves the empty word, which is the end token.
+    closed = pa.array([(text.rstrip() + b" ").lstrip() for text in texts], pa.large_binary())
+    split = pc.ascii_split_whitespace(closed.view(pa.large_string()))
+    encoded = split.values.view(pa.large_binary()).dictionary_encode()
+    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(spellings))
+    return Tokens(hashes[encoded.indices.to_numpy()], np.diff(split.offsets).astype(np.int64))
 
 
 def words(texts: Sequence[bytes]) -> Tokens:
