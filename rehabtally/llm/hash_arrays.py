@@ -106,11 +106,13 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The values of at least one hash, a column for each. An absent hash has zeros."""
-        wanted, places = np.unique(hashes, return_inverse=True)
-        shards = self.shard_of(wanted)
+        order = np.argsort(hashes)
+        shards = self.shard_of(hashes[order])
         starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        runs = zip(shards[starts].tolist(), np.split(self._keys(wanted), starts[1:]))
+        runs = zip(shards[starts].tolist(), np.split(self._keys(hashes[order]), starts[1:]))
         found = np.hstack([self._map(shard).search(keys) for shard, keys in runs])
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
         return found.take(places, axis=1)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:

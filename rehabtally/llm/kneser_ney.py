@@ -54,29 +54,29 @@ class Scorer:
         add_one = np.log10((counts + 1) / (self.train_tokens + self.vocabulary_size + 1))
         windows = tokens.windows(narrowed(ids)[type_codes], len(self.tables), START_ID)
         grams, gram_codes = distinct(row_hashes(windows))
-        scores = np.log10(self._probabilities([column[grams] for column in windows]))
+        scores = np.log10(self._evaluate([column[grams] for column in windows])[0])
         per_token = ((counts > 0)[type_codes], add_one[type_codes], scores[gram_codes])
         return [tokens.lengths, *map(tokens.sum_by_text, per_token)]
 
-    def _probabilities(self, grams: Sequence[np.ndarray]) -> np.ndarray:
-        """The probability of each gram's last token, built up from the empty context."""
-        size, unigrams = len(grams[0]), self.spectra[0]
-        probability = np.full(size, 1 / (self.vocabulary_size + 1))
-        n1, n2 = unigrams.n1, unigrams.n2
-        context = n1, n2, unigrams.grams - n1 - n2, unigrams.total - n1 - 2 * n2
-        for length, (table, spectrum) in enumerate(zip(self.tables, self.spectra), start=1):
-            wanted = [row_hashes(grams[-length:])]
-            if length < len(grams):
-                wanted.append(row_hashes(grams[-length - 1 : -1]))
-            found = table.lookup(np.concatenate(wanted))
-            count, discount = found[0, :size], np.array([0, *discounts(spectrum)])
-            once, twice, more, sum_of_more = context
-            total = once + 2 * twice + sum_of_more
-            freed = discount[1] * once + discount[2] * twice + discount[3] * more
-            mass = count - discount[np.minimum(count, 3)] + freed * probability
-            probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
-            context = found[1:, size:]
-        return probability
+    def _evaluate(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Per distinct gram, the probability of its last token and its statistics as a context."""
+        spectrum = self.spectra[len(grams) - 1]
+        if len(grams) == 1:
+            lower, once, twice = 1 / (self.vocabulary_size + 1), spectrum.n1, spectrum.n2
+            more, sum_of_more = spectrum.grams - once - twice, spectrum.total - once - 2 * twice
+        else:
+            shorter = [np.concatenate(pair) for pair in zip(grams[1:], grams[:-1])]
+            examples, codes = distinct(row_hashes(shorter))
+            chances, statistics = self._evaluate([column[examples] for column in shorter])
+            suffixes, contexts = np.split(codes, 2)
+            lower = chances[suffixes]
+            once, twice, more, sum_of_more = statistics.take(contexts, axis=1)
+        found = self.tables[len(grams) - 1].lookup(row_hashes(grams))
+        count, discount = found[0], np.array([0, *discounts(spectrum)])
+        freed = discount[1] * once + discount[2] * twice + discount[3] * more
+        mass = count - discount[np.minimum(count, 3)] + freed * lower
+        total = once + 2 * twice + sum_of_more
+        return np.where(total > 0, mass / np.maximum(total, 1), lower), found[1:]
 
 
 @dataclass(frozen=True)

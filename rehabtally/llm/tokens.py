@@ -9,8 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-# The hash of the empty word, which no text holds, and which is no code point.
-_END = xxh64_intdigest(b"")
+_EXPECTED_DISTINCT = 400_000
 _MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
@@ -54,11 +53,11 @@ def words(texts: Sequence[bytes]) -> Tokens:
 
 
 def characters(texts: Sequence[bytes]) -> Tokens:
-    """Code points as written, each its own hash."""
+    """Characters as written. The code point plus 1 serves as the hash, and 0 ends a text."""
     decoded = [text.decode(errors="replace") + " " for text in texts]
     lengths = np.array([len(text) for text in decoded])
-    hashes = code_points("".join(decoded)).astype(np.uint64)
-    hashes[np.cumsum(lengths) - 1] = _END
+    hashes = code_points("".join(decoded)) + 1
+    hashes[np.cumsum(lengths) - 1] = 0
     return Tokens(hashes, lengths)
 
 
@@ -82,7 +81,7 @@ def row_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of one example of each distinct value, and the example that each value equals."""
-    codes, uniques = pd.factorize(values, size_hint=len(values) // 8 + 1)
+    codes, uniques = pd.factorize(values, size_hint=min(len(values), _EXPECTED_DISTINCT))
     examples = np.empty(len(uniques), np.intp)
     examples[codes] = np.arange(len(values))
     return examples, codes
