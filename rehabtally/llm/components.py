@@ -1,7 +1,7 @@
 """Connected components of a graph of any size.
 
-Rounds alternate the two star operations of Kiveris et al. (2014). The small-star step is widened to
-contract everything that meets in a task, so a graph needs few rounds.
+Each pass applies the two star operations of Kiveris et al. (2014). The small-star step is widened
+to contract everything that meets in a task, so a graph needs few passes.
 """
 
 import math

@@ -1,7 +1,7 @@
 """A read-only map from hashes to counts, as sorted arrays in files that workers memory-map.
 
 Each shard covers an equal range of hashes and is written by the task that counted it, so the table
-never passes through the driver. The workers of one machine share its pages.
+is never collected. The workers of one machine share its pages.
 """
 
 import itertools

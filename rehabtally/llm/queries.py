@@ -119,7 +119,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    """The documents on all cores, in an order that a task finds again if it is run again."""
+    docs = read_table(spark, data_dir, "documents")
+    dealt = spread(docs, "doc_id")
+    return docs if dealt is docs else dealt.sortWithinPartitions("doc_id")
 
 
 def _is_held_out(folds: int) -> Column:

@@ -27,7 +27,7 @@ from rehabtally.llm.columns import uniform
 from rehabtally.llm.tasks import checkpoint_and_release, text_bytes, text_chunks
 from rehabtally.session import shuffle_partitions
 
-# A suffix carries about three times its share of the text. The driver holds two splitters per
+# A suffix carries about three times its share of the text. Two splitters are broadcast per
 # bucket, so their number is bounded; a larger corpus gets larger buckets.
 BUCKET_TEXT_BYTES = 8 << 20
 _MAX_BUCKETS = 1 << 19
@@ -59,6 +59,8 @@ def remove_repeats(
     in the same text or another. No occurrence is spared. spans lists the maximal removed runs as
     (start, end); a cut may fall inside a character, so remaining is binary. A null text is empty.
     Repeated rows are separate documents, and so remove each other.
+
+    ``docs`` is read four times, and should be a stored table.
     """
     windows = Windows(min_bytes)
     keyed = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from rehabtally.llm import counting, ngram_counts
+from rehabtally.llm import counting, hash_arrays, ngram_counts
 from rehabtally.llm.hash_arrays import HashArrays
 from rehabtally.llm.kneser_ney import KneserNeyModel, discounts
 from rehabtally.llm.ngram_counts import Spectrum
@@ -91,6 +91,13 @@ def test_a_model_of_nothing_loads_again_and_knows_no_token(spark, output):
         KneserNeyModel.fit(documents(spark, []), folder=output)
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_fetched(spark, monkeypatch):
+    docs = documents(spark, ["a b a b", "b c"])
+    in_place = KneserNeyModel.fit(docs, 2).score(docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda folder: False)
+    assert KneserNeyModel.fit(docs, 2).score(docs).orderBy("doc_id").collect() == in_place
+
+
 @pytest.mark.parametrize("size, largest", [(3, 3), (1000, 3), (1000, 2**40), (2_000_000, 900)])
 def test_hash_arrays_return_what_was_written(output, size, largest):
     rng = np.random.default_rng(0)
