@@ -5,7 +5,7 @@ Names are never paired. Neighbours share a pattern, which is a name with one cha
 with one gap opened, so it is enough to find the most common name of each pattern.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehabtally.operators.lookup import Lookup, attach
@@ -18,8 +18,7 @@ def suggest_spellings(counts: DataFrame) -> DataFrame:
     A name points to its most common neighbour, ties going to the smallest, if that is more common
     than itself. It is suggested the name at which these pointers end.
     """
-    dealt = counts.toDF("name", "n").repartition(shuffle_partitions(counts.sparkSession), "name")
-    names = checkpoint(dealt)
+    names = checkpoint(counts.toDF("name", "n").withColumn("id", F.unhex(F.md5("name"))))
     ends = _follow(_pointers(names))
     suggested = attach(names, ends).withColumn("suggested", F.coalesce("suggested", "name"))
     merged = suggested.groupBy("suggested").agg(F.sum("n").alias("n_merged"))
@@ -27,26 +26,36 @@ def suggest_spellings(counts: DataFrame) -> DataFrame:
     return totals.select("name", "n", "suggested", "n_merged")
 
 
-def _pointers(names: DataFrame) -> DataFrame:
-    """Patterns carry only digests, so a long name is not copied once for each of its characters.
+def _patterns(names: DataFrame) -> DataFrame:
+    """Each pattern as hashes of the name's digits, of what precedes the gap and of what follows.
 
-    A pattern's names differ in one character, so it has at most as many as the alphabet has.
+    The last two are running exclusive-ors, so the work is linear in the length of a name.
     """
-    named = names.withColumn("id", _digest(F.col("name")))
-    digits = F.array_join(F.regexp_extract_all("name", F.lit("[0-9]+"), 0), " ")
-    edits = named.withColumn("digits", digits).withColumn(
-        "edit", F.explode(F.sequence(F.lit(0), 2 * F.length("name")))
-    )
-    place, replaced = F.shiftright("edit", 1), F.col("edit") % 2
-    rest = F.concat(F.left("name", place), F.substr("name", place + replaced + 1))
-    pattern = _digest(F.concat_ws(":", "digits", place, rest)).alias("pattern")
-    most = F.max("n").over(Window.partitionBy("pattern"))
-    least = F.min("n").over(Window.partitionBy("pattern"))
-    spans = edits.select(pattern, "id", "n").withColumns({"most": most, "least": least})
-    uneven = checkpoint(spans.filter(F.col("least") < F.col("most")).join(named, ["id", "n"]))
-    leader = F.min(F.struct(-F.col("n"), "name")).over(Window.partitionBy("pattern"))
-    outnumbered = uneven.withColumn("leader", leader).filter(F.col("n") < F.col("most"))
-    return outnumbered.groupBy("name").agg(F.min("leader")["name"].alias("suggested"))
+    digits = F.xxhash64(F.regexp_extract_all("name", F.lit("[0-9]+"), 0)).alias("digits")
+    characters = F.array_append(F.regexp_extract_all("name", F.lit("(?s)."), 0), "")
+    dealt = names.repartition(shuffle_partitions(names.sparkSession), "id")
+    described = dealt.select("*", digits, F.length("name").alias("length"))
+    letters = described.select("*", F.posexplode(characters).alias("place", "letter")).drop("name")
+    to_end = F.col("length") - F.col("place")
+    from_left = F.xxhash64("place", "letter")
+    from_right = F.when(to_end > 0, F.xxhash64(to_end, "letter")).otherwise(0)
+    so_far = Window.partitionBy("id").orderBy("place")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(from_left).over(so_far).bitwiseXOR(from_left)
+    after = F.bit_xor(from_right).over(whole).bitwiseXOR(F.bit_xor(from_right).over(so_far))
+    hashed = letters.withColumns({"before": before, "after": after})
+    tails = F.array_distinct(F.array("after", F.col("after").bitwiseXOR(from_right)))
+    return hashed.select("id", "n", "digits", "before", F.explode(tails).alias("after"))
+
+
+def _pointers(names: DataFrame) -> DataFrame:
+    """A pattern's names differ in one character, so it has at most as many as the alphabet has."""
+    pattern = Window.partitionBy("digits", "before", "after")
+    extremes = {"most": F.max("n").over(pattern), "least": F.min("n").over(pattern)}
+    uneven = checkpoint(_patterns(names).withColumns(extremes).filter("least < most"))
+    leader = F.min(F.struct(-F.col("n"), "name")).over(pattern)
+    led = uneven.join(names.drop("n"), "id").withColumn("leader", leader).filter("n < most")
+    return led.groupBy("name").agg(F.min("leader")["name"].alias("suggested"))
 
 
 def _follow(pointers: DataFrame) -> Lookup:
@@ -58,7 +67,3 @@ def _follow(pointers: DataFrame) -> Lookup:
         if jumped.filter(F.col("next").isNotNull()).isEmpty():
             return current
         pointers = jumped.select("name", F.coalesce("next", "suggested").alias("suggested"))
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.md5(text))

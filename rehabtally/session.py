@@ -43,7 +43,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_rows(spark: SparkSession) -> int:

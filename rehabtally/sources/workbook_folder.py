@@ -1,6 +1,6 @@
 """A folder of XLSX files as a table of uploads. Executors list and read the files.
 
-Spark's own file source would pass every name through the driver, and would silently skip files
+Spark's own file source would put every name into the plan, and would silently skip files
 that are empty or whose name starts with an underscore or a dot.
 """
 

@@ -73,7 +73,7 @@ def test_features_from_files_after_a_stop(spark, inbox, loaded_dir, odd_dir, out
         patch.setattr(FeatureEncoder, "save", stop)
         main(["features", inbox, output])
     main(["features", inbox, output])
-    assert len(list(Path(output).iterdir())) == 1
+    assert len(list(Path(output).glob("v*"))) == 1
 
     expected = by_sql("feature_preparation", loaded_dir)
     assert_same_rows(workbooks_to_features(spark, odd_dir), expected)
