@@ -53,7 +53,10 @@ def assign_shards(
     place = F.row_number().over(Window.partitionBy("range").orderBy("point")) - 1
     shard = F.get(literal_array(shard_of, "int"), "range")
     slot = F.get(literal_array(first_slot, "long"), "range") + place
-    ranged = keyed.withColumn("range", _range_of(points, splitters))
+    # Without the explode, Spark would search an in-memory table while planning, and parse the
+    # splitters again for every row.
+    lazy = keyed.withColumn("point", F.explode(F.array("point")))
+    ranged = lazy.withColumn("range", _range_of(points, splitters))
     return unwrapped(ranged, {"shard": shard, "slot": slot})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rehabtally.llm import sharding
 from rehabtally.llm.sharding import assign_shards, write_shards
+from rehabtally.session import checkpoint
 from tests.support import frame, tuples
 
 RECORDS = "doc_id long, key string, bytes long"
@@ -37,7 +38,7 @@ def test_shards_are_even_ordered_and_gapless(records):
 def test_ranges_that_a_thin_sample_left_overfull_are_subdivided(records, monkeypatch):
     monkeypatch.setattr(sharding, "_SAMPLES_PER_RANGE", 1)
     point = F.struct("key", F.xxhash64("doc_id").alias("tie"))
-    points = records.select(point.alias("point"), F.col("bytes").alias("size"))
+    points = checkpoint(records.select(point.alias("point"), F.col("bytes").alias("size")))
     largest = []
     for passes in (1, 3):
         monkeypatch.setattr(sharding, "_MAX_PASSES", passes)
