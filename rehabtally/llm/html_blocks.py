@@ -40,6 +40,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes that say what an element is about or what stands beside it, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -148,7 +150,8 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return frozenset(map(str.lower, _NAME_PART.findall(naming))), is_hidden
+    parts = _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", naming))
+    return frozenset(map(str.lower, parts)), is_hidden
 
 
 def _decoded(text: str) -> str:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from rehabtally.llm.html_blocks import HEADINGS, Block, Element, Page
+from rehabtally.llm.html_marks import element_marks
 
 # Each feature with its weight in log odds before any page has been seen.
 PRIOR_WEIGHTS = {
@@ -21,20 +22,6 @@ PRIOR_WEIGHTS = {
     "is_notice": -2.0,
 }
 
-_SIDE_TAGS = frozenset("aside dialog footer header menu nav search".split())
-_BOILERPLATE_TAGS = _SIDE_TAGS | {"form"}
-# Words by which sites commonly name the parts of a page.
-_BOILERPLATE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner bottombar
-    breadcrumb breadcrumbs byline comment commentlist comments complementary consent contentinfo
-    cookie cookies copyright dialog discussion disqus feedback foot footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice notification overlay pager
-    pagination popup promo rail recommended related replies reply respond responses search share
-    sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar
-    trending widget""".split()
-)
-_CONTENT_TAGS = frozenset({"article", "main"})
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _TEXT_TAGS = HEADINGS | frozenset("blockquote dd dt figcaption li p pre".split())
 _NOTICE = re.compile(r"©|rights reserved|cookies|privacy policy|advertisement|sponsored|subscribe")
 _MAX_NOTICE_CHARACTERS = 300
@@ -51,7 +38,7 @@ class Evidence(NamedTuple):
 
 
 def block_evidence(page: Page) -> list[Evidence]:
-    marks = _element_marks(page)
+    marks = element_marks(page)
     block_marks = [_block_mark(block, marks) for block in page.blocks]
     container = _text_container(page, block_marks)
     return [
@@ -92,40 +79,6 @@ def _features(block: Block, title: str, in_container: bool) -> list[float]:
     ]
 
 
-def _element_marks(page: Page) -> dict[Element, int]:
-    """Marks are inherited, and one for boilerplate outweighs any for content within it."""
-    frames, titled = _frames(page)
-    marks = {page.elements[0]: 0}
-    for element in page.elements[1:]:
-        mark = marks[element.parent]
-        if mark >= 0 and element.tag not in ("html", "body"):
-            signs = element.names & _BOILERPLATE_NAMES | _BOILERPLATE_TAGS & {element.tag}
-            is_content = element.tag in _CONTENT_TAGS or bool(element.names & _CONTENT_NAMES)
-            heads_article = signs == {"header"} and element in titled and (mark or is_content)
-            if signs and element not in frames and not heads_article:
-                mark = -1
-            elif is_content:
-                mark = 1
-        marks[element] = mark
-    return marks
-
-
-def _frames(page: Page) -> tuple[set[Element], set[Element]]:
-    """The elements that frame the article, whatever they are called, and those with a headline."""
-    sizes: Counter[Element] = Counter()
-    for block in page.blocks:
-        sizes[block.element] += len(block.text)
-    titled, with_main, with_article = set(), set(), set()
-    for element in reversed(page.elements[1:]):
-        sizes[element.parent] += sizes[element]
-        for tag, holders in (("h1", titled), ("main", with_main), ("article", with_article)):
-            is_one = element.tag == tag and (tag != "article" or element in titled)
-            if is_one or element in holders:
-                holders.update((element, element.parent))
-    dominant = {element for element in titled if 2 * sizes[element] > sizes[page.elements[0]]}
-    return with_main | dominant | {e for e in with_article if e.tag not in _SIDE_TAGS}, titled
-
-
 def _block_mark(block: Block, marks: dict[Element, int]) -> int:
     return max(marks[element] for element, _ in block.runs)
 

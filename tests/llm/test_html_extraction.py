@@ -18,6 +18,8 @@ ARTICLE = "\n".join(["A title", FIRST, "Short.", SECOND, THIRD])
 OPENING = f"<h1>A title</h1><p>{FIRST}<p>Short.</p>"
 CLOSING = f"<p>{SECOND}</p><p>{THIRD}</p>"
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>All the news</a></ul>"
+COMMENT = f"<div><b>reader1</b><p>{REMARK}</p></div>"
+UNDER_H2 = (OPENING + CLOSING).replace("h1>", "h2>")
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{OPENING}
         <div class="ad-slot">{REMARK}</div>{CLOSING}<form><label>Your mail</label></form></article>
@@ -35,6 +37,21 @@ LAYOUTS = {
     "table in a form": f"<form><table><tr><td>{MENU}<td>{OPENING}{CLOSING}<tr><td>Imprint</table>",
     "article header": f"""<article><header><h1>A title</h1></header><p>{FIRST}</p><p>Short.</p>
         <p hidden>{REMARK}</p><script>let end = "</p>";</script><!-- <p>old</p> -->{CLOSING}""",
+    "topic classes": f"""<nav>{MENU}</nav>
+        <article class="post category-social tag-search">{UNDER_H2}</article>""",
+    "frame without h1": f"""<form><div class=sidebar-layout><div class=entry>{UNDER_H2}</div>
+        <div class=sidebar><h2>About</h2><p>{REMARK}</p></div></div></form>""",
+    "unnamed comments": f"<main><article>{OPENING}{CLOSING}</article><div>{COMMENT * 9}</div>",
+    "comments under a heading": f"""<div><div>{OPENING}{CLOSING}</div>
+        <div><h3>Comments (9)</h3>{COMMENT * 9}</div></div>""",
+    "nested comments": f"""<article>{OPENING}{CLOSING}
+        <section>{f"<article>{COMMENT}</article>" * 2}</section></article>""",
+    "nested body": f"""<article><h1>A title</h1>
+        <article><p>{FIRST}</p><p>Short.</p>{CLOSING}</article></article>""",
+    "teaser": f"""<main><article>{OPENING}{CLOSING}</article>
+        <div><article><h2><a href=x>Other</a></h2><p>{REMARK}</p></article></div></main>""",
+    "site name in the frame": f"""<div id=content><header><h1>Site</h1></header>
+        <article>{OPENING}{CLOSING}</article></div>""",
 }
 
 
@@ -64,6 +81,14 @@ def test_only_the_article_is_kept(weights, layout):
     assert article_text(LAYOUTS[layout], weights) == ARTICLE
 
 
+def test_a_section_named_after_its_heading_is_kept(weights):
+    html = f"""<article>{OPENING}<h2 id=social-history>Social history</h2><p>{SECOND}</p>
+        <section id=the-search-for-water><h2>The search for water</h2><p>{THIRD}</p></section>
+        <section id=newsletter><h2>Newsletter</h2><p>{REMARK}</p></section></article>"""
+    sections = ["Social history", SECOND, "The search for water", THIRD]
+    assert article_text(html, weights).split("\n") == ["A title", FIRST, "Short.", *sections]
+
+
 def test_neighbours_rescue_a_doubtful_block():
     weights = np.array(list(PRIOR_WEIGHTS.values()))
     html = f"<article><p>{FIRST}<p><a href=x>{REMARK}</a><p>{SECOND}</article>"
