@@ -1,6 +1,7 @@
 """What every query and every stage of the pipeline does with odd tables."""
 
 import random
+import zlib
 from collections import Counter
 
 import duckdb
@@ -85,8 +86,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert max(copies) < 100
 
 
-def test_exact_duplicates_equal_their_sql(spark, medium_dir):
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        pytest.param(queries.exact_duplicates, sql.EXACT_DUPLICATES, id="exact duplicates"),
+        pytest.param(queries.lm_scores, sql.UNIGRAM_SCORES, id="unigram scores"),
+        pytest.param(queries.quality_verdicts, sql.TEXT_COUNTS, id="text counts"),
+    ],
+)
+def test_results_equal_their_sql(spark, medium_dir, query, statement):
     with duckdb.connect() as connection:
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         connection.read_parquet(f"{medium_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(sql.EXACT_DUPLICATES).to_arrow_table()
-    assert_same_rows(queries.exact_duplicates(spark, medium_dir), expected)
+        expected = connection.sql(statement).to_arrow_table()
+    assert_same_rows(query(spark, medium_dir).select(expected.column_names), expected)
+
+
+def test_the_bands_agree_with_quality_labels_that_they_never_saw(spark, medium_dir):
+    judged = queries.quality_verdicts(spark, medium_dir).filter(~F.col("base_failed"))
+    labelled = judged.join(read_table(spark, medium_dir, "labels"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.99 and kept[0] < 0.2
