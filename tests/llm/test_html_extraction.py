@@ -1,7 +1,9 @@
-"""All pages, names and comments here are made up for the tests."""
+"""All pages, names and comments written here are made up for the tests."""
 
 import itertools
 import random
+import re
+from html import unescape
 
 import numpy as np
 import pytest
@@ -81,6 +83,17 @@ def test_only_the_article_is_kept(weights, layout):
     assert article_text(LAYOUTS[layout], weights) == ARTICLE
 
 
+def test_every_sample_page_gives_the_text_of_its_article_element(spark, medium_dir, weights):
+    def article_of(html):
+        inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<br>", " ")
+        blocks = (re.sub("<[^>]*>", "", block) for block in re.split("</?(?:h1|p)>", inside))
+        return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
+
+    articles = extract_articles(read_table(spark, medium_dir, "pages"), weights, keep=["html"])
+    pages = articles.collect()
+    assert pages and [page.text for page in pages] == [article_of(page.html) for page in pages]
+
+
 def test_a_section_named_after_its_heading_is_kept(weights):
     html = f"""<article>{OPENING}<h2 id=social-history>Social history</h2><p>{SECOND}</p>
         <section id=the-search-for-water><h2>The search for water</h2><p>{THIRD}</p></section>
