@@ -4,8 +4,9 @@ Plain counts first rule out texts that are too short or repeat themselves. Modif
 models of characters are then counted over all remaining texts that are not strewn with symbols.
 Noise lies above its language's band of perplexities, and mass-produced filler below it.
 
-A model finds any text familiar that it has counted. So the texts are dealt into two halves by their
-hash, copies together, and each half is scored by the model of the other.
+A model finds any text familiar that it has counted. So the texts are dealt into two halves, exact
+and near copies together, and each half is scored by the model of the other. A class of copies
+counts once in a band, however large it is.
 """
 
 import itertools
@@ -18,11 +19,11 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from rehabtally.llm.bloom import without_keys
-from rehabtally.llm.columns import group_key
-from rehabtally.llm.kneser_ney import KneserNeyModel
+from rehabtally.llm.bloom import BloomFilter, without_keys
+from rehabtally.llm.columns import group_key, or_empty
+from rehabtally.llm.copy_classes import class_roots, signatures
+from rehabtally.llm.kneser_ney import KneserNeyModel, Scorer
 from rehabtally.llm.tasks import map_texts
 from rehabtally.llm.tokens import Tokens, distinct, exact_words, row_hashes
 from rehabtally.operators.lookup import Lookup, attach
@@ -34,12 +35,14 @@ MAX_REPEAT_PERCENT = 20
 MAX_PROSE_SYMBOLS_PER_WORD = 0.1
 
 _SYMBOLS = b"#*$%&|<>"
+_DIGITS = b"0123456789"
 # White space, and the bytes of a UTF-8 character after its first.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _QUARTILE_DISTANCE_IN_DEVIATIONS = 1.349
+_SKETCHES = "signatures array<long>, is_filler boolean"
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, is_prose boolean, half long, log_perplexity double"
+    "base_failed boolean, is_prose boolean, log_perplexity double"
 )
 
 
@@ -117,25 +120,25 @@ class PerplexityBands:
 
     def _assess(self, docs: DataFrame, label: Column, text_col: str, lang_col: str) -> DataFrame:
         spark = docs.sparkSession
-        fit = partial(KneserNeyModel.fit, docs, self.order, "characters", text_col=text_col)
-        fits = (partial(fit, choose=partial(_prose_outside, half)) for half in (0, 1))
-        scorers = [model.scorer(spark) for model in in_parallel(spark, *fits)]
-
-        def measure(texts: Sequence[bytes]) -> list[np.ndarray]:
-            counts, halves = TextCounts.of(texts), np.array([_half(text) for text in texts])
-            log_perplexity = np.empty(len(texts))
-            for half in np.unique(halves):
-                own = list(itertools.compress(texts, halves == half))
-                n_tokens, _, _, score = scorers[half](own)
-                log_perplexity[halves == half] = -score / n_tokens
-            return [*counts, counts.failed, counts.is_prose, halves, log_perplexity]
-
-        keep = [label.alias("id"), group_key(lang_col).alias("language")]
-        measured = checkpoint(map_texts(docs, measure, _MEASURES, keep, text_col))
+        rows = docs.select(
+            label.alias("id"),
+            group_key(lang_col).alias("language"),
+            or_empty(text_col).alias("text"),
+        ).withColumn("key", F.xxhash64("text"))
+        halves, roots = _deal(rows)
+        fit = partial(KneserNeyModel.fit, order=self.order, unit="characters", choose=_prose)
+        models = in_parallel(spark, *(partial(fit, half) for half in halves))
+
+        def scored(half: int) -> DataFrame:
+            measure = partial(_measure, models[1 - half].scorer(spark))
+            keep = ["id", "language", "key", F.lit(half).alias("half")]
+            return map_texts(halves[half], measure, _MEASURES, keep, "text")
+
+        measured = checkpoint(scored(0).unionByName(scored(1)))
         value, centre = F.col("log_perplexity"), F.col("centre")
         reach = F.col("reach") * F.sqrt(1 + self.steady_words / F.greatest("n_words", F.lit(1)))
         is_usual = F.coalesce(F.abs(value - centre) <= reach, F.lit(True))
-        return attach(measured, self._bands(measured)).select(
+        return attach(measured, self._bands(measured, roots)).select(
             "id",
             *TextCounts._fields,
             "base_failed",
@@ -145,24 +148,53 @@ class PerplexityBands:
             F.pow(10.0, centre + reach).alias("max_perplexity"),
         )
 
-    def _bands(self, measured: DataFrame) -> Lookup:
-        """Quartiles over all prose, copies counting once. Rounding bounds each group's state."""
+    def _bands(self, measured: DataFrame, roots: Lookup) -> Lookup:
+        """Quartiles over all prose, each class counting once. Rounding bounds a group's state."""
         quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
         deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE_IN_DEVIATIONS
         reach = F.greatest(self.deviations * deviation, F.lit(math.log10(self.min_ratio)))
         group = ["language", "half"]
-        texts = measured.filter("is_prose").select(*group, "log_perplexity").distinct()
-        bands = texts.groupBy(*group).agg(quartiles[1].alias("centre"), reach.alias("reach"))
+        texts = attach(measured.filter("is_prose").select(*group, "key", "log_perplexity"), roots)
+        example = F.min_by("log_perplexity", "key").alias("log_perplexity")
+        classes = texts.groupBy(*group, F.coalesce("root", "key")).agg(example)
+        bands = classes.groupBy(*group).agg(quartiles[1].alias("centre"), reach.alias("reach"))
         return Lookup.of(bands, group)
 
 
-def _half(text: bytes) -> int:
-    return xxh64_intdigest(text) % 2
+def _deal(rows: DataFrame) -> tuple[list[DataFrame], Lookup]:
+    """The two halves of ``rows``, and the roots of their classes of copies.
 
-
-def _prose_outside(half: int, texts: list[bytes]) -> list[bytes]:
-    others = [text for text in texts if _half(text) != half]
-    return list(itertools.compress(others, TextCounts.of(others).is_prose)) if others else []
+    A text's half is the parity of its root, so only texts whose own key differs in that are joined.
+    Numbered filler goes by its own key: both models have to meet it to put it below the band.
+    """
+    sketches = checkpoint(map_texts(rows, _sketch, _SKETCHES, ["key"], "text"))
+    roots = Lookup.of(class_roots(sketches), ["key"])
+    key, parity = F.col("key"), F.pmod("key", F.lit(2))
+    strays = roots.table.filter(parity != F.pmod("root", F.lit(2)))
+    filler = sketches.filter("is_filler").select("key").distinct()
+    moves = Lookup.of(strays.join(filler, "key", "anti"), ["key"])
+    suspects, settled = BloomFilter.of(moves.table, key).split(rows, key)
+    moved = checkpoint(attach(suspects, moves))
+    dealt = settled.unionByName(moved, allowMissingColumns=True)
+    half = F.pmod(F.coalesce("root", "key"), F.lit(2))
+    return [dealt.filter(half == number) for number in (0, 1)], roots
+
+
+def _sketch(texts: Sequence[bytes]) -> list[Sequence]:
+    """Each text's signatures, and whether it repeats itself once its digits are taken out."""
+    words = exact_words([text.translate(None, _DIGITS) for text in texts])
+    is_filler = 100 * _repeated_words(words) > MAX_REPEAT_PERCENT * (words.lengths - 1)
+    return [signatures(texts), is_filler]
+
+
+def _prose(texts: list[bytes]) -> list[bytes]:
+    return list(itertools.compress(texts, TextCounts.of(texts).is_prose))
+
+
+def _measure(scorer: Scorer, texts: Sequence[bytes]) -> list[np.ndarray]:
+    counts = TextCounts.of(texts)
+    n_tokens, _, _, score = scorer(texts)
+    return [*counts, counts.failed, counts.is_prose, -score / n_tokens]
 
 
 def _repeated_words(words: Tokens) -> np.ndarray:

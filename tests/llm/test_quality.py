@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from rehabtally.llm.quality import PerplexityBands
 from rehabtally.llm.queries import quality_verdicts
 from rehabtally.sources.tables import read_table
@@ -25,6 +27,25 @@ def plain_counts(text):
     )
 
 
+def strewn(rng, text):
+    # Deliberately corrupted text, made up for the tests.
+    return " ".join(word + rng.choice(["", "#", "$%", "<|>"]) for word in text.split())
+
+
+def reworded(rng, text):
+    words = text.split()
+    words[rng.randrange(len(words))] = prose(rng, 1)
+    words.insert(rng.randrange(len(words)), prose(rng, 1))
+    return " ".join(words)
+
+
+def respaced(rng, text):
+    words = text.split()
+    for place in rng.sample(range(len(words) - 1), 2):
+        words[place] += " "
+    return " ".join(words)
+
+
 def test_counts_equal_brute_force(spark):
     filler = [f"w{n}" for n in range(40)]
     borderline = [" ".join([*"abcde", *filler[:n], *"abcde"]) for n in (39, 40)]
@@ -56,6 +77,18 @@ def test_each_language_has_an_upper_and_a_lower_limit(spark):
     assert tuples(bands.keep(docs)) == rows[len(junk) :]
 
 
+@pytest.mark.parametrize("vary", [reworded, respaced])
+def test_a_third_of_the_rows_as_copies_neither_saves_junk_nor_costs_prose(spark, vary):
+    rng = random.Random(2)
+    clean = [prose(rng, 150) for _ in range(200)]
+    junk = [strewn(rng, prose(rng, 150)) for _ in range(10)]
+    copies = [vary(rng, clean[0]) for _ in range(105)]
+    docs = documents(spark, junk + clean + copies)
+    rows = PerplexityBands().assess(docs).orderBy("doc_id").collect()
+    assert [row.kept for row in rows] == [False] * len(junk) + [True] * len(clean + copies)
+    assert all(row.max_perplexity < 6 * row.min_perplexity for row in rows)
+
+
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, medium_dir):
     verdicts = quality_verdicts(spark, medium_dir).filter("NOT base_failed")
     labelled = verdicts.join(read_table(spark, medium_dir, "labels"), "doc_id")
