@@ -33,6 +33,7 @@ MIN_WORDS = 10
 REPEAT_WINDOW_WORDS = 5
 MAX_REPEAT_PERCENT = 20
 MAX_PROSE_SYMBOLS_PER_WORD = 0.1
+MIN_BAND_CLASSES = 3
 
 _SYMBOLS = b"#*$%&|<>"
 _DIGITS = b"0123456789"
@@ -101,8 +102,10 @@ class PerplexityBands:
         """One row per row of ``docs``: its id, its counts, base_failed, kept, and the perplexity
         with the limits of its band.
 
-        A null text has no words, and fails. Null is a language of its own. A language without any
-        prose has no band, and the counts alone decide. Repeated rows get the same verdict.
+        A null text has no words, and fails. Null is a language of its own. Where a language has
+        fewer than ``MIN_BAND_CLASSES`` classes of prose in a half, the band is taken over both its
+        halves, and failing that over all languages. Only if ``docs`` holds no prose at all do the
+        counts alone decide. Repeated rows get the same verdict.
         """
         return self._assess(docs, F.col(id_col), text_col, lang_col).withColumnRenamed("id", id_col)
 
@@ -157,8 +160,17 @@ class PerplexityBands:
         texts = attach(measured.filter("is_prose").select(*group, "key", "log_perplexity"), roots)
         example = F.min_by("log_perplexity", "key").alias("log_perplexity")
         classes = texts.groupBy(*group, F.coalesce("root", "key")).agg(example)
-        bands = classes.groupBy(*group).agg(quartiles[1].alias("centre"), reach.alias("reach"))
-        return Lookup.of(bands, group)
+        band = F.struct(quartiles[1].alias("centre"), reach.alias("reach")).alias("band")
+        levels = classes.rollup(*group).agg(band, F.count("*").alias("classes"))
+        is_pooled = F.col("language").isNull()
+        levels = checkpoint(levels.filter(is_pooled | (F.col("classes") >= MIN_BAND_CLASSES)))
+        own = levels.filter("half IS NOT NULL").select(*group, "band")
+        both = levels.filter("half IS NULL").select("language", F.col("band").alias("both"))
+        pooled = levels.filter(is_pooled).select("band").scalar()
+        groups = measured.select(*group).distinct()
+        choices = groups.join(own, group, "left").join(both, "language", "left")
+        bands = choices.select(*group, F.coalesce("band", "both", pooled).alias("band"))
+        return Lookup.of(bands.select(*group, "band.*"), group)
 
 
 def _deal(rows: DataFrame) -> tuple[list[DataFrame], Lookup]:

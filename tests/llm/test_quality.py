@@ -89,6 +89,19 @@ def test_a_third_of_the_rows_as_copies_neither_saves_junk_nor_costs_prose(spark,
     assert all(row.max_perplexity < 6 * row.min_perplexity for row in rows)
 
 
+def test_a_language_with_too_little_prose_is_judged_by_all_languages(spark):
+    rng = random.Random(3)
+    junk = [(strewn(rng, prose(rng, 150)), None) for _ in range(20)]
+    # Deliberately corrupted text, made up for this test.
+    junk += [(" ".join("".join(rng.choices("bdfjpqwxyz", k=6)) for _ in range(150)), "xx")]
+    clean = [(prose(rng, 150, lang), lang) for lang in ["aa", "bb"] * 100]
+    clean += [(prose(rng, 150), "yy")]
+    rows = [(n, *row, None) for n, row in enumerate(junk + clean)]
+    verdicts = PerplexityBands().assess(frame(spark, DOCUMENTS, rows)).orderBy("doc_id").collect()
+    assert [row.kept for row in verdicts] == [False] * len(junk) + [True] * len(clean)
+    assert all(row.max_perplexity is not None for row in verdicts)
+
+
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, medium_dir):
     verdicts = quality_verdicts(spark, medium_dir).filter("NOT base_failed")
     labelled = verdicts.join(read_table(spark, medium_dir, "labels"), "doc_id")
