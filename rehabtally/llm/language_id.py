@@ -29,7 +29,6 @@ _FEATURE_BITS = 17
 _NGRAM_LENGTHS = (1, 2, 3)
 _AFFIX_LENGTHS = (3, 4)
 _LEXICON_MIN_COUNT = 3
-_EXCERPT_CHARACTERS = 1500
 _TRAINING_STEPS = 80
 _SEQUENCES_PER_STEP = 96
 _RUNS_PER_SEQUENCE = 3
@@ -115,10 +114,10 @@ class LanguageTagger:
     transitions: np.ndarray
 
     @classmethod
-    def train(cls, excerpts: Sequence[tuple[str, bytes]], seed: int = 0) -> Self:
+    def train(cls, examples: Sequence[tuple[str, bytes]], seed: int = 0) -> Self:
         """Maximize the likelihood of spliced sequences by AdaGrad, given (language, text) pairs."""
-        languages = sorted({language for language, _ in excerpts})
-        pools = [[t.split() for found, t in excerpts if found == name] for name in languages]
+        languages = sorted({language for language, _ in examples})
+        pools = [[t.split() for found, t in examples if found == name] for name in languages]
         spellings = Spellings([list(itertools.chain(*pool)) for pool in pools])
         labels = np.repeat(np.arange(len(pools)), spellings.lengths)
         tagger = cls(
@@ -186,7 +185,7 @@ class LanguageTagger:
 def fit_language_tagger(
     docs: DataFrame, sample_documents: int = 2000, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageTagger:
-    """Train on one excerpt each of at most ``sample_documents`` labelled documents.
+    """Train on the whole texts of at most ``sample_documents`` labelled documents.
 
     The languages share the sample equally, one document each at least, and copies count once. Rows
     without a language or a letter are left out. With none left, every text is ``UNDETERMINED``.
@@ -204,13 +203,10 @@ def fit_language_tagger(
         raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages")
     quota = max(1, sample_documents // max(1, draws.size.rows))
     is_candidate = F.col("draw") <= F.col("lowest") + 2 * quota / F.col("texts")
-    spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
-    start = (1 + uniform("excerpt", "draw") * spare).cast("int")
-    excerpt = F.substring("text", start, _EXCERPT_CHARACTERS)
     candidates = attach(labelled, draws).filter(is_candidate)
-    excerpts = candidates.select("lang", "draw", excerpt.alias("text")).distinct()
+    texts = candidates.select("lang", "draw", "text").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = excerpts.withColumn("rank", rank).filter(F.col("rank") <= quota).collect()
+    sample = texts.withColumn("rank", rank).filter(F.col("rank") <= quota).collect()
     pairs = sorted((row.lang, row.text.encode()) for row in sample if row.text.strip())
     return LanguageTagger.train(pairs or [(UNDETERMINED, UNDETERMINED.encode())])
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from rehabtally.llm.crf import Chains
-from rehabtally.llm.language_id import fit_language_tagger, identify_languages
+from rehabtally.llm.language_id import Spellings, fit_language_tagger, identify_languages
 from rehabtally.llm.queries import language_labels
 from rehabtally.sources.tables import read_table
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, documents, odd_texts, prose
@@ -50,6 +50,14 @@ def test_only_labelled_letters_are_learned_and_staying_beats_switching(tagger):
     assert tagger.transitions.argmax(axis=1).tolist() == [0, 1, 2]
 
 
+def test_the_lexicon_counts_words_from_end_to_end_of_a_long_text(spark):
+    rng = random.Random(4)
+    text = f"zebra {prose(rng, 1000)} zebra {prose(rng, 1000)} zebra"
+    lexicon = fit_language_tagger(documents(spark, [text])).lexicon
+    known, _ = lexicon.entries(Spellings([[b"zebra", b"unseen"]]))
+    assert known.tolist() == [0]
+
+
 def test_odd_texts_are_judged_whole(spark, tagger):
     rng = random.Random(3)
     texts = [*odd_texts(), prose(rng, 2000, "bb") + " " + prose(rng, 9000, "cc")]
