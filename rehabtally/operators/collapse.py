@@ -1,8 +1,9 @@
 """Reducing repeated and conflicting rows to one row per key.
 
-Most frequent values are found by counting (key, value) pairs and then choosing among the counts.
-Both steps combine on the map side and keep a fixed amount of state per group, whereas Spark's
-``mode`` holds all distinct values of a group in the memory of one task.
+The rows of a small group are shuffled once and reduced together. In a large group, most frequent
+values are found by counting (key, value) pairs and then choosing among the counts. Both steps
+combine on the map side and keep a fixed amount of state per group, whereas Spark's ``mode`` holds
+all distinct values of a group in the memory of one task.
 """
 
 from collections.abc import Sequence
@@ -12,21 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rehabtally.functions.stats import most_frequent
+from rehabtally.operators.grouping import split_by_size
 from rehabtally.operators.lookup import Lookup, attach
 from rehabtally.operators.reshape import columns_of_type, count_rows, drop_nulls
 from rehabtally.session import checkpoint
 
 
-def collapse(df: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
+def collapse(
+    df: DataFrame, keys: Sequence[str], count_as: str | None = None, large_groups: bool = False
+) -> DataFrame:
     """One row per key: the mean of each numeric column and the usual value of each string column.
 
     Columns are reduced independently and nulls are skipped. Ties between texts go to the
     smallest. Rows with a null key are dropped, and so are columns of other types.
+    ``large_groups`` says that most rows lie in large groups, which saves sampling their sizes.
     """
     numbers = columns_of_type(df, T.NumericType, exclude=keys)
     texts = columns_of_type(df, T.StringType, exclude=keys)
     keyed = drop_nulls(df, keys)
-    if texts:
+    if len(texts) > 1 and not large_groups:
+        small, tasks, large = split_by_size(df.select(*keys, *numbers, *texts), keys)
+        reduced = _gathered(small.repartition(tasks, *keys), keys, numbers, texts)
+        if large is not None:
+            reduced = reduced.unionByName(_means_and_modes(large, keys, numbers, texts))
+    elif texts:
         reduced = _means_and_modes(keyed, keys, numbers, texts)
     else:
         means = (F.avg(name).alias(name) for name in numbers)
@@ -34,6 +44,36 @@ def collapse(df: DataFrame, keys: Sequence[str], count_as: str | None = None) ->
     return reduced.withColumnRenamed("_rows", count_as) if count_as else reduced.drop("_rows")
 
 
+def _gathered(
+    df: DataFrame, keys: Sequence[str], numbers: Sequence[str], texts: Sequence[str]
+) -> DataFrame:
+    """As :func:`_means_and_modes`, for groups whose values fit a list."""
+    listed = df.groupBy(*keys).agg(
+        F.count("*").alias("_rows"),
+        *(F.avg(F.col(name).cast("double")).alias(name) for name in numbers),
+        *(F.sort_array(F.collect_list(name)).alias(name) for name in texts),
+    )
+    return listed.withColumns({name: _longest_run(F.col(name)) for name in texts})
+
+
+def _longest_run(ordered: Column) -> Column:
+    """The first of the most frequent values of a sorted array; null if it is empty."""
+    first = F.get(ordered, 0)
+
+    def state(last: Column, run: Column, best: Column, most: Column) -> Column:
+        fields = {"last": last, "run": run, "best": best, "most": most}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    def advance(seen: Column, value: Column) -> Column:
+        run = F.when(value == seen["last"], seen["run"] + 1).otherwise(1)
+        best = F.when(run > seen["most"], value).otherwise(seen["best"])
+        return state(value, run, best, F.greatest(run, seen["most"]))
+
+    fills_half = first == F.get(ordered, F.shiftright(F.size(ordered) - 1, 1))
+    scanned = F.aggregate(ordered, state(first, F.lit(0), first, F.lit(0)), advance)
+    return F.when(fills_half, first).otherwise(scanned["best"])
+
+
 def _means_and_modes(
     df: DataFrame, keys: Sequence[str], numbers: Sequence[str], texts: Sequence[str]
 ) -> DataFrame:

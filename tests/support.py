@@ -60,6 +60,20 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df``, and count the rows that its plan writes to shuffles."""
+
+    def written(node) -> int:
+        own = node.metrics().get("shuffleRecordsWritten")
+        below = sum(written(node.children().apply(n)) for n in range(node.children().size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = df.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return written(plan)
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
