@@ -21,6 +21,18 @@ ROWS = 20_000
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
 
 
+def test_changes_do_not_shuffle_the_untouched_rows_of_a_keyed_table(spark, output):
+    tables = KeyedTables(spark, output, {"signs": ["id"]})
+    changed = spark.range(0, ROWS, 20)
+    tables.merge(signs=spark.range(ROWS).withColumn("sign", F.lit(1)))
+    tables.merge(signs=changed.withColumn("sign", F.lit(-1)))
+    with settings(spark, SMALL_BROADCASTS):
+        whole, picked = tables.read("signs"), tables.read("signs", Lookup.of(changed, ["id"]))
+        assert tuples(whole) == [(n, 1 if n % 20 else -1) for n in range(ROWS)]
+        assert tuples(picked) == [(n, -1) for n in range(0, ROWS, 20)]
+        assert max(shuffled_rows(whole), shuffled_rows(picked)) < ROWS / 3
+
+
 @pytest.mark.parametrize("task_rows", [100_000, 200])
 def test_a_collapse_shuffles_a_row_once_and_not_once_per_column(spark, task_rows):
     rng = np.random.default_rng(0)
