@@ -12,7 +12,7 @@ from rehabtally.operators.impute import fill_with_group_modes, relabel_singleton
 from rehabtally.operators.lookup import Lookup
 from rehabtally.operators.ridge import PRIOR_ROWS, LinearModel
 from rehabtally.queries import records
-from rehabtally.session import TASK_ROWS_SETTING
+from rehabtally.session import TASK_ROWS_SETTING, checkpoint, freeing_shuffles
 from rehabtally.sources.keyed_table import KeyedTables
 from rehabtally.sources.tables import read_table
 from tests.support import frame, settings, shuffled_rows, tuples
@@ -47,3 +47,21 @@ def test_a_collapse_shuffles_a_row_once_and_not_once_per_column(spark, task_rows
         collapsed = collapse(table, ["key"])
     assert tuples(collapsed) == [(k, *(usual(k, c) for c in range(1, 5))) for k in range(100, 300)]
     assert shuffled_rows(collapsed) <= (1800 if task_rows > 1800 else 1400)
+
+
+def test_ridge_weights_are_exact_over_many_blocks_and_shards_in_few_jobs(spark):
+    rng, context = np.random.default_rng(2), spark.sparkContext
+    rows = [(str(n % 3), str(rng.integers(60)), rng.normal(9)) for n in range(100)]
+    table = frame(spark, "a string, b string, label double", rows).coalesce(1)
+    context.setLocalProperty("spark.jobGroup.id", "ridge")
+    with settings(spark, {TASK_ROWS_SETTING: 20}):
+        model = LinearModel.fit(table, [], ["a", "b"], tolerance=1e-9)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    weights = model.weights.sort("position").collect()
+    places = [("ab".index(w.feature), w.category) for w in weights[1:]]
+    x = np.array([[1, *(row[column] == value for column, value in places)] for row in rows])
+    y = np.array([row[2] for row in rows])
+    expected = np.linalg.solve(x.T @ x + PRIOR_ROWS * np.eye(len(weights)), x.T @ (y - y.mean()))
+    expected[0] += y.mean()
+    assert [row.weight for row in weights] == pytest.approx(expected)
+    assert len(context.statusTracker().getJobIdsForGroup("ridge")) < 40
