@@ -8,7 +8,7 @@ all distinct values of a group in the memory of one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,7 +149,19 @@ def first_of_each_value(
 
     Only keys with at least ``min_distinct`` distinct non-null values are kept.
     """
-    firsts = checkpoint(keep_first(drop_nulls(df, keys), [*keys, column], order))
+    small, tasks, large = split_by_size(df, keys)
+    firsts = keep_first(small.repartition(tasks, *keys), [*keys, column], order)
+    counted = firsts.withColumn("_values", F.count(column).over(Window.partitionBy(*keys)))
+    kept = counted.filter(F.col("_values") >= min_distinct).drop("_values")
+    if large is None:
+        return kept
+    return kept.unionByName(_firsts_of_large_keys(large, keys, column, order, min_distinct))
+
+
+def _firsts_of_large_keys(
+    df: DataFrame, keys: Sequence[str], column: str, order: str, min_distinct: int
+) -> DataFrame:
+    firsts = checkpoint(keep_first(df, [*keys, column], order))
     variety = firsts.groupBy(*keys).agg(F.count(column).alias("_values"))
     too_uniform = variety.filter(F.col("_values") < min_distinct).select(*keys)
     return attach(firsts, Lookup.of(too_uniform, keys), how="left_anti").select(*df.columns)

@@ -33,7 +33,7 @@ def split_by_size(df: DataFrame, keys: Sequence[str], weight: Column | None = No
     limit = task_rows(spark)
     weight = F.lit(1) if weight is None else weight
     stride = max(1.0, limit / _DRAWS_PER_TASK)
-    keyed, drawn = (drop_nulls(rows, keys) for rows in (df, df.filter(F.rand(0) * stride < weight)))
+    keyed, drawn = drop_nulls(df, keys), drop_nulls(df.filter(F.rand(0) * stride < weight), keys)
     sizes = drawn.groupBy(key.alias("key")).agg(F.sum(F.greatest(weight, F.lit(stride))).alias("n"))
     listed = sizes.groupBy(F.when(2 * F.col("n") > limit, F.col("key"))).sum("n")
     large = dict(listed.limit(_MAX_LARGE_KEYS + 1).collect())

@@ -49,6 +49,15 @@ def test_a_collapse_shuffles_a_row_once_and_not_once_per_column(spark, task_rows
     assert shuffled_rows(collapsed) <= (1800 if task_rows > 1800 else 1400)
 
 
+def test_the_first_rows_of_each_value_are_found_in_tasks_of_bounded_size(spark):
+    table = spark.range(ROWS).selectExpr("id", "id div 4 AS key", "string(id % 2) AS text")
+    with settings(spark, {TASK_ROWS_SETTING: 250}):
+        firsts = first_of_each_value(table, ["key"], "text", "id")
+    placed = tuples(firsts.withColumn("task", F.spark_partition_id()), "id", "task")
+    assert [number for number, _ in placed] == [n for n in range(ROWS) if n % 4 < 2]
+    assert max(Counter(task for _, task in placed).values()) < 500
+
+
 def test_ridge_weights_are_exact_over_many_blocks_and_shards_in_few_jobs(spark):
     rng, context = np.random.default_rng(2), spark.sparkContext
     rows = [(str(n % 3), str(rng.integers(60)), rng.normal(9)) for n in range(100)]
