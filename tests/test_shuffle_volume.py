@@ -58,6 +58,18 @@ def test_the_first_rows_of_each_value_are_found_in_tasks_of_bounded_size(spark):
     assert max(Counter(task for _, task in placed).values()) < 500
 
 
+def test_only_rows_with_a_one_off_or_a_gap_are_shuffled(spark):
+    name, text = "string(if(id % 20 = 0, -id - 1, id div 20))", "if(id % 20 = 1, null, 'x')"
+    table = spark.range(ROWS).selectExpr("id", f"{name} AS name", f"{text} AS text")
+    with settings(spark, SMALL_BROADCASTS):
+        labelled = relabel_singletons(table, ["id"], {"name": "label"}, "other", F.lit(True))
+        filled = fill_with_group_modes(table, "name", ["text"], "unknown")
+        assert tuples(labelled.filter("label = 'other'"), "id") == [(n,) for n in range(ROWS)[::20]]
+        assert tuples(filled, "id", "text") == [(n, "x") for n in range(ROWS)]
+        assert labelled.count() == ROWS
+        assert max(shuffled_rows(labelled), shuffled_rows(filled)) < ROWS / 3
+
+
 def test_ridge_weights_are_exact_over_many_blocks_and_shards_in_few_jobs(spark):
     rng, context = np.random.default_rng(2), spark.sparkContext
     rows = [(str(n % 3), str(rng.integers(60)), rng.normal(9)) for n in range(100)]
