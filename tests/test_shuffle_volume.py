@@ -1,5 +1,6 @@
 """How many rows the shared steps shuffle, which decides how much disk a large input needs."""
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -70,6 +71,18 @@ def test_only_rows_with_a_one_off_or_a_gap_are_shuffled(spark):
         assert max(shuffled_rows(labelled), shuffled_rows(filled)) < ROWS / 3
 
 
+def test_only_rows_with_a_rare_category_are_shuffled_to_be_encoded(spark):
+    kinds = (f"string(if(id % 40 = {n}, id, id % 3)) AS {name}" for n, name in enumerate("ab"))
+    table = spark.range(ROWS).selectExpr("id", *kinds)
+    encoder = FeatureEncoder.fit(table.filter(F.col("id") < 0.9 * ROWS), [], ["a", "b"])
+    slots = {(row.feature, row.category): row.slot for row in encoder.vocabulary.collect()}
+    expected = [(n, a, b, slots.get(("a", a)), slots.get(("b", b))) for n, a, b in tuples(table)]
+    with settings(spark, SMALL_BROADCASTS):
+        encoded = encoder.transform(table)
+        assert tuples(encoded) == expected
+        assert shuffled_rows(encoded) < ROWS / 3
+
+
 def test_ridge_weights_are_exact_over_many_blocks_and_shards_in_few_jobs(spark):
     rng, context = np.random.default_rng(2), spark.sparkContext
     rows = [(str(n % 3), str(rng.integers(60)), rng.normal(9)) for n in range(100)]
