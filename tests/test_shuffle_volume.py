@@ -99,3 +99,12 @@ def test_ridge_weights_are_exact_over_many_blocks_and_shards_in_few_jobs(spark):
     expected[0] += y.mean()
     assert [row.weight for row in weights] == pytest.approx(expected)
     assert len(context.statusTracker().getJobIdsForGroup("ridge")) < 40
+
+
+def test_a_row_carries_only_the_column_that_it_chose(spark):
+    table = spark.range(400).selectExpr("int(id) AS id", "string(if(id < 200, id, -1)) AS a")
+    encoder = FeatureEncoder.fit(table, [], ["a"])
+    known = {row.category: (row.slot, row.n) for row in encoder.vocabulary.collect()}
+    with settings(spark, SMALL_BROADCASTS):
+        chosen = encoder.look_up(table, encoder.vocabulary, "slot", "n", choice=F.col("id") % 2)
+        assert tuples(chosen) == [(n, a, known[a][n % 2]) for n, a in tuples(table)]
