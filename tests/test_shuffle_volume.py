@@ -108,3 +108,18 @@ def test_a_row_carries_only_the_column_that_it_chose(spark):
     with settings(spark, SMALL_BROADCASTS):
         chosen = encoder.look_up(table, encoder.vocabulary, "slot", "n", choice=F.col("id") % 2)
         assert tuples(chosen) == [(n, a, known[a][n % 2]) for n, a in tuples(table)]
+
+
+def test_shuffle_files_are_freed_as_soon_as_a_step_has_run(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if "shuffle" in name}
+
+    before = shuffle_files()
+    with freeing_shuffles(spark):
+        stored = checkpoint(spark.range(ROWS).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+    assert stored.count() == ROWS
