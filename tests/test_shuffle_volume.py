@@ -101,6 +101,15 @@ def test_ridge_weights_are_exact_over_many_blocks_and_shards_in_few_jobs(spark):
     assert len(context.statusTracker().getJobIdsForGroup("ridge")) < 40
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [(records.collapse_courses, 2), (records.romanized_episodes, 3), (records.schema_profile, 11)],
+)
+def test_records_are_shuffled_only_a_few_times(spark, small_dir, query, shuffles):
+    n_records = read_table(spark, small_dir, "visits").count()
+    assert shuffled_rows(query(spark, small_dir)) <= shuffles * n_records
+
+
 def test_a_row_carries_only_the_column_that_it_chose(spark):
     table = spark.range(400).selectExpr("int(id) AS id", "string(if(id < 200, id, -1)) AS a")
     encoder = FeatureEncoder.fit(table, [], ["a"])
