@@ -132,3 +132,22 @@ def test_shuffle_files_are_freed_as_soon_as_a_step_has_run(spark):
     while shuffle_files() - before:
         assert time.monotonic() < deadline
     assert stored.count() == ROWS
+
+
+def rare_kinds(spark):
+    """Half of the rows have a rare c, and a few a rare a or b. The last rows are not fitted."""
+    periods = {"c": 2, "a": 97, "b": 89}
+    kinds = (f"string(if(id % {n} = 0, id, -1)) AS {name}" for name, n in periods.items())
+    table = spark.range(ROWS).selectExpr("id", *kinds)
+    encoder = FeatureEncoder.fit(table.filter(F.col("id") < 0.9 * ROWS), [], list(periods))
+    slots = {(row.feature, row.category): row.slot for row in encoder.vocabulary.collect()}
+    expected = [(*row, *map(slots.get, zip(periods, row[1:]))) for row in tuples(table)]
+    return table, encoder, expected
+
+
+def test_a_row_skips_the_lookups_before_its_first_rare_category(spark):
+    table, encoder, expected = rare_kinds(spark)
+    with settings(spark, SMALL_BROADCASTS):
+        encoded = encoder.transform(table)
+        assert tuples(encoded) == expected
+        assert shuffled_rows(encoded) < 1.5 * ROWS
