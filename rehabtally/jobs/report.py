@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rehabtally.jobs.ingest import write_loaded
 from rehabtally.operators.reshape import stack
 from rehabtally.plans import anomalies, associations, charts, conditions, groups, quality
-from rehabtally.plans.grains import clean, to_courses, to_episodes
+from rehabtally.plans.grains import clean, deal_by_course, to_courses, to_episodes
 from rehabtally.plans.uploads import with_row_id
 from rehabtally.schema import VISIT_SCHEMA, require_columns
 from rehabtally.session import in_parallel
@@ -46,10 +46,11 @@ def _write_tables(records: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     write("clean_visits", lambda: clean(records))
     cleaned = tables["clean_visits"]
+    dealt = deal_by_course(cleaned)
     write_all(
-        episodes=lambda: to_episodes(cleaned),
-        courses=lambda: to_courses(cleaned),
-        diagnosis_review_rows=lambda: quality.diagnosis_review_rows(cleaned),
+        episodes=lambda: to_episodes(cleaned, dealt=dealt),
+        courses=lambda: to_courses(cleaned, dealt=dealt),
+        diagnosis_review_rows=lambda: quality.diagnosis_review_rows(cleaned, dealt=dealt),
         visit_condition_items=lambda: conditions.visit_condition_items(cleaned),
         nationality_comparison=lambda: groups.nationality_comparison(cleaned),
     )

@@ -13,27 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rehabtally.functions.stats import most_frequent
-from rehabtally.operators.grouping import split_by_size
+from rehabtally.operators.grouping import DealtGroups, deal
 from rehabtally.operators.lookup import Lookup, attach
 from rehabtally.operators.reshape import columns_of_type, count_rows, drop_nulls
 from rehabtally.session import checkpoint
 
 
 def collapse(
-    df: DataFrame, keys: Sequence[str], count_as: str | None = None, large_groups: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    count_as: str | None = None,
+    large_groups: bool = False,
+    dealt: DealtGroups | None = None,
 ) -> DataFrame:
     """One row per key: the mean of each numeric column and the usual value of each string column.
 
     Columns are reduced independently and nulls are skipped. Ties between texts go to the
     smallest. Rows with a null key are dropped, and so are columns of other types.
     ``large_groups`` says that most rows lie in large groups, which saves sampling their sizes.
+    ``dealt`` may hold the rows of ``df`` dealt out by some of the keys, which saves the shuffle.
     """
     numbers = columns_of_type(df, T.NumericType, exclude=keys)
     texts = columns_of_type(df, T.StringType, exclude=keys)
     keyed = drop_nulls(df, keys)
     if len(texts) > 1 and not large_groups:
-        small, tasks, large = split_by_size(df.select(*keys, *numbers, *texts), keys)
-        reduced = _gathered(small.repartition(tasks, *keys), keys, numbers, texts)
+        needed = df.select(*keys, *numbers, *texts)
+        small, large = dealt.refined(keys) if dealt else deal(needed, keys)
+        reduced = _gathered(small, keys, numbers, texts)
         if large is not None:
             reduced = reduced.unionByName(_means_and_modes(large, keys, numbers, texts))
     elif texts:
@@ -143,14 +149,20 @@ def keep_first(
 
 
 def first_of_each_value(
-    df: DataFrame, keys: Sequence[str], column: str, order: str, min_distinct: int = 1
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    order: str,
+    min_distinct: int = 1,
+    dealt: DealtGroups | None = None,
 ) -> DataFrame:
     """The first row per key and value of ``column``, null being one more value.
 
-    Only keys with at least ``min_distinct`` distinct non-null values are kept.
+    Only keys with at least ``min_distinct`` distinct non-null values are kept. ``dealt`` is as in
+    :func:`collapse`.
     """
-    small, tasks, large = split_by_size(df, keys)
-    firsts = keep_first(small.repartition(tasks, *keys), [*keys, column], order)
+    small, large = dealt.refined(keys) if dealt else deal(df, keys)
+    firsts = keep_first(small, [*keys, column], order)
     counted = firsts.withColumn("_values", F.count(column).over(Window.partitionBy(*keys)))
     kept = counted.filter(F.col("_values") >= min_distinct).drop("_values")
     if large is None:

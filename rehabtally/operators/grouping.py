@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehabtally.operators.reshape import drop_nulls
 from rehabtally.session import task_rows
+from rehabtally.sources.tables import bucketed_table
 
 _DRAWS_PER_TASK = 100
 _MAX_LARGE_KEYS = 10_000
@@ -22,6 +23,29 @@ class SizedGroups(NamedTuple):
     large: DataFrame | None
 
 
+class DealtGroups(NamedTuple):
+    """The rows of small keys, each key's in one partition, and the rows of large keys if any."""
+
+    small: DataFrame
+    large: DataFrame | None
+
+    def refined(self, keys: Sequence[str]) -> Self:
+        """The groups of ``keys``, which include those dealt by. No row has to move."""
+        return type(self)(*(None if rows is None else drop_nulls(rows, keys) for rows in self))
+
+
+def deal(df: DataFrame, keys: Sequence[str]) -> DealtGroups:
+    """Shuffle the rows of the keys that :func:`split_by_size` finds small."""
+    small, tasks, large = split_by_size(df, keys)
+    return DealtGroups(small.repartition(tasks, *keys), large)
+
+
+def deal_and_store(df: DataFrame, keys: Sequence[str]) -> DealtGroups:
+    """As :func:`deal`, with one shuffle for any number of later groupings."""
+    small, tasks, large = split_by_size(df, keys)
+    return DealtGroups(bucketed_table(small, tasks, keys), large)
+
+
 def split_by_size(df: DataFrame, keys: Sequence[str], weight: Column | None = None) -> SizedGroups:
     """Set apart the keys that, by a sample, hold over half of the rows that a task may take.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rehabtally.functions.lists import count_items
 from rehabtally.functions.text import first_number, fold, remove_words, with_ascii_digits
 from rehabtally.operators.collapse import collapse
+from rehabtally.operators.grouping import DealtGroups, deal_and_store
 from rehabtally.operators.reshape import present
 from rehabtally.operators.transliterate import transliterate
 from rehabtally.schema import COURSE_KEY, EPISODE_KEY, MEASURES, TEXT_ATTRIBUTES
@@ -44,18 +45,27 @@ def with_clean_treatment(df: DataFrame, side_words: Sequence[str] = LEFT_SIDE) -
     )
 
 
-def to_episodes(cleaned: DataFrame, texts: Sequence[str] = TEXT_ATTRIBUTES) -> DataFrame:
+def deal_by_course(cleaned: DataFrame) -> DealtGroups:
+    """Shuffle the records once, for several steps on episodes or courses to take as ``dealt``."""
+    return deal_and_store(cleaned, COURSE_KEY)
+
+
+def to_episodes(
+    cleaned: DataFrame, texts: Sequence[str] = TEXT_ATTRIBUTES, dealt: DealtGroups | None = None
+) -> DataFrame:
     """Collapse cleaned records into episodes.
 
     Spark prunes the means that a query does not use, but not the texts: name only those needed.
     Any further column may be named too, and is reduced by its type.
     """
-    return _collapse(cleaned, EPISODE_KEY, texts)
+    return _collapse(cleaned, EPISODE_KEY, texts, dealt)
 
 
-def to_courses(cleaned: DataFrame, texts: Sequence[str] = TEXT_ATTRIBUTES) -> DataFrame:
+def to_courses(
+    cleaned: DataFrame, texts: Sequence[str] = TEXT_ATTRIBUTES, dealt: DealtGroups | None = None
+) -> DataFrame:
     """Collapse cleaned records into courses, with the chosen text columns."""
-    return _collapse(cleaned, COURSE_KEY, texts)
+    return _collapse(cleaned, COURSE_KEY, texts, dealt)
 
 
 def romanized_episodes(records: DataFrame) -> DataFrame:
@@ -74,5 +84,8 @@ def romanized_episodes(records: DataFrame) -> DataFrame:
     return episodes.select(columns)
 
 
-def _collapse(cleaned: DataFrame, keys: Sequence[str], texts: Sequence[str]) -> DataFrame:
-    return collapse(cleaned.select(present(cleaned, (*EPISODE_KEY, *MEASURES, *texts))), keys)
+def _collapse(
+    cleaned: DataFrame, keys: Sequence[str], texts: Sequence[str], dealt: DealtGroups | None
+) -> DataFrame:
+    needed = cleaned.select(present(cleaned, (*EPISODE_KEY, *MEASURES, *texts)))
+    return collapse(needed, keys, dealt=dealt)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rehabtally.functions.text import fold
 from rehabtally.operators.collapse import counted_votes, first_of_each_value, keep_first, votes
 from rehabtally.operators.distribution import describe
+from rehabtally.operators.grouping import DealtGroups
 from rehabtally.operators.profile import column_profile, missing_counts
 from rehabtally.operators.ranking import with_competition_rank
 from rehabtally.operators.reshape import count_rows, drop_nulls, literal_table, melt, present, stack
@@ -43,9 +44,11 @@ def category_value_counts(episodes: DataFrame, courses: DataFrame) -> DataFrame:
     return with_competition_rank(counts, -F.col("n"), "frequency_rank", by=["grain", "column_name"])
 
 
-def diagnosis_review_rows(cleaned: DataFrame, min_distinct: int = 1) -> DataFrame:
+def diagnosis_review_rows(
+    cleaned: DataFrame, min_distinct: int = 1, dealt: DealtGroups | None = None
+) -> DataFrame:
     """The first record of each diagnosis in the episodes with ``min_distinct`` or more of them."""
-    return first_of_each_value(cleaned, EPISODE_KEY, "diagnoses", "row_id", min_distinct)
+    return first_of_each_value(cleaned, EPISODE_KEY, "diagnoses", "row_id", min_distinct, dealt)
 
 
 def diagnosis_conflicts(cleaned: DataFrame) -> DataFrame:

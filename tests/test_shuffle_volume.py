@@ -12,11 +12,14 @@ from rehabtally.operators.encoding import FeatureEncoder
 from rehabtally.operators.impute import fill_with_group_modes, relabel_singletons
 from rehabtally.operators.lookup import Lookup
 from rehabtally.operators.ridge import PRIOR_ROWS, LinearModel
+from rehabtally.plans.grains import clean, deal_by_course, to_courses, to_episodes
+from rehabtally.plans.quality import diagnosis_review_rows
 from rehabtally.queries import records
+from rehabtally.schema import VISIT_SCHEMA
 from rehabtally.session import TASK_ROWS_SETTING, checkpoint, freeing_shuffles
 from rehabtally.sources.keyed_table import KeyedTables
 from rehabtally.sources.tables import read_table
-from tests.support import frame, settings, shuffled_rows, tuples
+from tests.support import assert_same_rows, frame, settings, shuffled_rows, tuples
 
 ROWS = 20_000
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
@@ -151,3 +154,30 @@ def test_a_row_skips_the_lookups_before_its_first_rare_category(spark):
         encoded = encoder.transform(table)
         assert tuples(encoded) == expected
         assert shuffled_rows(encoded) < 1.5 * ROWS
+
+
+def made_up_records(n_records):
+    """Records made up for the tests: one large course, many small ones, and some without a key."""
+    return [
+        {
+            "row_id": n,
+            "patient_id": max(n // 20, 10) if n % 31 else None,
+            "age": n % 7,
+            "treatment": "Diz" if n % 37 else None,
+            "sessions_text": [None, "10", "15"][n % 3],
+            "diagnoses": [None, "a", "b", "c"][n % 4],
+        }
+        for n in range(n_records)
+    ]
+
+
+@pytest.mark.parametrize(("task_rows", "most_shuffled"), [(100_000, 0), (100, 500)])
+def test_episodes_courses_and_review_rows_share_one_shuffle(spark, task_rows, most_shuffled):
+    cleaned = clean(frame(spark, VISIT_SCHEMA, made_up_records(1000)))
+    with settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        dealt = deal_by_course(cleaned)
+    assert not [t for t in spark.catalog.listTables() if not t.isTemporary]
+    for step in (to_episodes, to_courses, diagnosis_review_rows):
+        shared = step(cleaned, dealt=dealt)
+        assert_same_rows(shared, step(cleaned))
+        assert shuffled_rows(shared) <= most_shuffled
