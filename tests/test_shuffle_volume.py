@@ -17,8 +17,9 @@ from rehabtally.plans.quality import diagnosis_review_rows
 from rehabtally.queries import records
 from rehabtally.schema import VISIT_SCHEMA
 from rehabtally.session import TASK_ROWS_SETTING, checkpoint, freeing_shuffles
+from rehabtally.sources import files
 from rehabtally.sources.keyed_table import KeyedTables
-from rehabtally.sources.tables import read_table
+from rehabtally.sources.tables import read_table, write_table
 from tests.support import assert_same_rows, frame, settings, shuffled_rows, tuples
 
 ROWS = 20_000
@@ -181,3 +182,11 @@ def test_episodes_courses_and_review_rows_share_one_shuffle(spark, task_rows, mo
         shared = step(cleaned, dealt=dealt)
         assert_same_rows(shared, step(cleaned))
         assert shuffled_rows(shared) <= most_shuffled
+
+
+def test_written_tables_take_less_room_than_plain_parquet(spark, output):
+    table = spark.range(0, ROWS, 1, 1).selectExpr("id", "concat('diz ', hash(id)) AS treatment")
+    table.write.parquet(f"{output}/plain")
+    assert tuples(write_table(table, output, "packed")) == tuples(table)
+    packed, plain = (files.total_bytes(spark, f"{output}/{name}") for name in ("packed", "plain"))
+    assert packed < 0.8 * plain
