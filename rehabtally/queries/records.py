@@ -40,10 +40,10 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, filled count and distinct count of each column of the three grains."""
     raw = inputs.visits(spark, data_dir)
-    cleaned = clean(raw)
-    return quality.schema_profile(
-        {"raw": raw, "episodes": to_episodes(cleaned), "courses": to_courses(cleaned)}
-    )
+    cleaned = clean(raw).drop("row_id")
+    dealt = grains.deal_by_course(cleaned)
+    episodes, courses = to_episodes(cleaned, dealt=dealt), to_courses(cleaned, dealt=dealt)
+    return quality.schema_profile({"raw": raw, "episodes": episodes, "courses": courses})
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from rehabtally.session import TASK_ROWS_SETTING, checkpoint, freeing_shuffles
 from rehabtally.sources import files
 from rehabtally.sources.keyed_table import KeyedTables
 from rehabtally.sources.tables import read_table, write_table
-from tests.support import assert_same_rows, frame, settings, shuffled_rows, tuples
+from tests.support import assert_same_rows, frame, settings, shuffled_rows, tuples, write_parquet
 
 ROWS = 20_000
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
@@ -190,3 +190,8 @@ def test_written_tables_take_less_room_than_plain_parquet(spark, output):
     assert tuples(write_table(table, output, "packed")) == tuples(table)
     packed, plain = (files.total_bytes(spark, f"{output}/{name}") for name in ("packed", "plain"))
     assert packed < 0.8 * plain
+
+
+def test_a_profile_does_not_shuffle_the_records_again_for_each_grain(spark, tmp_path):
+    write_parquet(tmp_path / "visits.parquet", VISIT_SCHEMA, made_up_records(ROWS))
+    assert shuffled_rows(records.schema_profile(spark, str(tmp_path))) < 1.5 * ROWS
