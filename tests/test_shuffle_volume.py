@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,9 +15,9 @@ from rehabtally.operators.lookup import Lookup
 from rehabtally.operators.ridge import PRIOR_ROWS, LinearModel
 from rehabtally.plans.grains import clean, deal_by_course, to_courses, to_episodes
 from rehabtally.plans.quality import diagnosis_review_rows
-from rehabtally.queries import records
+from rehabtally.queries import features, records
 from rehabtally.schema import VISIT_SCHEMA
-from rehabtally.session import TASK_ROWS_SETTING, checkpoint, freeing_shuffles
+from rehabtally.session import TASK_ROWS_SETTING, checkpoint, freeing_shuffles, shared_folder
 from rehabtally.sources import files
 from rehabtally.sources.keyed_table import KeyedTables
 from rehabtally.sources.tables import read_table, write_table
@@ -195,3 +196,13 @@ def test_written_tables_take_less_room_than_plain_parquet(spark, output):
 def test_a_profile_does_not_shuffle_the_records_again_for_each_grain(spark, tmp_path):
     write_parquet(tmp_path / "visits.parquet", VISIT_SCHEMA, made_up_records(ROWS))
     assert shuffled_rows(records.schema_profile(spark, str(tmp_path))) < 1.5 * ROWS
+
+
+def test_the_classifier_stores_the_courses_only_with_its_model(spark, tmp_path):
+    lengths = ({"sessions_text": str(14 + n // 20 % 2)} for n in range(600))
+    visits = [record | length for record, length in zip(made_up_records(600), lengths)]
+    write_parquet(tmp_path / "visits.parquet", VISIT_SCHEMA, visits)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("scratch-*"))
+    assert features.standard_course_classifier(spark, str(tmp_path)).count() == 20
+    assert set(shared.rglob("scratch-*")) == before
