@@ -20,7 +20,8 @@ from rehabtally.schema import VISIT_SCHEMA
 from rehabtally.session import TASK_ROWS_SETTING, checkpoint, freeing_shuffles, shared_folder
 from rehabtally.sources import files
 from rehabtally.sources.keyed_table import KeyedTables
-from rehabtally.sources.tables import read_table, write_table
+from rehabtally.sources.tables import read_table, stream_table, write_table
+from rehabtally.streaming.sinks import for_each_batch
 from tests.support import assert_same_rows, frame, settings, shuffled_rows, tuples, write_parquet
 
 ROWS = 20_000
@@ -206,3 +207,21 @@ def test_the_classifier_stores_the_courses_only_with_its_model(spark, tmp_path):
     before = set(shared.rglob("scratch-*"))
     assert features.standard_course_classifier(spark, str(tmp_path)).count() == 20
     assert set(shared.rglob("scratch-*")) == before
+
+
+def test_a_stream_shuffles_only_rows_with_a_rare_category(spark, tmp_path):
+    table, encoder, expected = rare_kinds(spark)
+    table.coalesce(1).write.parquet(str(tmp_path / "arriving"))
+    placed = []
+
+    def note_tasks(batch):
+        placed.extend(tuples(batch.withColumn("task", F.spark_partition_id())))
+
+    with settings(spark, SMALL_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        encoded = encoder.transform(stream_table(spark, str(tmp_path / "arriving"), table.schema))
+        for_each_batch(encoded, note_tasks, str(tmp_path), None).awaitTermination()
+    assert [row[:-1] for row in placed] == expected
+    common = {task for _, c, a, b, *_, task in placed if c == a == b == "-1"}
+    passing = {task for _, c, a, *_, task in placed if c == "-1" != a}
+    assert len(common) == 1
+    assert len(passing) > 4
