@@ -2,6 +2,8 @@ import itertools
 import random
 from collections import Counter
 from os.path import commonprefix
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +14,7 @@ from rehabtally.llm import suffix_dedup
 from rehabtally.llm.anchors import Windows
 from rehabtally.llm.suffix_dedup import remove_repeats
 from rehabtally.llm.suffix_sort import SortedStrings
+from rehabtally.session import checkpoint
 from tests.llm.corpora import documents, odd_texts, prose
 
 
@@ -68,3 +71,32 @@ def test_a_passage_in_every_document_overloads_no_bucket(spark):
     keys = suffix_dedup._sort_keys(suffixes, windows, True)
     loads = Counter(sum(splitter <= key for splitter in splitters.value) for key in keys)
     assert max(loads.values()) < 0.05 * len(suffixes)
+
+
+def test_the_search_holds_a_few_megabytes_of_texts_at_a_time(spark, monkeypatch):
+    rng = random.Random(3)
+    suffixes, oversized = suffix_dedup._suffixes, spark.sparkContext.accumulator(0)
+
+    def measured_suffixes(batches, windows):
+        for batch in batches:
+            oversized.add(batch.nbytes > 3 << 20)
+            yield from suffixes([batch], windows)
+
+    monkeypatch.setattr(suffix_dedup, "_suffixes", measured_suffixes)
+    copied, *others = (rng.randbytes(10_000).hex() for _ in range(300))
+    docs = documents(spark, [copied, *others, copied]).coalesce(1)
+    rows = sorted(remove_repeats(docs).collect())
+    assert [row.remaining.decode() for row in rows] == ["", *others, ""]
+    assert oversized.value == 0
+
+
+def test_a_few_findings_of_many_buckets_are_stored_in_a_few_files(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 20)
+    texts = [f"{prose(rng, 40)}{passage}{prose(rng, 40)}" for _ in range(60)]
+    docs = checkpoint(documents(spark, texts))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.rglob("part-*"))
+    cut = remove_repeats(docs, 64, bucket_text_bytes=1500)
+    assert 0 < len(set(folder.rglob("part-*")) - before) <= 3
+    assert [passage.encode() in row.remaining for row in cut.collect()] == [False] * len(texts)

@@ -1,7 +1,9 @@
 import time
 
-from rehabtally.llm.tasks import checkpoint_and_release, map_texts
-from tests.support import frame, tuples
+import pytest
+
+from rehabtally.llm.tasks import checkpoint_and_release, map_texts, small_batches
+from tests.support import frame, settings, tuples
 
 
 def test_a_result_replaces_a_kept_column_of_its_name(spark):
@@ -23,3 +25,13 @@ def test_a_released_shuffle_is_gone_but_its_result_stays(spark):
     while shuffle_files() - before:
         assert time.monotonic() < deadline
     assert stored.count() == 100
+
+
+def test_small_batches_keep_a_chosen_size_and_end_with_their_block(spark):
+    chosen = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = "spark.sql.parquet.columnarReaderBatchSize"
+    with settings(spark, {chosen: "1000"}):
+        with pytest.raises(InterruptedError), small_batches(spark):
+            assert (spark.conf.get(chosen), spark.conf.get(usual)) == ("1000", "64")
+            raise InterruptedError
+        assert (spark.conf.get(chosen), spark.conf.get(usual, None)) == ("1000", None)
